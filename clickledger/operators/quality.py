@@ -113,20 +113,29 @@ def shopper_action_quality(actions: DataFrame) -> DataFrame:
         count_if(F.col("time_stamp") < F.col("_prev")).alias("late_rows"))
 
 
-def previous_in_order(df: DataFrame, order: str, value: str, partitions: int | None = None) -> DataFrame:
+def previous_in_order(df: DataFrame, order: str, value: str, ranges: int | None = None) -> DataFrame:
     """Each row of ``df`` with ``_prev``: ``value`` of the row just before it in ``order``.
 
     ``order`` must be unique.  A global window without a partition key would move
-    every row into one task; instead the rows are range-partitioned by ``order``,
-    each range looks back inside itself, and the first row of each range takes
-    the last row of the nearest earlier range from a table with one row per range.
+    every row into one task.  Instead the ``order`` values are cut into ranges at
+    approximate quantiles (a few split points reach the driver), each range looks
+    back inside itself, and the first row of each range takes the last row of the
+    nearest earlier range from a table with one row per range.  Ranges are a
+    function of the value, so every branch of the plan agrees on them.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    from pyspark.ml.feature import Bucketizer
+
+    n = ranges or 4 * df.sparkSession.sparkContext.defaultParallelism
+    probs = [i / n for i in range(1, n)]
+    cuts = sorted(set(df.approxQuantile(order, probs, 0.001))) if n > 1 else []
+    splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
+    keyed = df.withColumn("_order_d", F.col(order).cast("double"))
+    ranged = (Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range").transform(keyed)
+              .drop("_order_d"))
     inside = Window.partitionBy("_range").orderBy(order)
     local = ranged.withColumn("_prev", F.lag(value).over(inside))
     edges = ranged.groupBy("_range").agg(F.max_by(value, order).alias("_last"))
-    # One row per range: a handful of rows, whatever the size of the data.
+    # One row per range: a bounded handful of rows, whatever the size of the data.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = edges.select("_range", F.last("_last").over(before).alias("_carry"))
     first = F.row_number().over(inside) == 1

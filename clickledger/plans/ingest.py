@@ -12,6 +12,7 @@ from clickledger.operators.lines import line_rejects, resolve_lines
 from clickledger.session import work_dir
 from clickledger.sinks import files
 from clickledger.sources import tables
+from clickledger.sql import ACTIVITY_CTES, DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -124,3 +125,72 @@ def store_change_set(spark: SparkSession, folder: str) -> DataFrame:
     from clickledger.operators import quality
     return quality.store_change_set(tables.read_table(spark, folder, "activity_store"),
                                     activities(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+WIRE = ('"timeStamp", "productId", "userId", referrer, "retailPrice", "productDiscountPct", '
+        '"cartDiscountPct", "actionCode", "marginPct"')
+
+JSON_DECODE_SQL = f"""
+SELECT topic, "partition", "offset", reason, {WIRE} FROM ({DECODED_MESSAGES})"""
+
+DROP_INVALID_SQL = f"""
+SELECT topic, "partition", "offset", {WIRE} FROM ({DECODED_MESSAGES}) WHERE reason IS NULL"""
+
+STORAGE_MAPPING_SQL = f"""
+SELECT topic, "partition", "offset", {STORE_MAPPING} FROM ({DECODED_MESSAGES}) WHERE reason IS NULL"""
+
+JSONL_LINE_REJECTS_SQL = f"""
+SELECT DISTINCT file_path, line, reason FROM ({DECODED_LINES}) WHERE reason IS NOT NULL"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH ids AS (SELECT DISTINCT topic, "partition", "offset", reason FROM ({DECODED_MESSAGES})),
+totals AS (SELECT topic, "partition", count(*) AS total FROM ids GROUP BY ALL)
+SELECT r.topic, r."partition", r.reason, r.rejected, t.total, r.rejected / t.total AS reject_share
+FROM (SELECT topic, "partition", reason, count(*) AS rejected FROM ids WHERE reason IS NOT NULL GROUP BY ALL) r
+JOIN totals t USING (topic, "partition")"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key IS NULL, value IS NULL, "timestamp" IS NULL, coalesce(key, ''::BLOB),
+                       coalesce(value, ''::BLOB), coalesce("timestamp", '1970-01-01'::TIMESTAMPTZ))) = 1 AS identical
+FROM activity_messages GROUP BY ALL HAVING count(*) > 1"""
+
+KEY_COLLISION_REPORT_SQL = with_activity(f"""
+SELECT s.product_id, s.time_stamp, s.records, s.users, a.user_id AS kept_user_id
+FROM (SELECT product_id, time_stamp, count(*) AS records, count(DISTINCT user_id) AS users
+      FROM (SELECT DISTINCT {STORE_COLUMNS} FROM accepted_main) GROUP BY ALL HAVING count(*) > 1) s
+JOIN activity a USING (product_id, time_stamp)""")
+
+LATE_ARRIVAL_REPORT_SQL = with_activity("""
+SELECT broker_date, count(*) AS messages,
+       CAST(sum(CASE WHEN lateness_ms > 60000 THEN 1 ELSE 0 END) AS BIGINT) AS late_messages,
+       max(lateness_ms) AS max_lateness_ms,
+       sum(CASE WHEN lateness_ms > 60000 THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM (SELECT DISTINCT "partition", "offset",
+             CAST(timezone('UTC', broker_time) AS DATE) AS broker_date,
+             CAST(epoch_us(broker_time) // 1000 AS BIGINT) - time_stamp AS lateness_ms
+      FROM accepted_main)
+GROUP BY broker_date""")
+
+STORE_CHANGE_SET_SQL = with_activity("""
+SELECT n.product_id, n.time_stamp,
+       CASE WHEN o.product_id IS NULL THEN 'insert'
+            WHEN n.user_id IS NOT DISTINCT FROM o.user_id AND n.referrer IS NOT DISTINCT FROM o.referrer
+             AND n.retail_price IS NOT DISTINCT FROM o.retail_price
+             AND n.product_discount_pct IS NOT DISTINCT FROM o.product_discount_pct
+             AND n.cart_discount_pct IS NOT DISTINCT FROM o.cart_discount_pct
+             AND n.action_code IS NOT DISTINCT FROM o.action_code
+             AND n.margin_pct IS NOT DISTINCT FROM o.margin_pct THEN 'unchanged'
+            ELSE 'update' END AS change,
+       o.user_id AS previous_user_id
+FROM activity n LEFT JOIN activity_store o USING (product_id, time_stamp)""")
+
+ACTIVITY_TABLE_SQL = with_activity("SELECT * FROM activity")
+
+STORE_MERGE_UPSERT_SQL = with_activity(f"""
+SELECT * FROM activity
+UNION ALL
+SELECT {STORE_COLUMNS} FROM activity_store s
+WHERE NOT EXISTS (SELECT 1 FROM activity a WHERE a.product_id = s.product_id AND a.time_stamp = s.time_stamp)""")

@@ -69,3 +69,13 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "topic")
     topic.file_publish(messages, out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+CLUSTERED_LAYOUT_SQL = "SELECT * FROM activity_store"
+
+RAW_ARCHIVE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS archive_date
+FROM activity_messages"""

@@ -64,3 +64,59 @@ def ledger_layout(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "ledger-layout")
     files.write_clustered_ledger(tables.ledger_scan(spark, folder), out)
     return spark.read.schema(schemas.LEDGER).parquet(out)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+LEDGER_SCAN_SQL = "SELECT topic, \"partition\", from_offset, until_offset FROM offset_ledger"
+
+LATEST_OFFSETS_SQL = """
+SELECT topic, "partition", max(until_offset) AS until_offset FROM offset_ledger GROUP BY ALL"""
+
+RESUME_POSITIONS_SQL = """
+WITH seen AS (SELECT DISTINCT topic, CAST("partition" AS BIGINT) AS "partition" FROM activity_messages
+              WHERE topic = 'retail.activity'
+              UNION SELECT DISTINCT topic, "partition" FROM offset_ledger WHERE topic = 'retail.activity'),
+rec AS (SELECT topic, "partition", max(until_offset) AS m FROM offset_ledger WHERE topic = 'retail.activity' GROUP BY ALL)
+SELECT s.topic, s."partition", coalesce(r.m, -2) AS next_offset FROM seen s LEFT JOIN rec r USING (topic, "partition")"""
+
+OFFSET_RANGES_SQL = """
+SELECT topic, CAST("partition" AS BIGINT) AS "partition",
+       make_timestamp((ms - ms % 4000) * 1000) AS batch_start,
+       min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(DISTINCT "offset") AS messages
+FROM (SELECT *, epoch_us("timestamp") // 1000 AS ms FROM activity_messages WHERE topic = 'retail.activity')
+GROUP BY ALL"""
+
+_ORDERED_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", from_offset, until_offset FROM offset_ledger
+           WHERE from_offset < until_offset),
+o AS (SELECT *, max(until_offset) OVER (PARTITION BY topic, "partition" ORDER BY from_offset, until_offset
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r)
+"""
+
+LEDGER_GAP_AUDIT_SQL = _ORDERED_RANGES_SQL + """
+SELECT topic, "partition", 'gap' AS kind, reach AS from_offset, from_offset AS until_offset,
+       from_offset - reach AS size FROM o WHERE from_offset > reach
+UNION ALL
+SELECT topic, "partition", 'overlap', from_offset, least(reach, until_offset),
+       least(reach, until_offset) - from_offset FROM o WHERE from_offset < reach"""
+
+LEDGER_COVERAGE_INTERVALS_SQL = _ORDERED_RANGES_SQL + """,
+runs AS (SELECT *, sum(CASE WHEN reach IS NULL OR from_offset > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY topic, "partition" ORDER BY from_offset, until_offset
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o)
+SELECT topic, "partition", min(from_offset) AS from_offset, max(until_offset) AS until_offset, count(*) AS ranges
+FROM runs GROUP BY topic, "partition", run"""
+
+CONSUMER_LAG_SQL = """
+WITH log AS (SELECT topic, "partition", "offset" FROM activity_messages WHERE topic = 'retail.activity'),
+b AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM log GROUP BY ALL),
+rec AS (SELECT topic, CAST("partition" AS INTEGER) AS "partition", max(until_offset) AS m FROM offset_ledger
+        WHERE topic = 'retail.activity' GROUP BY ALL),
+pos AS (SELECT b.*, coalesce(rec.m, b.log_start) AS next_offset FROM b LEFT JOIN rec USING (topic, "partition"))
+SELECT p.topic, p."partition", p.log_start, p.log_end, p.next_offset,
+       (SELECT count(DISTINCT l."offset") FROM log l
+        WHERE l."partition" = p."partition" AND l."offset" >= p.next_offset) AS lag
+FROM pos p"""
+
+LEDGER_UPSERT_SQL = "SELECT DISTINCT topic, \"partition\", from_offset, until_offset FROM offset_ledger"

@@ -107,3 +107,84 @@ def activity_file_export(spark: SparkSession, folder: str) -> DataFrame:
 def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
     from clickledger.operators import analytics
     return analytics.referrer_mix_by_promo(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+PRICE_CAP_SQL = ("CASE WHEN product_id % 5 > 0 THEN 100 WHEN product_id % 3 > 0 THEN 50 "
+                 "WHEN product_id % 2 > 0 THEN 20 ELSE 10 END")
+PRODUCT_DISCOUNT_RULE_SQL = ("CASE WHEN product_id % 7 = 0 THEN 25 WHEN product_id % 5 = 0 THEN 20 "
+                             "WHEN product_id % 3 = 0 THEN 10 ELSE 0 END")
+MARGIN_RULE_SQL = ("CASE WHEN product_id % 2 = 0 THEN 30 WHEN product_id % 5 = 0 THEN 25 "
+                   "WHEN product_id % 3 = 0 THEN 15 ELSE 10 END")
+CART_RULE_SQL = "CASE WHEN product_id % 5 = 0 THEN 10 WHEN coalesce(has_coupon, false) THEN 5 ELSE 0 END"
+
+PRICE_CATALOG_SQL = f"""
+SELECT product_id, CAST(1 + price_seed % ({PRICE_CAP_SQL}) AS INTEGER) AS retail_price FROM product_catalog"""
+
+PRODUCT_DISCOUNT_SQL = f"""
+SELECT product_id, CAST({PRODUCT_DISCOUNT_RULE_SQL} AS INTEGER) AS product_discount_pct FROM product_catalog"""
+
+PRODUCT_MARGIN_SQL = f"""
+SELECT product_id, CAST({MARGIN_RULE_SQL} AS INTEGER) AS margin_pct FROM product_catalog"""
+
+CLICK_DEDUP_SQL = "SELECT DISTINCT * FROM shopper_actions"
+
+CART_DISCOUNT_SQL = f"""
+SELECT seq, CAST({CART_RULE_SQL} AS INTEGER) AS cart_discount_pct FROM (SELECT DISTINCT * FROM shopper_actions)"""
+
+PROMOTED_SQL = f"""
+WITH actions AS (SELECT DISTINCT * FROM shopper_actions),
+priced AS (
+    SELECT a.*, CAST(1 + c.price_seed % ({PRICE_CAP_SQL.replace('product_id', 'a.product_id')}) AS INTEGER) AS retail_price,
+           a.seq % 2 > 0 AS is_promo
+    FROM actions a JOIN product_catalog c USING (product_id)
+),
+rated AS (
+    SELECT *, CASE WHEN is_promo THEN seen_referrer ELSE 'site' END AS referrer,
+           CAST(CASE WHEN is_promo THEN {PRODUCT_DISCOUNT_RULE_SQL} ELSE 0 END AS INTEGER) AS product_discount_pct,
+           CAST(CASE WHEN is_promo THEN {CART_RULE_SQL} ELSE 0 END AS INTEGER) AS cart_discount_pct,
+           CAST({MARGIN_RULE_SQL} AS INTEGER) AS margin_pct
+    FROM priced
+),
+promoted AS (
+    SELECT seq, time_stamp, product_id, user_id, referrer, retail_price, product_discount_pct, cart_discount_pct,
+           CAST(CASE WHEN product_discount_pct + cart_discount_pct > 25 THEN 2 ELSE seen_action END AS INTEGER) AS action_code,
+           margin_pct, is_promo
+    FROM rated
+)
+"""
+
+PROMO_ASSIGNMENT_SQL = PROMOTED_SQL + "SELECT * FROM promoted"
+
+ACTION_OVERRIDE_SQL = PROMOTED_SQL + """
+SELECT seq, action_code, product_discount_pct + cart_discount_pct > 25 AS forced FROM promoted"""
+
+PRICE_LOOKUP_SQL = f"""
+SELECT a.seq, a.product_id, CAST(1 + c.price_seed % ({PRICE_CAP_SQL.replace('product_id', 'a.product_id')}) AS INTEGER) AS retail_price
+FROM shopper_actions a JOIN product_catalog c USING (product_id)"""
+
+CATALOG_COVERAGE_CHECK_SQL = """
+SELECT product_id, count(DISTINCT seq) AS actions FROM shopper_actions a
+WHERE NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product_id = a.product_id)
+GROUP BY product_id"""
+
+REFERRER_MIX_BY_PROMO_SQL = PROMOTED_SQL + """
+SELECT is_promo, referrer, count(*) AS activities,
+       CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS action2,
+       CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 1 ELSE 0 END) AS BIGINT) AS discounted
+FROM promoted GROUP BY ALL"""
+
+SHOPPER_ACTION_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shopper_actions),
+p AS (SELECT *, lag(time_stamp) OVER (ORDER BY seq) AS prev FROM d)
+SELECT (SELECT count(*) FROM shopper_actions) AS rows,
+       count(*) AS distinct_seq,
+       (SELECT count(*) FROM shopper_actions) - count(*) AS repeated_rows,
+       CAST(sum(CASE WHEN seen_referrer IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_referrer,
+       CAST(sum(CASE WHEN has_coupon IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_coupon,
+       CAST(sum(CASE WHEN seen_action IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_action,
+       CAST(sum(CASE WHEN seen_referrer IS NOT NULL
+                      AND seen_referrer NOT IN ('seekora', 'frendio', 'lookvio', 'askberry', 'site') THEN 1 ELSE 0 END) AS BIGINT) AS odd_referrer,
+       CAST(sum(CASE WHEN time_stamp < prev THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
+FROM p"""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import analytics as an
-from clickledger.operators import promotions as promo
 from clickledger.operators import sketches as sk
 from clickledger.plans.ingest import activities
-from clickledger.sources import tables
+from clickledger.sql import with_activity
 
 # Point read of one product's day on the clustered table: product 1085 on
 # 2026-03-05 UTC, [1772668800000, 1772755200000) in epoch milliseconds.
@@ -77,6 +76,74 @@ def stratified_activity_sample(spark: SparkSession, folder: str) -> DataFrame:
     return sk.stratified_sample(activities(spark, folder), "referrer")
 
 
-def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
-    return an.referrer_mix_by_promo(promo.promo_assignment(
-        tables.read_table(spark, folder, "shopper_actions"), tables.read_table(spark, folder, "product_catalog")))
+# Reference SQL (DuckDB) for the exact reports above.
+
+ACTION2 = "CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT)"
+
+ACTIVITY_BY_REFERRER_SQL = with_activity(f"""
+SELECT product_id, referrer, count(*) AS activities, count(DISTINCT user_id) AS users, {ACTION2} AS action2
+FROM activity GROUP BY product_id, referrer""")
+
+REFERRER_DAILY_COUNTS_SQL = with_activity(f"""
+SELECT CAST(make_timestamp(time_stamp * 1000) AS DATE) AS activity_date, referrer,
+       count(*) AS activities, {ACTION2} AS action2
+FROM activity GROUP BY ALL""")
+
+PROMO_EFFICIENCY_SQL = with_activity("""
+SELECT product_id, discounted, full_price, discounted_action2, full_price_action2,
+       discounted_rate, full_price_rate, discounted_rate - full_price_rate AS lift
+FROM (
+    SELECT *, CASE WHEN discounted > 0 THEN discounted_action2 / discounted END AS discounted_rate,
+              CASE WHEN full_price > 0 THEN full_price_action2 / full_price END AS full_price_rate
+    FROM (
+        SELECT product_id,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 1 ELSE 0 END) AS BIGINT) AS discounted,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 0 ELSE 1 END) AS BIGINT) AS full_price,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 AND action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS discounted_action2,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 0 WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS full_price_action2
+        FROM activity GROUP BY product_id))""")
+
+ACTION_MIX_BY_PRODUCT_SQL = with_activity("""
+SELECT product_id, action_code, activities,
+       activities / sum(activities) OVER (PARTITION BY product_id) AS share
+FROM (SELECT product_id, action_code, count(*) AS activities FROM activity GROUP BY ALL)""")
+
+DISCOUNT_TIER_SUMMARY_SQL = with_activity(f"""
+SELECT product_discount_pct, cart_discount_pct, count(*) AS activities, {ACTION2} AS action2,
+       CAST(sum(retail_price) AS BIGINT) AS total_retail_price, sum(retail_price) / count(*) AS avg_retail_price
+FROM activity GROUP BY ALL""")
+
+FORCED_ACTION_AUDIT_SQL = with_activity("""
+SELECT product_id, time_stamp, product_discount_pct, cart_discount_pct, action_code
+FROM activity WHERE product_discount_pct + cart_discount_pct > 25 AND action_code IS DISTINCT FROM 2""")
+
+USER_ACTIVITY_SUMMARY_SQL = with_activity(f"""
+SELECT user_id, count(*) AS activities, count(DISTINCT product_id) AS products,
+       min(time_stamp) AS first_time_stamp, max(time_stamp) AS last_time_stamp, {ACTION2} AS action2
+FROM activity GROUP BY user_id""")
+
+TOP_PRODUCTS_BY_ACTIVITY_SQL = with_activity("""
+SELECT CAST(row_number() OVER (ORDER BY activities DESC, product_id) AS INTEGER) AS rank, product_id, activities
+FROM (SELECT product_id, count(*) AS activities FROM activity GROUP BY product_id)
+ORDER BY activities DESC, product_id LIMIT 10""")
+
+LATEST_ACTIVITY_PER_PRODUCT_SQL = with_activity("""
+SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY time_stamp DESC) AS r FROM activity)
+WHERE r = 1""")
+
+PRODUCT_RECENT_ACTIVITY_SQL = with_activity("""
+SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY time_stamp DESC) AS INTEGER) AS recency
+    FROM activity)
+WHERE recency <= 5""")
+
+PRODUCT_TIME_RANGE_SCAN_SQL = with_activity(f"""
+SELECT * FROM activity
+WHERE product_id = {SCAN_PRODUCT} AND time_stamp >= {SCAN_FROM_MS} AND time_stamp < {SCAN_UNTIL_MS}
+ORDER BY time_stamp DESC""")
+
+APPROX_TOP_PRODUCTS_SQL = with_activity("""
+SELECT product_id, est_share FROM (
+    SELECT product_id, count(*) / sum(count(*)) OVER () AS est_share FROM activity GROUP BY product_id)
+WHERE est_share >= 0.01""")

@@ -14,6 +14,7 @@ from clickledger.operators import offsets as off
 from clickledger.session import work_dir
 from clickledger.sources import streams, tables
 from clickledger.streaming import ingest
+from clickledger.sql import STORE_COLUMNS, with_activity
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -213,3 +214,77 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "session-events")
     _sink_parquet(acc, out, "session-events")
     return sessionize(spark.read.schema(acc.schema).parquet(out))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+ENVELOPE_SQL_COLUMNS = 'key, value, topic, "partition", "offset", "timestamp"'
+
+STREAM_SUBSCRIBE_SQL = f"""
+SELECT {ENVELOPE_SQL_COLUMNS} FROM activity_messages WHERE topic = 'retail.activity'"""
+
+_POSITIONS_SQL = """
+positions AS (SELECT CAST("partition" AS INTEGER) AS "partition", max(until_offset) AS pos FROM offset_ledger
+              WHERE topic = 'retail.activity' GROUP BY ALL)"""
+
+STREAM_RESUME_SQL = f"""
+WITH {_POSITIONS_SQL}
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp"
+FROM activity_messages m LEFT JOIN positions p USING ("partition")
+WHERE m.topic = 'retail.activity' AND (p.pos IS NULL OR m."offset" >= p.pos)"""
+
+STREAM_DEDUP_BY_OFFSET_SQL = f"SELECT DISTINCT {ENVELOPE_SQL_COLUMNS} FROM activity_messages"
+
+INGEST_RESTART_FROM_LEDGER_SQL = with_activity(f""",
+{_POSITIONS_SQL},
+resumed AS (
+    SELECT {STORE_COLUMNS} FROM (
+        SELECT a.*, row_number() OVER (PARTITION BY product_id, time_stamp
+                                       ORDER BY a."offset" DESC, a."partition" DESC) AS rn
+        FROM accepted_main a LEFT JOIN positions p USING ("partition")
+        WHERE p.pos IS NULL OR a."offset" >= p.pos) WHERE rn = 1
+)
+SELECT * FROM resumed
+UNION ALL
+SELECT {STORE_COLUMNS} FROM activity_store s
+WHERE NOT EXISTS (SELECT 1 FROM resumed r WHERE r.product_id = s.product_id AND r.time_stamp = s.time_stamp)""")
+
+_DISTINCT_ACCEPTED = 'SELECT DISTINCT "partition", "offset", time_stamp, product_id, user_id, referrer, action_code FROM accepted_main'
+
+REFERRER_COUNTS_STREAM_SQL = with_activity(f"""
+SELECT referrer, count(*) AS activities,
+       CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS action2
+FROM ({_DISTINCT_ACCEPTED}) GROUP BY referrer""")
+
+ACTIVITY_BY_REFERRER_STREAM_SQL = with_activity(f"""
+SELECT product_id, referrer, count(*) AS activities,
+       CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS action2,
+       max(time_stamp) AS last_time_stamp
+FROM ({_DISTINCT_ACCEPTED}) GROUP BY ALL""")
+
+HOURLY_ACTIVITY_WINDOWS_SQL = with_activity(f"""
+SELECT make_timestamp((time_stamp - time_stamp % 3600000) * 1000) AS window_start, product_id,
+       count(*) AS activities, CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS action2
+FROM ({_DISTINCT_ACCEPTED}) GROUP BY ALL""")
+
+SLIDING_ACTIVITY_WINDOWS_SQL = with_activity(f"""
+SELECT make_timestamp((time_stamp - time_stamp % 900000 - k * 900000) * 1000) AS window_start,
+       count(*) AS activities, count(DISTINCT user_id) AS users
+FROM ({_DISTINCT_ACCEPTED}), range(4) AS r(k)
+GROUP BY ALL""")
+
+USER_SESSIONS_SQL = with_activity(f"""
+SELECT user_id, min(time_stamp) AS session_start, max(time_stamp) AS session_end,
+       count(*) AS activities, count(DISTINCT product_id) AS products
+FROM (
+    SELECT *, sum(CASE WHEN prev IS NULL OR time_stamp - prev >= 1800000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY time_stamp ROWS UNBOUNDED PRECEDING) AS session
+    FROM (SELECT *, lag(time_stamp) OVER (PARTITION BY user_id ORDER BY time_stamp) AS prev
+          FROM ({_DISTINCT_ACCEPTED})))
+GROUP BY user_id, session""")
+
+STATEFUL_PRODUCT_SUMMARY_SQL = with_activity(f"""
+SELECT product_id, count(*) AS activities, min(time_stamp) AS first_time_stamp, max(time_stamp) AS last_time_stamp,
+       CAST(arg_max(action_code, (time_stamp, "offset", "partition")) AS INTEGER) AS last_action_code,
+       arg_max(user_id, (time_stamp, "offset", "partition")) AS last_user_id
+FROM ({_DISTINCT_ACCEPTED}) GROUP BY product_id""")
