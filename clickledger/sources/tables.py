@@ -17,10 +17,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure CPU-heavy work downstream (JSON decoding) gets every core.
+
+    A large input already scans as many partitions and is returned unchanged;
+    a few big files or row groups are spread round-robin over at least
+    ``min_partitions`` (the default parallelism) before decoding.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """The message envelopes, optionally of one topic (the filter reaches the scan)."""
     df = read_table(spark, folder, "activity_messages")
-    return df.where(F.col("topic") == topic) if topic is not None else df
+    df = df.where(F.col("topic") == topic) if topic is not None else df
+    return spread(df)
 
 
 def ledger_scan(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
