@@ -51,10 +51,9 @@ def promo_efficiency(a: DataFrame) -> DataFrame:
 def action_mix_by_product(a: DataFrame) -> DataFrame:
     """Share of each action code within each product's activities."""
     counts = a.groupBy("product_id", "action_code").agg(F.count("*").alias("activities"))
-    totals = counts.groupBy("product_id").agg(F.sum("activities").alias("_total"))
-    return (counts.join(totals, "product_id")
-            .select("product_id", "action_code", "activities",
-                    (F.col("activities") / F.col("_total")).alias("share")))
+    # A product has a handful of action codes: the window runs over that small table.
+    total = F.sum("activities").over(Window.partitionBy("product_id"))
+    return counts.select("product_id", "action_code", "activities", (F.col("activities") / total).alias("share"))
 
 
 def discount_tier_summary(a: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """One row per distinct rejected (file_path, line) with its reason."""
+    # The reason is a function of the line, so a distinct over the three columns
+    # leaves one row per (file_path, line).
     return (decode_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_path", "line", "reason").dropDuplicates(["file_path", "line"]))
+            .select("file_path", "line", "reason").distinct())
 
 
 def resolve_lines(lines: DataFrame) -> DataFrame:

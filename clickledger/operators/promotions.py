@@ -17,8 +17,12 @@ from clickledger.operators.sizing import lookup_side
 
 
 def click_dedup(actions: DataFrame) -> DataFrame:
-    """One row per seq; repeated rows of a seq are identical copies."""
-    return actions.dropDuplicates(["seq"])
+    """One row per seq.
+
+    Repeated rows of a seq are identical copies, so a distinct over all columns
+    removes them; it plans as a hash aggregation with map-side de-duplication.
+    """
+    return actions.distinct()
 
 
 def price_catalog(catalog: DataFrame) -> DataFrame:

@@ -15,14 +15,18 @@ KNOWN_REFERRERS = ["seekora", "frendio", "lookvio", "askberry", "site"]
 
 
 def reject_reason_counts(envelopes: DataFrame) -> DataFrame:
-    """Rejected offsets per topic, partition and reason, with the partition's share."""
-    decoded = msg.decode_messages(envelopes.dropDuplicates(ID), keep=ID)
-    per_part = decoded.groupBy("topic", "partition").agg(F.count("*").alias("total"))
-    rejected = (decoded.where(F.col("reason").isNotNull())
-                .groupBy("topic", "partition", "reason").agg(F.count("*").alias("rejected")))
-    return (rejected.join(per_part, ["topic", "partition"])
-            .select("topic", "partition", "reason", "rejected", "total",
-                    (F.col("rejected") / F.col("total")).alias("reject_share")))
+    """Rejected offsets per topic, partition and reason, with the partition's share.
+
+    One pass: offsets are counted per (topic, partition, reason), accepted ones
+    under a null reason; the partition totals are summed from that small table.
+    """
+    decoded = msg.decode_messages(envelopes, keep=ID).select(*ID, "reason").distinct()
+    counts = decoded.groupBy("topic", "partition", "reason").agg(F.count("*").alias("n"))
+    per_part = Window.partitionBy("topic", "partition")
+    return (counts.withColumn("total", F.sum("n").over(per_part).cast("bigint"))
+            .where(F.col("reason").isNotNull())
+            .select("topic", "partition", "reason", F.col("n").alias("rejected"), "total",
+                    (F.col("n") / F.col("total")).alias("reject_share")))
 
 
 def duplicate_delivery_report(envelopes: DataFrame) -> DataFrame:
@@ -44,15 +48,18 @@ def duplicate_delivery_report(envelopes: DataFrame) -> DataFrame:
 def key_collision_report(rows: DataFrame) -> DataFrame:
     """Keys carried by more than one distinct record, with the user the upsert keeps.
 
-    ``rows`` are accepted activity rows with offset and partition.
+    ``rows`` are accepted activity rows with offset and partition.  Rows are
+    first folded to distinct records with their latest position, then to keys;
+    both steps aggregate partially before their shuffle, so a key repeated many
+    times costs one partial row per task.
     """
     cols = schemas.STORE_COLUMNS
-    distinct_records = rows.select(*cols).distinct()
-    stats = (distinct_records.groupBy(*schemas.ACTIVITY_KEY)
-             .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
-             .where(F.col("records") > 1))
-    kept = upsert.resolve_activities(rows).select(*schemas.ACTIVITY_KEY, F.col("user_id").alias("kept_user_id"))
-    return stats.join(kept, schemas.ACTIVITY_KEY).select(
+    records = rows.groupBy(*cols).agg(F.max(F.struct("offset", "partition")).alias("_pos"))
+    per_key = records.groupBy(*schemas.ACTIVITY_KEY).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("user_id").alias("users"),
+        F.max_by("user_id", "_pos").alias("kept_user_id"))
+    return per_key.where(F.col("records") > 1).select(
         "product_id", "time_stamp", "records", "users", "kept_user_id")
 
 
@@ -88,14 +95,12 @@ def store_change_set(store: DataFrame, new_rows: DataFrame) -> DataFrame:
 def shopper_action_quality(actions: DataFrame) -> DataFrame:
     """One-row profile of the shopper action log.
 
-    Copies of a seq are folded first (one partial aggregation), then every
+    Copies of a seq are folded first (one hash aggregation), then every
     measure is taken in a single pass over the distinct actions; ``late_rows``
     compares each action with the preceding seq.
     """
-    d = actions.groupBy("seq").agg(
-        F.count("*").alias("_copies"), F.first("time_stamp").alias("time_stamp"),
-        F.first("seen_referrer").alias("seen_referrer"), F.first("has_coupon").alias("has_coupon"),
-        F.first("seen_action").alias("seen_action"))
+    # Copies of a seq are identical rows, so grouping by every column folds them.
+    d = actions.groupBy(*actions.columns).agg(F.count("*").alias("_copies"))
     prev = previous_in_order(d, "seq", "time_stamp")
     known = F.col("seen_referrer").isin(*KNOWN_REFERRERS)
 

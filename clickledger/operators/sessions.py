@@ -1,27 +1,65 @@
-"""Sessionisation of shopper activity by inactivity gaps."""
+"""Sessionisation of shopper activity by inactivity gaps.
+
+A session is a maximal run of one user's events in which each event follows
+the previous one by less than ``gap_ms``; equal times stay together.
+
+Grouping all events of a user into one task would let a very active user
+overload it.  The work is split by time instead:
+
+1. events are cut into (user, time bucket) groups and sessionised locally,
+   giving *pieces*: runs inside one bucket;
+2. pieces of a user are merged in time order: a piece opens a new session when
+   it starts at least ``gap_ms`` after the previous piece ends.
+
+A user's pieces number at most (buckets touched + sessions), which grows with
+the time span covered, not with the number of events, so step 2 stays small
+however hot a user is.  Distinct items per session are counted from
+(session, item) pairs, a two-level aggregation.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_MS = 1_800_000
+DEFAULT_BUCKET_MS = 3_600_000
 
 
 def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "user_id",
-               time_ms: str = "time_stamp", item: str = "product_id") -> DataFrame:
-    """One row per session: a maximal run of a user's events each less than
-    ``gap_ms`` after the previous one (equal times stay together).
-
-    Built on Spark's session windows: each event opens ``[t, t + gap)`` and
-    overlapping windows merge, which is exactly the "less than the gap" rule.
-    Sessions are merged inside each task before the shuffle, so a very active
-    user arrives at the final merge as a few partial sessions, not as all rows.
-    """
-    ts = F.timestamp_millis(F.col(time_ms))
-    win = F.session_window(ts, f"{gap_ms} milliseconds")
-    return (events.groupBy(user, win.alias("_s"))
-            .agg(F.min(time_ms).alias("session_start"), F.max(time_ms).alias("session_end"),
-                 F.count("*").alias("activities"),
-                 F.size(F.collect_set(item)).cast("bigint").alias("products"))
+               time_ms: str = "time_stamp", item: str = "product_id",
+               bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """One row per session: user, session_start, session_end, activities, products."""
+    ts = F.col(time_ms)
+    ev = events.select(user, time_ms, item, F.floor(ts / F.lit(bucket_ms)).alias("_b"))
+
+    # 1. Local runs inside (user, bucket).
+    local_w = Window.partitionBy(user, "_b").orderBy(time_ms)
+    prev = F.lag(time_ms).over(local_w)
+    opens = F.when(prev.isNull() | (ts - prev >= gap_ms), 1).otherwise(0)
+    run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (ev.withColumn("_open", opens)
+             .withColumn("_piece", F.sum("_open").over(run_w)))
+    pieces = local.groupBy(user, "_b", "_piece").agg(
+        F.min(time_ms).alias("_from"), F.max(time_ms).alias("_to"), F.count("*").alias("_n"))
+
+    # 2. Merge the pieces of each user; pieces are disjoint in time, so the
+    #    previous piece in start order ends last.
+    user_w = Window.partitionBy(user).orderBy("_from")
+    prev_to = F.lag("_to").over(user_w)
+    new_session = prev_to.isNull() | (F.col("_from") - prev_to >= gap_ms)
+    started = F.max(F.when(new_session, F.col("_from"))).over(
+        user_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    assigned = pieces.withColumn("session_start", started)
+
+    summary = assigned.groupBy(user, "session_start").agg(
+        F.max("_to").alias("session_end"), F.sum("_n").cast("bigint").alias("activities"))
+
+    # Distinct items: tag each event with its session through its piece.
+    piece_session = assigned.select(user, "_b", "_piece", "session_start")
+    items = (local.select(user, "_b", "_piece", item)
+             .join(piece_session, [user, "_b", "_piece"])
+             .groupBy(user, "session_start")
+             .agg(F.count_distinct(item).alias("products")))
+    return (summary.join(items, [user, "session_start"])
             .select(user, "session_start", "session_end", "activities", "products"))

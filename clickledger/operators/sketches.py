@@ -17,15 +17,18 @@ def approx_distinct_users_per_product(a: DataFrame, rsd: float = 0.02) -> DataFr
 def approx_top_products(a: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products holding at least ``min_share`` of all activities, with their share.
 
-    Per-product counts are a partial aggregation whose output has one row per
-    product; the grand total is the sum of those counts, so the input is read
-    once and the shares are exact.
+    Per-product counts come from one partial aggregation and are checkpointed
+    (one row per product).  The grand total is then a single number summed from
+    them, so the activity table is read once and the shares are exact.
     """
-    counts = a.groupBy("product_id").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n").alias("_total")).withColumn("_k", F.lit(0))
-    # The total is a single row: broadcasting it is bounded by construction.
-    return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .select("product_id", (F.col("n") / F.col("_total")).alias("est_share"))
+    from clickledger.session import checkpoint_dir
+
+    checkpoint_dir(a.sparkSession)
+    counts = a.groupBy("product_id").agg(F.count("*").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return counts.select("product_id", F.lit(0.0).alias("est_share")).limit(0)
+    return (counts.select("product_id", (F.col("n") / F.lit(float(total))).alias("est_share"))
             .where(F.col("est_share") >= min_share))
 
 

@@ -115,9 +115,11 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     from clickledger.operators import quality
     # Column names resolve case-insensitively: rename the broker time so it
     # cannot clash with the decoded ``timeStamp`` field.
-    env = (tables.messages(spark, folder, MAIN).dropDuplicates(["partition", "offset"])
-           .withColumnRenamed("timestamp", "broker_time"))
-    accepted = msg.drop_invalid(msg.decode_messages(env, keep=["partition", "offset", "broker_time"]))
+    env = tables.messages(spark, folder, MAIN).withColumnRenamed("timestamp", "broker_time")
+    # Redelivered copies are identical, so they decode alike; fold them after decoding,
+    # on fixed-width columns only.
+    accepted = (msg.drop_invalid(msg.decode_messages(env, keep=["partition", "offset", "broker_time"]))
+                .select("partition", "offset", "broker_time", "timeStamp").distinct())
     return quality.late_arrival_report(accepted)
 
 

@@ -102,3 +102,31 @@ def test_user_segments(spark, data_root):
     seg = models.user_segments(spark, f"{data_root}/sf0.01")
     assert seg.select("user_id").distinct().count() == seg.count()
     assert 2 <= seg.select("segment").distinct().count() <= 5
+
+
+def test_sessions_against_brute_force(spark):
+    from clickledger.operators.sessions import sessionize
+    # Made-up events for two users: equal times, a gap just under and exactly at 30 minutes,
+    # and runs crossing hour boundaries.
+    gap = 1_800_000
+    rows = [(1, t, p) for t, p in [(0, 1), (0, 2), (gap - 1, 1), (2 * gap - 1, 3), (3 * gap - 1, 3),
+                                    (4 * gap - 1, 4), (10 * gap, 5), (10 * gap + 5, 5)]]
+    rows += [(2, t, 7) for t in range(0, 20 * gap, gap // 3)]
+    df = spark.createDataFrame(rows, "user_id long, time_stamp long, product_id long")
+    got = {tuple(r) for r in sessionize(df, bucket_ms=gap // 2).collect()}
+
+    want = set()
+    for u in (1, 2):
+        evs = sorted((t, p) for uu, t, p in rows if uu == u)
+        cur = [evs[0]]
+        runs = []
+        for t, p in evs[1:]:
+            if t - cur[-1][0] < gap:
+                cur.append((t, p))
+            else:
+                runs.append(cur)
+                cur = [(t, p)]
+        runs.append(cur)
+        for r in runs:
+            want.add((u, r[0][0], r[-1][0], len(r), len({p for _, p in r})))
+    assert got == want
