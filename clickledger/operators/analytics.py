@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas
 
+# White space for folding referrer text: ASCII white space and the no-break spaces.
+WHITE_SPACE_RUN = r"[\s\x{00A0}\x{2007}\x{202F}]+"
+
+
 def _action2():
     """Number of rows with action code 2."""
     return F.sum(F.when(F.col("action_code") == 2, 1).otherwise(0)).cast("bigint")
@@ -124,3 +128,38 @@ def referrer_mix_by_promo(promoted: DataFrame) -> DataFrame:
     return promoted.groupBy("is_promo", "referrer").agg(
         F.count("*").alias("activities"), _action2().alias("action2"),
         F.sum(F.when(disc, 1).otherwise(0)).cast("bigint").alias("discounted"))
+
+
+def promo_lift_by_referrer(a: DataFrame) -> DataFrame:
+    """Promotion efficiency per exact referrer: action-2 rates of discounted
+    against full-price activities, and their difference."""
+    disc = (F.col("product_discount_pct") + F.col("cart_discount_pct")) > 0
+    a2 = F.col("action_code") == 2
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    agg = a.groupBy("referrer").agg(
+        count_if(disc).alias("discounted"), count_if(~disc).alias("full_price"),
+        count_if(disc & a2).alias("discounted_action2"), count_if(~disc & a2).alias("full_price_action2"))
+    d_rate = F.when(F.col("discounted") > 0, F.col("discounted_action2") / F.col("discounted"))
+    f_rate = F.when(F.col("full_price") > 0, F.col("full_price_action2") / F.col("full_price"))
+    return (agg.withColumn("discounted_rate", d_rate).withColumn("full_price_rate", f_rate)
+            .withColumn("lift", F.col("discounted_rate") - F.col("full_price_rate")))
+
+
+def referrer_spellings(a: DataFrame) -> DataFrame:
+    """Referrer texts that differ only in case or white space, grouped by a folded form.
+
+    The folded form is lower case, with every run of white space (no-break
+    spaces included) made one space and leading and trailing spaces removed.  One row per folded form with more than one spelling: how many
+    spellings and activities it has, and its most frequent spelling.
+    """
+    spaced = F.regexp_replace(F.col("referrer"), WHITE_SPACE_RUN, " ")
+    folded = F.lower(F.regexp_replace(spaced, "^ | $", ""))
+    per_spelling = (a.where(F.col("referrer").isNotNull())
+                    .groupBy(folded.alias("folded"), "referrer").agg(F.count("*").alias("n")))
+    return (per_spelling.groupBy("folded")
+            .agg(F.count("*").alias("spellings"), F.sum("n").cast("bigint").alias("activities"),
+                 F.max_by("referrer", F.struct("n", "referrer")).alias("main_spelling"))
+            .where(F.col("spellings") > 1))

@@ -76,6 +76,14 @@ def stratified_activity_sample(spark: SparkSession, folder: str) -> DataFrame:
     return sk.stratified_sample(activities(spark, folder), "referrer")
 
 
+def promo_lift_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
+    return an.promo_lift_by_referrer(activities(spark, folder))
+
+
+def referrer_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return an.referrer_spellings(activities(spark, folder))
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 
 ACTION2 = "CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT)"
@@ -147,3 +155,25 @@ APPROX_TOP_PRODUCTS_SQL = with_activity("""
 SELECT product_id, est_share FROM (
     SELECT product_id, count(*) / sum(count(*)) OVER () AS est_share FROM activity GROUP BY product_id)
 WHERE est_share >= 0.01""")
+
+PROMO_LIFT_BY_REFERRER_SQL = with_activity("""
+SELECT referrer, discounted, full_price, discounted_action2, full_price_action2,
+       discounted_rate, full_price_rate, discounted_rate - full_price_rate AS lift
+FROM (
+    SELECT *, CASE WHEN discounted > 0 THEN discounted_action2 / discounted END AS discounted_rate,
+              CASE WHEN full_price > 0 THEN full_price_action2 / full_price END AS full_price_rate
+    FROM (
+        SELECT referrer,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 1 ELSE 0 END) AS BIGINT) AS discounted,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 0 ELSE 1 END) AS BIGINT) AS full_price,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 AND action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS discounted_action2,
+               CAST(sum(CASE WHEN product_discount_pct + cart_discount_pct > 0 THEN 0 WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT) AS full_price_action2
+        FROM activity GROUP BY referrer))""")
+
+REFERRER_SPELLINGS_SQL = with_activity(r"""
+SELECT folded, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS activities,
+       arg_max(referrer, (n, referrer)) AS main_spelling
+FROM (SELECT lower(regexp_replace(regexp_replace(referrer, '[\s\x{00A0}\x{2007}\x{202F}]+', ' ', 'g'), '^ | $', '', 'g')) AS folded,
+             referrer, count(*) AS n
+      FROM activity WHERE referrer IS NOT NULL GROUP BY ALL)
+GROUP BY folded HAVING count(*) > 1""")

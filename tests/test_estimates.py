@@ -130,3 +130,41 @@ def test_sessions_against_brute_force(spark):
         for r in runs:
             want.add((u, r[0][0], r[-1][0], len(r), len({p for _, p in r})))
     assert got == want
+
+
+def test_recommendations_exact_and_useful(spark, data_root):
+    from clickledger.operators import models as m
+    from clickledger.operators.recommend import recommend_by_segment
+    from clickledger.plans.models import PROPENSITY_SPLIT_MS
+    folder = f"{data_root}/sf0.01"
+    a_ = activities(spark, folder).cache()
+    train = a_.where(F.col("time_stamp") < PROPENSITY_SPLIT_MS)
+    later = a_.where(F.col("time_stamp") >= PROPENSITY_SPLIT_MS)
+    seg = m.user_segments(train).select("user_id", "segment").cache()
+    recs = recommend_by_segment(train, seg, k=10).cache()
+    seen = train.select("user_id", "product_id").distinct()
+    assert recs.join(seen, ["user_id", "product_id"]).count() == 0
+    assert recs.groupBy("user_id").count().where(F.col("count") > 10).count() == 0
+    # Brute force for a few shoppers: rank the whole segment, drop seen, keep ten.
+    scores = {}
+    for r in train.join(seg, "user_id").select("segment", "product_id", "action_code").collect():
+        w = 1 + min(max(r.action_code or 0, 0), 2)
+        scores[(r.segment, r.product_id)] = scores.get((r.segment, r.product_id), 0) + w
+    seen_by = {}
+    for r in seen.collect():
+        seen_by.setdefault(r.user_id, set()).add(r.product_id)
+    seg_of = {r.user_id: r.segment for r in seg.collect()}
+    got = {}
+    for r in recs.collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.product_id))
+    for u in list(seg_of)[:50]:
+        ranked = sorted((p for (s, p) in scores if s == seg_of[u]), key=lambda p: (-scores[(seg_of[u], p)], p))
+        want = [p for p in ranked if p not in seen_by.get(u, set())][:10]
+        assert [p for _, p in sorted(got.get(u, []))] == want
+    # Held out: later activity hits the recommendations more often than a random draw would.
+    hits = recs.join(later.select("user_id", "product_id").distinct(), ["user_id", "product_id"]).count()
+    users_later = recs.select("user_id").distinct().join(later.select("user_id").distinct(), "user_id").count()
+    products = a_.select("product_id").distinct().count()
+    later_pairs = later.select("user_id", "product_id").distinct().join(recs.select("user_id").distinct(), "user_id").count()
+    random_hits = later_pairs * 10 / products
+    assert users_later > 0 and hits > random_hits

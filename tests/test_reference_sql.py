@@ -29,6 +29,8 @@ CHECKS = [
     (reports, "product_recent_activity", "PRODUCT_RECENT_ACTIVITY_SQL"),
     (reports, "product_time_range_scan", "PRODUCT_TIME_RANGE_SCAN_SQL"),
     (reports, "approx_top_products", "APPROX_TOP_PRODUCTS_SQL"),
+    (reports, "promo_lift_by_referrer", "PROMO_LIFT_BY_REFERRER_SQL"),
+    (reports, "referrer_spellings", "REFERRER_SPELLINGS_SQL"),
     (promotions, "price_catalog", "PRICE_CATALOG_SQL"),
     (promotions, "price_lookup", "PRICE_LOOKUP_SQL"),
     (promotions, "product_discount", "PRODUCT_DISCOUNT_SQL"),
