@@ -1 +1 @@
-"""Column expressions: JSON decoding and encoding, and the promotion rules."""
+"""Column expressions: JSON decoding and encoding, the promotion rules, UTC dates."""

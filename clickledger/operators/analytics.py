@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions.times import utc_date_of_millis
 
 # White space for folding referrer text: ASCII white space and the no-break spaces.
 WHITE_SPACE_RUN = r"[\s\x{00A0}\x{2007}\x{202F}]+"
@@ -31,7 +32,7 @@ def activity_by_referrer(a: DataFrame) -> DataFrame:
 
 def referrer_daily_counts(a: DataFrame) -> DataFrame:
     """Activities and action-2 count per UTC day of the activity time and referrer."""
-    day = F.to_date(F.timestamp_millis(F.col("time_stamp")))
+    day = utc_date_of_millis(F.col("time_stamp"))
     return a.groupBy(day.alias("activity_date"), "referrer").agg(
         F.count("*").alias("activities"), _action2().alias("action2"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.functions.times import utc_date
 from clickledger.operators import messages as msg
 from clickledger.operators import upsert
 
@@ -69,7 +70,7 @@ def late_arrival_report(accepted: DataFrame, late_ms: int = 60_000) -> DataFrame
     ``accepted`` holds decoded records with the broker time as ``broker_time``.
     """
     lateness = F.unix_millis(F.col("broker_time")) - F.col("timeStamp")
-    return (accepted.select(F.to_date(F.col("broker_time")).alias("broker_date"), lateness.alias("lateness_ms"))
+    return (accepted.select(utc_date(F.col("broker_time")).alias("broker_date"), lateness.alias("lateness_ms"))
             .groupBy("broker_date")
             .agg(F.count("*").alias("messages"),
                  F.sum(F.when(F.col("lateness_ms") > late_ms, 1).otherwise(0)).cast("bigint").alias("late_messages"),

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from clickledger import schemas
 from clickledger.functions.encode import activity_json_from_store
+from clickledger.functions.times import utc_date
 from clickledger.session import work_dir
 from clickledger.sinks import files, topic
 from clickledger.sources import tables
@@ -35,7 +36,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     first wrote, so the archive holds each envelope as often as the input does.
     """
     env = tables.read_table(spark, folder, "activity_messages").select(
-        *schemas.ENVELOPE_COLUMNS, F.to_date(F.col("timestamp")).alias("archive_date"))
+        *schemas.ENVELOPE_COLUMNS, utc_date(F.col("timestamp")).alias("archive_date"))
     out = work_dir(spark, "archive")
     for _ in range(2):
         files.write_archive(env, out)
