@@ -114,26 +114,81 @@ class IngestJob:
         return writer.start()
 
 
-def _union_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not fs.list_files(spark, path):
+_POSITIONED = T.StructType(list(schemas.ACTIVITY_STORE.fields) + [
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+_TAGGED = T.StructType(list(_POSITIONED.fields) + [T.StructField("_src", T.IntegerType())])
+_BASE = "base"
+_INCLUDED = "_included"
+
+
+def _batch_folders(spark: SparkSession, root: str, table: str) -> list[str]:
+    """``run=<r>/batch=<b>`` names of the batch folders written for ``table``."""
+    base = f"{root.rstrip('/')}/{table}"
+    return [f"{run}/{batch}" for run in fs.list_dirs(spark, base) if run.startswith("run=")
+            for batch in fs.list_dirs(spark, f"{base}/{run}") if batch.startswith("batch=")]
+
+
+def _read_batches(spark: SparkSession, root: str, table: str, schema, skip=frozenset()) -> DataFrame:
+    base = f"{root.rstrip('/')}/{table}"
+    paths = [f"{base}/{name}" for name in _batch_folders(spark, root, table) if name not in skip]
+    paths = [p for p in paths if fs.list_files(spark, p)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path))
+    return spark.read.schema(schema).parquet(*paths)
 
 
-_POSITIONED = T.StructType(list(schemas.ACTIVITY_STORE.fields) + [
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+def _compacted(spark: SparkSession, root: str) -> tuple[DataFrame | None, frozenset]:
+    """The compacted base (positions and source kept) and the batch folders it folds in."""
+    from clickledger.sinks.files import VersionedTable
+    table = VersionedTable(spark, f"{root.rstrip('/')}/{_BASE}")
+    path = table.current()
+    if path is None:
+        return None, frozenset()
+    included = (fs.read_text(spark, f"{path}/{_INCLUDED}") or "").split()
+    return spark.read.schema(_TAGGED).parquet(path), frozenset(included)
 
 
-def read_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
-    """The activity table: every run and batch resolved per key, over an optional base table."""
-    rows = _union_batches(spark, f"{root.rstrip('/')}/activities", _POSITIONED)
+def _tagged_rows(spark: SparkSession, root: str, base: DataFrame | None) -> DataFrame:
+    compacted, included = _compacted(spark, root)
+    rows = _read_batches(spark, root, "activities", _POSITIONED, skip=included)
     tagged = rows.select(*schemas.STORE_COLUMNS, "partition", "offset", F.lit(1).alias("_src"))
+    if compacted is not None:
+        tagged = tagged.unionByName(compacted)
     if base is not None:
         tagged = tagged.unionByName(base.select(
             *schemas.STORE_COLUMNS, F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"), F.lit(0).alias("_src")))
-    return upsert.resolve_latest(tagged, schemas.ACTIVITY_KEY, ["_src", "offset", "partition"],
-                                 columns=schemas.STORE_COLUMNS)
+    return tagged
+
+
+def read_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    """The activity table: the compacted base and every later batch, resolved per key,
+    over an optional base table (the table as it stood before the messages)."""
+    return upsert.resolve_latest(_tagged_rows(spark, root, base), schemas.ACTIVITY_KEY,
+                                 ["_src", "offset", "partition"], columns=schemas.STORE_COLUMNS)
+
+
+def compact_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> str:
+    """Fold every batch written so far into a new compacted base version.
+
+    Reads then resolve only the base plus batches written after it, so their
+    cost follows the table's size, not its history of micro-batches.  The base
+    keeps each row's offset, partition and source, so later batches still win
+    exactly as they would against the raw batches.  Batch folders are left in
+    place (the manifest records which ones are folded in); the new version is
+    published by pointer swap, so readers never see a partial base.
+    """
+    from clickledger.sinks.files import VersionedTable, clustered
+    folded = _batch_folders(spark, root, "activities")
+    tagged = _tagged_rows(spark, root, base)
+    resolved = upsert.resolve_latest(tagged, schemas.ACTIVITY_KEY, ["_src", "offset", "partition"],
+                                     columns=[f.name for f in _TAGGED.fields])
+
+    def write(df: DataFrame, path: str) -> None:
+        clustered(df, ["product_id"], [F.col("time_stamp").desc()]).write.mode("overwrite").parquet(path)
+        fs.write_text(spark, f"{path}/{_INCLUDED}", "\n".join(folded))
+
+    return VersionedTable(spark, f"{root.rstrip('/')}/{_BASE}").publish(resolved, writer=write)
 
 
 REJECTS = T.StructType([
@@ -144,12 +199,12 @@ REJECTS = T.StructType([
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject table: one row per rejected (topic, partition, offset) across batches."""
-    return _union_batches(spark, f"{root.rstrip('/')}/rejects", REJECTS).dropDuplicates(ID)
+    return _read_batches(spark, root, "rejects", REJECTS).dropDuplicates(ID)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ledger ranges written by every batch and run."""
-    return off.dedup_ledger(_union_batches(spark, f"{root.rstrip('/')}/ledger", schemas.LEDGER))
+    return off.dedup_ledger(_read_batches(spark, root, "ledger", schemas.LEDGER))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

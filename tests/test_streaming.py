@@ -116,3 +116,24 @@ def test_active_query_is_reused(spark, landing, tmp_path):
         assert q1.id == q2.id
     finally:
         q1.stop()
+
+
+def test_compaction_keeps_the_table(spark, landing, tmp_path):
+    folder, env = landing
+    root = str(tmp_path / "out")
+    ckpt = f"{root}/_ckpt"
+    first = ingest.IngestJob(spark, root, ckpt, hook=StopAt("ledger", 1))
+    with pytest.raises(Exception):
+        ingest.run_until_caught_up(first.start(_stream(spark, folder), trigger="1 second"))
+    before = ingest.read_activities(spark, root)
+    version = ingest.compact_activities(spark, root)
+    assert sorted(ingest.read_activities(spark, root).collect()) == sorted(before.collect())
+    again = ingest.IngestJob(spark, root, ckpt)
+    ingest.run_until_caught_up(again.start(_stream(spark, folder), trigger="1 second"))
+    got = ingest.read_activities(spark, root)
+    want = _expected(env)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    ingest.compact_activities(spark, root)
+    got2 = ingest.read_activities(spark, root)
+    assert got2.exceptAll(want).count() == 0 and want.exceptAll(got2).count() == 0
+    assert version.rsplit("/", 1)[0].endswith("base")
