@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Aim shuffle and scan partitions at ~128 MB; adaptive execution coalesces
+    # small shuffle partitions and splits skewed ones at run time.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Streaming state for exact de-duplication and running aggregates can grow
@@ -44,6 +48,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input keeps every shuffle task's
+    share within executor memory; adaptive execution then merges small ones.
+    100 TB gives about 800,000; set it as
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -24,8 +24,13 @@ def kafka_start_offsets(topic: str, positions: dict[int, int]) -> str:
 
 def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topic: str,
                     positions: dict[int, int] | None = None, start: str = "latest",
-                    max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to every partition of ``topic`` or assign partitions at ``positions``."""
+                    max_offsets_per_trigger: int | None = None,
+                    min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to every partition of ``topic`` or assign partitions at ``positions``.
+
+    ``min_partitions`` splits large topic partitions into more Spark tasks, so a
+    topic with few partitions still decodes on every core.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers))
     for k, v in KAFKA_CONSUMER_OPTIONS.items():
@@ -37,6 +42,8 @@ def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("subscribe", topic).option("startingOffsets", start)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*schemas.ENVELOPE_COLUMNS)
 
 

@@ -137,3 +137,21 @@ def test_compaction_keeps_the_table(spark, landing, tmp_path):
     got2 = ingest.read_activities(spark, root)
     assert got2.exceptAll(want).count() == 0 and want.exceptAll(got2).count() == 0
     assert version.rsplit("/", 1)[0].endswith("base")
+
+
+def test_bounded_dedup_matches_exact_within_horizon(spark, landing, tmp_path):
+    from clickledger.streaming.aggregates import SnapshotTable, accepted_records, start_update_query
+    folder, env = landing
+    results = []
+    for horizon in (None, "30 days"):
+        root = str(tmp_path / f"agg-{horizon is None}")
+        acc = accepted_records(_stream(spark, folder), horizon=horizon)
+        agg = acc.groupBy("referrer").agg(F.count("*").alias("activities"))
+        table = SnapshotTable(spark, f"{root}/snap", ["referrer"])
+        ingest.run_until_caught_up(start_update_query(agg, table, f"{root}/_ckpt", f"dedup-{horizon is None}", "1 second"))
+        results.append(sorted(((r.referrer is None, r.referrer or ""), r.activities)
+                              for r in table.read(agg.schema).collect()))
+    assert results[0] == results[1]
+    want = (env.where(F.col("topic") == schemas.MAIN_TOPIC).dropDuplicates(["partition", "offset"]))
+    n = msg.drop_invalid(msg.decode_messages(want)).count()
+    assert sum(c for _, c in results[0]) == n
