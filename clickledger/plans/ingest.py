@@ -91,7 +91,7 @@ def jsonl_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "backfill")
     line_rejects(lines).write.mode("overwrite").parquet(f"{root}/rejects")
     table = files.VersionedTable(spark, f"{root}/activities")
-    table.publish(resolve_lines(lines))
+    table.publish(upsert.merge_into_store(table.read(schemas.ACTIVITY_STORE), resolve_lines(lines)))
     return table.read(schemas.ACTIVITY_STORE)
 
 

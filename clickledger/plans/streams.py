@@ -56,16 +56,17 @@ def stream_subscribe(spark: SparkSession, folder: str, start: str = "earliest")
     return spark.read.schema(env.schema).parquet(out)
 
 
-def ledger_positions(spark: SparkSession, ledger: DataFrame, topic: str = MAIN) -> dict[int, int]:
-    """Resume position per recorded partition (one small row per partition)."""
-    rows = off.latest_offsets(ledger.where(F.col("topic") == topic)).collect()
-    return {int(r.partition): int(r.until_offset) for r in rows}
+def ledger_positions(spark: SparkSession, folder: str, topic: str = MAIN) -> dict[int, int]:
+    """Start offset per partition of ``topic``: the ledger's position, or -2 (earliest)
+    for a partition the log has but the ledger does not (one small row per partition)."""
+    pos = off.resume_positions(tables.ledger_scan(spark, folder, topic), tables.messages(spark, folder, topic), topic)
+    return {int(r.partition): int(r.next_offset) for r in pos.collect()}
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Read the topic from the ledger's positions; unrecorded partitions from earliest."""
-    positions = ledger_positions(spark, tables.ledger_scan(spark, folder, MAIN))
-    env = envelope_stream(spark, folder).where(streams.at_or_above(positions, default=-(1 << 62)))
+    positions = ledger_positions(spark, folder)
+    env = envelope_stream(spark, folder).where(streams.at_or_above(positions))
     out = work_dir(spark, "resume")
     _sink_parquet(env, out, "resume")
     return spark.read.schema(env.schema).parquet(out)
@@ -82,9 +83,9 @@ def stream_dedup_by_offset(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_restart_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Restart with the checkpoint lost: resume from the ledger over the stored table."""
-    positions = ledger_positions(spark, tables.ledger_scan(spark, folder, MAIN))
+    positions = ledger_positions(spark, folder)
     root = work_dir(spark, "ingest-restart")
-    env = envelope_stream(spark, folder).where(streams.at_or_above(positions, default=-(1 << 62)))
+    env = envelope_stream(spark, folder).where(streams.at_or_above(positions))
     job = ingest.IngestJob(spark, root, f"{root}/_checkpoint-new", MAIN)
     ingest.run_until_caught_up(job.start(env))
     return ingest.read_activities(spark, root, base=tables.read_table(spark, folder, "activity_store"))
