@@ -129,7 +129,7 @@ def store_change_set(spark: SparkSession, folder: str) -> DataFrame:
                                     activities(spark, folder))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 WIRE = ('"timeStamp", "productId", "userId", referrer, "retailPrice", "productDiscountPct", '
         '"cartDiscountPct", "actionCode", "marginPct"')

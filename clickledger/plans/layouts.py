@@ -72,7 +72,7 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 CLUSTERED_LAYOUT_SQL = "SELECT * FROM activity_store"
 

@@ -66,7 +66,7 @@ def ledger_layout(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.LEDGER).parquet(out)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 LEDGER_SCAN_SQL = "SELECT topic, \"partition\", from_offset, until_offset FROM offset_ledger"
 

@@ -109,7 +109,7 @@ def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.referrer_mix_by_promo(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 PRICE_CAP_SQL = ("CASE WHEN product_id % 5 > 0 THEN 100 WHEN product_id % 3 > 0 THEN 50 "
                  "WHEN product_id % 2 > 0 THEN 20 ELSE 10 END")

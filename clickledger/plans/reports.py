@@ -84,7 +84,7 @@ def referrer_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return an.referrer_spellings(activities(spark, folder))
 
 
-# Reference SQL (DuckDB) for the exact reports above.
+# SQL statements (DuckDB) of what the exact reports above return, used to check them.
 
 ACTION2 = "CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT)"
 

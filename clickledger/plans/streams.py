@@ -217,7 +217,7 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessionize(spark.read.schema(acc.schema).parquet(out))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 ENVELOPE_SQL_COLUMNS = 'key, value, topic, "partition", "offset", "timestamp"'
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what jobs return, used to check them.
+"""SQL statements (DuckDB dialect) of what jobs return, used to check them.
 
 Statements read the tables as views named after them.  The decode rule is one
 statement (``decode_rule.sql``) applied to a relation ``src``; the pieces here

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns (DuckDB)."""
+"""Every job with an SQL statement of its result returns exactly what DuckDB returns for it."""
 
 import pytest
 
@@ -75,7 +75,7 @@ def folder_and_duck(request, data_root):
 
 
 @pytest.mark.parametrize("module,name,sql_name", CHECKS, ids=[c[1] for c in CHECKS])
-def test_matches_reference_sql(spark, folder_and_duck, module, name, sql_name):
+def test_matches_sql_statement(spark, folder_and_duck, module, name, sql_name):
     folder, con = folder_and_duck
     sql = getattr(module, sql_name) if sql_name else ingest.ACTIVITY_TABLE_SQL
     n_spark, n_duck, only_spark, only_duck = diff(getattr(module, name)(spark, folder), con, sql)
