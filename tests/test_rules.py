@@ -38,6 +38,7 @@ def test_rule_table(spark):
 
 
 def test_price_in_range(spark):
+    # Made-up seeds for the hand-picked products.
     df = spark.createDataFrame([(p, s) for p in TABLE for s in (0, 1, 9, 10, 49, 99, 12345)],
                                "product_id long, price_seed long")
     for r in promo.price_catalog(df).join(df, "product_id").select(
@@ -64,6 +65,7 @@ def test_promotion_groups(spark):
 
 
 def test_missing_product_fails(spark):
+    # A made-up action naming a product the made-up catalog lacks.
     actions = spark.createDataFrame([(1, 5, 999, 10, "site", True, 0)],
                                     "seq long, time_stamp long, product_id long, user_id long, seen_referrer string, has_coupon boolean, seen_action int")
     catalog = spark.createDataFrame([(1050, 7, "a")], "product_id long, price_seed long, product_name string")

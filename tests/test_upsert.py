@@ -10,6 +10,7 @@ SCHEMA = ("offset long, partition int, time_stamp long, product_id long, user_id
 
 
 def _rows(spark, rows):
+    # Made-up activity rows: (offset, product, time, user) on partition 0.
     return spark.createDataFrame([(o, 0, ts, p, u, "site", 1, 0, 0, 0, 10) for o, p, ts, u in rows], SCHEMA)
 
 
