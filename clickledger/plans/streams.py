@@ -21,7 +21,8 @@ MAIN = schemas.MAIN_TOPIC
 
 def envelope_stream(spark: SparkSession, folder: str, topic: str | None = MAIN) -> DataFrame:
     """The envelope table of ``folder`` read as a file stream."""
-    return streams.file_envelopes(spark, folder, topic, file_glob="activity_messages.parquet")
+    path, glob = streams.table_stream_location(spark, folder, "activity_messages")
+    return streams.file_envelopes(spark, path, topic, file_glob=glob)
 
 
 def activity_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,8 +124,9 @@ def jsonl_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from clickledger.streaming.lines import LineIngestJob
     root = work_dir(spark, "jsonl-stream")
     job = LineIngestJob(spark, root, f"{root}/_checkpoint")
-    lines = (spark.readStream.schema(schemas.ACTIVITY_LINES)
-             .option("pathGlobFilter", "activity_lines.parquet").parquet(folder))
+    path, glob = streams.table_stream_location(spark, folder, "activity_lines")
+    reader = spark.readStream.schema(schemas.ACTIVITY_LINES)
+    lines = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(path)
     ingest.run_until_caught_up(job.start(lines))
     return job.read()
 

@@ -79,6 +79,21 @@ def at_or_above(positions: dict[int, int], default: int | None = None) -> Column
     return cond if cond is not None else F.lit(False)
 
 
+def table_stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where to point a file stream for table ``name`` of ``folder``: (path, file glob).
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, restricted to
+    that file name.
+    """
+    from clickledger import fs
+
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, path):
+        return path, None
+    return folder, f"{name}.parquet"
+
+
 def line_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """JSON-lines export files under ``path`` as a stream of (file_path, line).
 

@@ -48,3 +48,14 @@ def test_jsonl_stream_matches_backfill_keys(spark, sf001):
 def test_price_lookup_broadcasts_the_checked_catalog(spark, sf001):
     plan = promotions.price_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    """A table written by Spark is a folder of part files; streams must read it too."""
+    folder = str(tmp_path / "tables")
+    for name in ("activity_messages", "activity_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = streams.stream_subscribe(spark, folder).count()
+    want = spark.read.parquet(f"{sf0001}/activity_messages.parquet").where(F.col("topic") == "retail.activity").count()
+    assert got == want > 0
+    assert streams.jsonl_stream_ingest(spark, folder).count() == ingest.jsonl_backfill_ingest(spark, sf0001).count()
