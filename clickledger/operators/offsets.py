@@ -64,17 +64,47 @@ def batch_ranges(batch: DataFrame) -> DataFrame:
             .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")))
 
 
-def _ordered_ranges(ledger: DataFrame) -> DataFrame:
-    """Distinct non-empty ranges with ``reach``: the largest until_offset before each."""
+# Ranges are audited in buckets of this many offsets (by from_offset).
+DEFAULT_BUCKET_OFFSETS = 1 << 20
+
+
+def _ordered_ranges(ledger: DataFrame, bucket_offsets: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
+    """Distinct non-empty ranges with ``reach``, the largest until_offset among the
+    ranges before each one (ordered by from_offset, then until_offset), and
+    ``_opens``, 1 where a range starts above everything before it.
+
+    A partition's ledger grows with every micro-batch, so it is not ordered in
+    one task.  Ranges are bucketed by from_offset; each bucket orders its own
+    ranges, and the reach carried in from earlier buckets comes from a table with
+    one row per bucket.  ``_run`` numbers the maximal covered runs the same way.
+    """
     ranges = dedup_ledger(ledger).where(F.col("from_offset") < F.col("until_offset"))
-    w = (Window.partitionBy(*PART).orderBy("from_offset", "until_offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return ranges.withColumn("reach", F.max("until_offset").over(w))
+    b = F.floor(F.col("from_offset") / F.lit(bucket_offsets))
+    bucketed = ranges.withColumn("_b", b)
+    inside = Window.partitionBy(*PART, "_b").orderBy("from_offset", "until_offset")
+    local = bucketed.withColumn("_local_reach", F.max("until_offset").over(
+        inside.rowsBetween(Window.unboundedPreceding, -1)))
+    buckets = bucketed.groupBy(*PART, "_b").agg(F.max("until_offset").alias("_bmax"))
+    before = Window.partitionBy(*PART).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(*PART, "_b", F.max("_bmax").over(before).alias("_carry"))
+    reached = (local.join(carry, [*PART, "_b"])
+               .withColumn("reach", F.greatest("_local_reach", "_carry"))
+               .drop("_local_reach", "_carry"))
+    opens = F.when(F.col("reach").isNull() | (F.col("from_offset") > F.col("reach")), 1).otherwise(0)
+    flagged = reached.withColumn("_opens", opens)
+    # Run number: runs opened in earlier buckets plus those opened so far in this one.
+    opened = flagged.groupBy(*PART, "_b").agg(F.sum("_opens").alias("_bopens"))
+    runs_before = opened.select(*PART, "_b", F.coalesce(F.sum("_bopens").over(before), F.lit(0)).alias("_runs_before"))
+    local_runs = F.sum("_opens").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (flagged.withColumn("_local_run", local_runs)
+            .join(runs_before, [*PART, "_b"])
+            .withColumn("_run", F.col("_runs_before") + F.col("_local_run"))
+            .drop("_b", "_local_run", "_runs_before"))
 
 
 def ledger_gap_audit(ledger: DataFrame) -> DataFrame:
     """Offsets the ledger skipped (gaps) or recorded twice (overlaps), per partition."""
-    r = _ordered_ranges(ledger).where(F.col("reach").isNotNull())
+    r = _ordered_ranges(ledger).where(F.col("reach").isNotNull()).drop("_opens", "_run")
     gaps = (r.where(F.col("from_offset") > F.col("reach"))
             .select(*PART, F.lit("gap").alias("kind"), F.col("reach").alias("from_offset"),
                     F.col("from_offset").alias("until_offset")))
@@ -88,17 +118,13 @@ def ledger_gap_audit(ledger: DataFrame) -> DataFrame:
 def ledger_coverage_intervals(ledger: DataFrame) -> DataFrame:
     """Maximal runs of consecutive offsets the ledger covers, per partition.
 
-    A range opens a new run when it starts above everything covered before it.
+    A range opens a new run when it starts above everything covered before it;
+    runs are then one partial aggregation each, however long.
     """
-    r = _ordered_ranges(ledger)
-    starts = F.when(F.col("reach").isNull() | (F.col("from_offset") > F.col("reach")), 1).otherwise(0)
-    w = Window.partitionBy(*PART).orderBy("from_offset", "until_offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    runs = r.withColumn("run", F.sum(starts).over(w))
-    return (runs.groupBy(*PART, "run")
+    return (_ordered_ranges(ledger).groupBy(*PART, "_run")
             .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
                  F.count("*").alias("ranges"))
-            .drop("run"))
+            .drop("_run"))
 
 
 def consumer_lag(envelopes: DataFrame, ledger: DataFrame, topic: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_batch_ranges_count_bad_records(spark):
                                   "topic string, partition int, offset long")
     got = {(r.partition, r.from_offset, r.until_offset) for r in off.batch_ranges(batch).collect()}
     assert got == {(0, 7, 11), (1, 3, 4)}
+
+
+def test_audits_agree_across_bucket_sizes(spark, sf001):
+    """Bucketing the ledger by offset must not change gaps, overlaps or runs."""
+    from clickledger.sources import tables
+    led = tables.ledger_scan(spark, sf001)
+    ref = sorted(off._ordered_ranges(led, bucket_offsets=1 << 40).select(
+        "topic", "partition", "from_offset", "until_offset", "reach", "_run").collect())
+    for width in (7, 100, 5000):
+        got = sorted(off._ordered_ranges(led, bucket_offsets=width).select(
+            "topic", "partition", "from_offset", "until_offset", "reach", "_run").collect())
+        assert got == ref
