@@ -43,8 +43,3 @@ def ledger_scan(spark: SparkSession, folder: str, topic: str | None = None) -> D
     """
     df = read_table(spark, folder, "offset_ledger").select(*schemas.LEDGER_COLUMNS)
     return df.where(F.col("topic") == topic) if topic is not None else df
-
-
-def ledger_scan_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole ledger, every row, as the resume query reads it."""
-    return ledger_scan(spark, folder)

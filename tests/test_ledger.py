@@ -54,3 +54,19 @@ def test_audits_agree_across_bucket_sizes(spark, sf001):
         got = sorted(off._ordered_ranges(led, bucket_offsets=width).select(
             "topic", "partition", "from_offset", "until_offset", "reach", "_run").collect())
         assert got == ref
+
+
+def test_kafka_start_offsets_json():
+    import json
+    from clickledger.sources.streams import kafka_start_offsets
+    assert json.loads(kafka_start_offsets("retail.activity", {1: 30, 0: -2})) == {
+        "retail.activity": {"0": -2, "1": 30}}
+
+
+def test_position_filter(spark):
+    from clickledger.sources.streams import at_or_above
+    df = spark.createDataFrame([(0, 5), (0, 9), (1, 0), (2, 7)], "partition int, offset long")
+    keep = {(r.partition, r.offset) for r in df.where(at_or_above({0: 9, 1: -2})).collect()}
+    assert keep == {(0, 9), (1, 0)}
+    keep_default = {(r.partition, r.offset) for r in df.where(at_or_above({0: 9}, default=0)).collect()}
+    assert keep_default == {(0, 9), (1, 0), (2, 7)}
