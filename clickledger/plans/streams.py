@@ -134,7 +134,7 @@ def jsonl_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def _run_snapshot(spark, agg, key, name, schema):
     from clickledger.streaming.aggregates import SnapshotTable, start_update_query
     root = work_dir(spark, name)
-    table = SnapshotTable(spark, f"{root}/snapshot", key)
+    table = SnapshotTable(spark, f"{root}/snapshot", key, checkpoint=f"{root}/_checkpoint")
     ingest.run_until_caught_up(start_update_query(agg, table, f"{root}/_checkpoint", name))
     return table.read(schema)
 

@@ -22,6 +22,7 @@ continues the run; a new checkpoint starts a new run whose batch ids restart at
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -56,7 +57,8 @@ def run_id_for(spark: SparkSession, checkpoint: str) -> str:
         return existing.strip()
     if fs.exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
         raise CheckpointError(f"checkpoint {checkpoint} has progress but no run id")
-    rid = uuid.uuid4().hex[:16]
+    # Time first, so that run ids sort in creation order.
+    rid = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
     fs.write_text(spark, marker, rid)
     return rid
 

@@ -10,12 +10,10 @@ later batch replacing an earlier batch's row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickledger import fs, schemas
-from clickledger.operators import upsert
+from clickledger import schemas
 from clickledger.operators.lines import line_rejects, resolve_lines
+from clickledger.streaming.batches import KeyedBatchTable
 from clickledger.streaming.ingest import run_id_for
 
 
@@ -26,13 +24,13 @@ class LineIngestJob:
         self.checkpoint = checkpoint
         self.query_name = query_name
         self.run_id = run_id_for(spark, checkpoint)
+        self.table = KeyedBatchTable(spark, f"{self.root}/activities", schemas.ACTIVITY_KEY, self.run_id)
 
     def _folder(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/run={self.run_id}/batch={batch_id:010d}"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = resolve_lines(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").parquet(self._folder("activities", batch_id))
+        self.table.write_batch(resolve_lines(batch), batch_id)
         line_rejects(batch).write.mode("overwrite").parquet(self._folder("rejects", batch_id))
 
     def start(self, lines: DataFrame, trigger: str = "4 seconds"):
@@ -44,9 +42,5 @@ class LineIngestJob:
                 .foreachBatch(self.write_batch).trigger(processingTime=trigger).start())
 
     def read(self) -> DataFrame:
-        path = f"{self.root}/activities"
-        if not fs.list_files(self.spark, path):
-            return self.spark.createDataFrame([], schemas.ACTIVITY_STORE)
-        schema = T.StructType(list(schemas.ACTIVITY_STORE.fields) + [T.StructField("_batch", T.LongType())])
-        rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-        return upsert.resolve_latest(rows, schemas.ACTIVITY_KEY, ["_batch"], columns=schemas.STORE_COLUMNS)
+        """The activity table: per key, the row of the latest run and batch."""
+        return self.table.read(schemas.ACTIVITY_STORE)

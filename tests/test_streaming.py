@@ -155,3 +155,23 @@ def test_bounded_dedup_matches_exact_within_horizon(spark, landing, tmp_path):
     want = (env.where(F.col("topic") == schemas.MAIN_TOPIC).dropDuplicates(["partition", "offset"]))
     n = msg.drop_invalid(msg.decode_messages(want)).count()
     assert sum(c for _, c in results[0]) == n
+
+
+def test_keyed_batch_table_runs_batches_and_compaction(spark, tmp_path):
+    from pyspark.sql import types as T
+    from clickledger.streaming.batches import KeyedBatchTable
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    root = str(tmp_path / "t")
+    # Made-up keyed rows written by two runs; the later run's batch 0 must win over
+    # the earlier run's batch 5.
+    first = KeyedBatchTable(spark, root, ["k"], run_id="20260101T000000-a")
+    first.write_batch(spark.createDataFrame([(1, "a"), (2, "a")], schema), 0)
+    first.write_batch(spark.createDataFrame([(2, "b")], schema), 5)
+    first.write_batch(spark.createDataFrame([(2, "b")], schema), 5)
+    assert first.compact(schema) is not None
+    second = KeyedBatchTable(spark, root, ["k"], run_id="20260102T000000-b")
+    second.write_batch(spark.createDataFrame([(1, "c"), (3, "c")], schema), 0)
+    got = {r.k: r.v for r in second.read(schema).collect()}
+    assert got == {1: "c", 2: "b", 3: "c"}
+    second.compact(schema)
+    assert {r.k: r.v for r in second.read(schema).collect()} == got
