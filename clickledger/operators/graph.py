@@ -7,7 +7,7 @@ pair.  Labels propagate as minimum product ids: each round takes, per shopper,
 the smallest label of its products, then, per product, the smallest label of
 its shoppers.  Both steps are hash aggregations with map-side partial minima, so
 a very active shopper or product does not load one task.  Rounds repeat until no
-label changes; every round's labels are checkpointed to the shared checkpoint
+label changes (their sum stops falling); every round's labels are checkpointed to the shared checkpoint
 folder, which cuts the lineage and survives the loss of an executor.
 """
 
@@ -23,18 +23,21 @@ def connected_components(edges: DataFrame, left: str = "user_id", right: str = "
     e = edges.select(left, right).distinct()
     e = e.checkpoint()
     labels = e.select(right).distinct().withColumn("label", F.col(right))
-    for i in range(max_rounds):
-        per_left = (e.join(labels, right).groupBy(left).agg(F.min("label").alias("label")))
-        new = (e.join(per_left, left).groupBy(right).agg(F.min("label").alias("label")))
-        # Never let a label rise: keep the smaller of old and new.
+    # Labels never rise, so an unchanged label sum means no label changed.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    for _ in range(max_rounds):
+        per_left = e.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        new = e.join(per_left, left).groupBy(right).agg(F.min("label").alias("label"))
         new = (labels.join(new.withColumnRenamed("label", "_new"), right, "left")
                .select(right, F.least("label", F.coalesce("_new", "label")).alias("label")))
         new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), right)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         labels = new
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "label")
             .select(right, F.col("label").alias("component"), "size"))
