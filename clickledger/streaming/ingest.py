@@ -85,8 +85,9 @@ class IngestJob:
             self.hook(name, batch_id)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(batch.where(F.col("topic") == self.topic),
-                                      keep=["topic", "partition", "offset", "value"]).persist()
+        from clickledger.sources.tables import spread
+        mine = spread(batch.where(F.col("topic") == self.topic))
+        decoded = msg.decode_messages(mine, keep=["topic", "partition", "offset", "value"]).persist()
         try:
             rows = msg.storage_mapping(msg.drop_invalid(decoded), keep=["partition", "offset"])
             resolved = upsert.resolve_latest(rows, schemas.ACTIVITY_KEY, ["offset", "partition"],
