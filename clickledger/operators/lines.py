@@ -16,22 +16,27 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return dec.decode(lines, F.col("line"), keep=["file_path", "line"])
 
 
-def line_rejects(lines: DataFrame) -> DataFrame:
-    """One row per distinct rejected (file_path, line) with its reason."""
+def line_rejects(lines: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """One row per distinct rejected (file_path, line) with its reason.
+
+    ``decoded`` may pass lines already decoded by ``decode_lines``.
+    """
+    decoded = decode_lines(lines) if decoded is None else decoded
     # The reason is a function of the line, so a distinct over the three columns
     # leaves one row per (file_path, line).
-    return (decode_lines(lines).where(F.col("reason").isNotNull())
+    return (decoded.where(F.col("reason").isNotNull())
             .select("file_path", "line", "reason").distinct())
 
 
-def resolve_lines(lines: DataFrame) -> DataFrame:
+def resolve_lines(lines: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted lines as one activity row per key.
 
     Identical lines collapse.  Where lines of one key differ, the line from the
     latest export file (by path) wins, then the greatest line text, so reruns
-    keep the same row.
+    keep the same row.  ``decoded`` may pass lines already decoded.
     """
-    rows = dec.to_store_columns(msg.drop_invalid(decode_lines(lines)), keep=["file_path", "line"])
+    decoded = decode_lines(lines) if decoded is None else decoded
+    rows = dec.to_store_columns(msg.drop_invalid(decoded), keep=["file_path", "line"])
     return upsert.resolve_latest(rows, schemas.ACTIVITY_KEY, ["file_path", "line"],
                                  columns=schemas.STORE_COLUMNS)
 

@@ -82,12 +82,12 @@ def json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonl_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return line_rejects(tables.read_table(spark, folder, "activity_lines"))
+    return line_rejects(tables.export_lines(spark, folder))
 
 
 def jsonl_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load export lines into a keyed activity table; rejects go to a reject table."""
-    lines = tables.read_table(spark, folder, "activity_lines")
+    lines = tables.export_lines(spark, folder)
     root = work_dir(spark, "backfill")
     line_rejects(lines).write.mode("overwrite").parquet(f"{root}/rejects")
     table = files.VersionedTable(spark, f"{root}/activities")

@@ -43,3 +43,8 @@ def ledger_scan(spark: SparkSession, folder: str, topic: str | None = None) -> D
     """
     df = read_table(spark, folder, "offset_ledger").select(*schemas.LEDGER_COLUMNS)
     return df.where(F.col("topic") == topic) if topic is not None else df
+
+
+def export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON-lines export rows (file_path, line), spread for decoding."""
+    return spread(read_table(spark, folder, "activity_lines"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger import schemas
-from clickledger.operators.lines import line_rejects, resolve_lines
+from clickledger.operators.lines import decode_lines, line_rejects, resolve_lines
 from clickledger.streaming.batches import KeyedBatchTable
 from clickledger.streaming.ingest import run_id_for
 
@@ -30,8 +30,13 @@ class LineIngestJob:
         return f"{self.root}/{table}/run={self.run_id}/batch={batch_id:010d}"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write_batch(resolve_lines(batch), batch_id)
-        line_rejects(batch).write.mode("overwrite").parquet(self._folder("rejects", batch_id))
+        from clickledger.sources.tables import spread
+        decoded = decode_lines(spread(batch)).persist()
+        try:
+            self.table.write_batch(resolve_lines(batch, decoded), batch_id)
+            line_rejects(batch, decoded).write.mode("overwrite").parquet(self._folder("rejects", batch_id))
+        finally:
+            decoded.unpersist()
 
     def start(self, lines: DataFrame, trigger: str = "4 seconds"):
         for q in self.spark.streams.active:
