@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clickledger import schemas
 from clickledger.functions.times import utc_date
 from clickledger.operators import messages as msg
-from clickledger.operators import upsert
 
 ID = schemas.MESSAGE_ID
 KNOWN_REFERRERS = ["seekora", "frendio", "lookvio", "askberry", "site"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.operators import messages as msg
@@ -12,7 +11,7 @@ from clickledger.operators.lines import line_rejects, resolve_lines
 from clickledger.session import work_dir
 from clickledger.sinks import files
 from clickledger.sources import tables
-from clickledger.sql import ACTIVITY_CTES, DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
+from clickledger.sql import DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
 
 MAIN = schemas.MAIN_TOPIC
 

@@ -178,7 +178,6 @@ def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     are then the number of its keys, so the distinct count stays exact without
     holding sets of users in state.
     """
-    from pyspark.sql import types as T
     from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     win = F.window(F.timestamp_millis(F.col("timeStamp")), "1 hour", "15 minutes")

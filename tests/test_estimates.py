@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.operators import graph, sketches
-from clickledger.plans import models, reports
+from clickledger.plans import models
 from clickledger.plans.ingest import activities
 
 

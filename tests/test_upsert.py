@@ -1,7 +1,5 @@
 """Keyed resolution of activities: newest offset wins, independent of batch cuts."""
 
-from pyspark.sql import functions as F
-
 from clickledger import schemas
 from clickledger.operators import upsert
 
