@@ -50,7 +50,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden sibling, then rename."""
+    """Create a small new text file: write a hidden sibling, then rename it into place.
+
+    The file appears complete or not at all.  An existing file is never
+    replaced; creating one that exists is an error.
+    """
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
@@ -59,10 +63,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        raise FileExistsError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

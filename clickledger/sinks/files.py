@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,29 +39,34 @@ def append_text(lines: DataFrame, path: str) -> None:
 
 
 class VersionedTable:
-    """A folder of immutable table versions and a pointer to the current one.
+    """A folder of immutable table versions; the newest published one is current.
 
-    ``publish`` writes a new version completely, then swaps the small pointer file
-    (write, then rename).  Readers follow the pointer, so they never see a
-    partly written version.
+    ``publish`` writes a new version folder, named so that names sort by
+    creation time, and then creates its ``_PUBLISHED`` marker.  Readers take the
+    newest version that has the marker, so they never see a partly written
+    version, and nothing is overwritten or deleted: a publish is safe on any
+    file system or object store.
     """
 
-    POINTER = "_CURRENT"
+    MARKER = "_PUBLISHED"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def current(self) -> str | None:
-        name = fs.read_text(self.spark, f"{self.root}/{self.POINTER}")
-        return f"{self.root}/{name.strip()}" if name else None
+        for name in reversed(fs.list_dirs(self.spark, self.root)):
+            if name.startswith("v-") and fs.exists(self.spark, f"{self.root}/{name}/{self.MARKER}"):
+                return f"{self.root}/{name}"
+        return None
 
     def publish(self, df: DataFrame, writer=None) -> str:
-        """Write ``df`` as a new version with ``writer(df, path)``, then point to it."""
-        name = f"v-{uuid.uuid4().hex}"
-        (writer or write_clustered_activities)(df, f"{self.root}/{name}")
-        fs.write_text(self.spark, f"{self.root}/{self.POINTER}", name)
-        return f"{self.root}/{name}"
+        """Write ``df`` as a new version with ``writer(df, path)``, then mark it published."""
+        name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}"
+        (writer or write_clustered_activities)(df, path)
+        fs.write_text(self.spark, f"{path}/{self.MARKER}", name)
+        return path
 
     def read(self, schema=schemas.ACTIVITY_STORE) -> DataFrame:
         path = self.current()

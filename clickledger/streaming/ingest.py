@@ -179,7 +179,7 @@ def compact_activities(spark: SparkSession, root: str, base: DataFrame | None =
     keeps each row's offset, partition and source, so later batches still win
     exactly as they would against the raw batches.  Batch folders are left in
     place (the manifest records which ones are folded in); the new version is
-    published by pointer swap, so readers never see a partial base.
+    published with a marker written last, so readers never see a partial base.
     """
     from clickledger.sinks.files import VersionedTable, clustered
     folded = _batch_folders(spark, root, "activities")
