@@ -11,7 +11,7 @@ from clickledger.operators.lines import line_rejects, resolve_lines
 from clickledger.session import work_dir
 from clickledger.sinks import files
 from clickledger.sources import tables
-from clickledger.sql import DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
+from clickledger.sql import DECODED_LINES, activity_json, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -195,3 +195,13 @@ SELECT * FROM activity
 UNION ALL
 SELECT {STORE_COLUMNS} FROM activity_store s
 WHERE NOT EXISTS (SELECT 1 FROM activity a WHERE a.product_id = s.product_id AND a.time_stamp = s.time_stamp)""")
+
+JSON_ENCODE_SQL = f"SELECT product_id, time_stamp, {activity_json()} AS json FROM activity_store"
+
+# Among differing accepted lines of one key, the latest file path, then the greatest line, is kept.
+JSONL_BACKFILL_INGEST_SQL = f"""
+WITH decoded AS ({DECODED_LINES}),
+accepted AS (SELECT file_path, line, {STORE_MAPPING} FROM decoded WHERE reason IS NULL)
+SELECT {STORE_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, time_stamp ORDER BY file_path DESC, line DESC) AS rn
+    FROM accepted) WHERE rn = 1"""

@@ -13,6 +13,7 @@ from clickledger.functions.times import utc_date
 from clickledger.session import work_dir
 from clickledger.sinks import files, topic
 from clickledger.sources import tables
+from clickledger.sql import activity_json
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -80,3 +81,9 @@ RAW_ARCHIVE_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp",
        CAST(timezone('UTC', "timestamp") AS DATE) AS archive_date
 FROM activity_messages"""
+
+JSONL_EXPORT_SQL = f"SELECT product_id, time_stamp, {activity_json()} AS line FROM activity_store"
+
+TOPIC_PUBLISH_SQL = f"""
+SELECT product_id, time_stamp, 'retail.activity' AS topic, CAST(NULL AS BLOB) AS key, {activity_json()} AS value
+FROM activity_store"""

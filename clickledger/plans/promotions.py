@@ -11,6 +11,7 @@ from clickledger.operators import promotions as promo
 from clickledger.session import work_dir
 from clickledger.sinks import files, topic
 from clickledger.sources import tables
+from clickledger.sql import activity_json as activity_json_sql
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -188,3 +189,9 @@ SELECT (SELECT count(*) FROM shopper_actions) AS rows,
                       AND seen_referrer NOT IN ('seekora', 'frendio', 'lookvio', 'askberry', 'site') THEN 1 ELSE 0 END) AS BIGINT) AS odd_referrer,
        CAST(sum(CASE WHEN time_stamp < prev THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
 FROM p"""
+
+ACTIVITY_STREAM_PUBLISH_SQL = PROMOTED_SQL + f"""
+SELECT seq, 'retail.activity' AS topic, CAST(NULL AS BLOB) AS key, {activity_json_sql()} AS value FROM promoted"""
+
+ACTIVITY_FILE_EXPORT_SQL = PROMOTED_SQL + f"""
+SELECT seq, {activity_json_sql()} AS line FROM promoted"""

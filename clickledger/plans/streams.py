@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.operators import offsets as off
+from clickledger.plans.ingest import JSONL_BACKFILL_INGEST_SQL
 from clickledger.session import work_dir
 from clickledger.sources import streams, tables
-from clickledger.streaming import ingest
 from clickledger.sql import STORE_COLUMNS, with_activity
+from clickledger.streaming import ingest
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -290,3 +291,6 @@ SELECT product_id, count(*) AS activities, min(time_stamp) AS first_time_stamp,
        CAST(arg_max(action_code, (time_stamp, "offset", "partition")) AS INTEGER) AS last_action_code,
        arg_max(user_id, (time_stamp, "offset", "partition")) AS last_user_id
 FROM ({_DISTINCT_ACCEPTED}) GROUP BY product_id""")
+
+# All files arrive in one batch here, so the stream keeps what the backfill keeps.
+JSONL_STREAM_INGEST_SQL = JSONL_BACKFILL_INGEST_SQL

@@ -63,3 +63,13 @@ activity AS (
 def with_activity(select: str) -> str:
     """``select`` over the CTEs decoded, accepted_main and activity."""
     return ACTIVITY_CTES + select
+
+
+def activity_json(prefix: str = "") -> str:
+    """JSON text of an activity from store-named columns (``prefix`` qualifies them)."""
+    pairs = [("timeStamp", "time_stamp"), ("productId", "product_id"), ("userId", "user_id"),
+             ("referrer", "referrer"), ("retailPrice", "retail_price"),
+             ("productDiscountPct", "product_discount_pct"), ("cartDiscountPct", "cart_discount_pct"),
+             ("actionCode", "action_code"), ("marginPct", "margin_pct")]
+    args = ", ".join(f"'{w}', {prefix}{c}" for w, c in pairs)
+    return f"CAST(json_object({args}) AS VARCHAR)"

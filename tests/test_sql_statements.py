@@ -9,6 +9,7 @@ CHECKS = [
     (ingest, "json_decode", "JSON_DECODE_SQL"),
     (ingest, "drop_invalid", "DROP_INVALID_SQL"),
     (ingest, "storage_mapping", "STORAGE_MAPPING_SQL"),
+    (ingest, "json_encode", "JSON_ENCODE_SQL"),
     (ingest, "jsonl_line_rejects", "JSONL_LINE_REJECTS_SQL"),
     (ingest, "reject_reason_counts", "REJECT_REASON_COUNTS_SQL"),
     (ingest, "duplicate_delivery_report", "DUPLICATE_DELIVERY_REPORT_SQL"),
@@ -17,6 +18,7 @@ CHECKS = [
     (ingest, "store_change_set", "STORE_CHANGE_SET_SQL"),
     (ingest, "activity_upsert", "ACTIVITY_TABLE_SQL"),
     (ingest, "store_merge_upsert", "STORE_MERGE_UPSERT_SQL"),
+    (ingest, "jsonl_backfill_ingest", "JSONL_BACKFILL_INGEST_SQL"),
     (reports, "activity_by_referrer", "ACTIVITY_BY_REFERRER_SQL"),
     (reports, "referrer_daily_counts", "REFERRER_DAILY_COUNTS_SQL"),
     (reports, "promo_efficiency", "PROMO_EFFICIENCY_SQL"),
@@ -42,6 +44,8 @@ CHECKS = [
     (promotions, "shopper_action_quality", "SHOPPER_ACTION_QUALITY_SQL"),
     (promotions, "referrer_mix_by_promo", "REFERRER_MIX_BY_PROMO_SQL"),
     (promotions, "catalog_coverage_check", "CATALOG_COVERAGE_CHECK_SQL"),
+    (promotions, "activity_stream_publish", "ACTIVITY_STREAM_PUBLISH_SQL"),
+    (promotions, "activity_file_export", "ACTIVITY_FILE_EXPORT_SQL"),
     (ledger, "ledger_scan", "LEDGER_SCAN_SQL"),
     (ledger, "latest_offsets", "LATEST_OFFSETS_SQL"),
     (ledger, "resume_positions", "RESUME_POSITIONS_SQL"),
@@ -53,9 +57,12 @@ CHECKS = [
     (ledger, "ledger_layout", "LEDGER_UPSERT_SQL"),
     (layouts, "clustered_layout", "CLUSTERED_LAYOUT_SQL"),
     (layouts, "raw_archive", "RAW_ARCHIVE_SQL"),
+    (layouts, "jsonl_export", "JSONL_EXPORT_SQL"),
+    (layouts, "topic_publish", "TOPIC_PUBLISH_SQL"),
     (streams, "stream_subscribe", "STREAM_SUBSCRIBE_SQL"),
     (streams, "stream_resume", "STREAM_RESUME_SQL"),
     (streams, "stream_dedup_by_offset", "STREAM_DEDUP_BY_OFFSET_SQL"),
+    (streams, "jsonl_stream_ingest", "JSONL_STREAM_INGEST_SQL"),
     (streams, "activity_stream_ingest", None),
     (streams, "ingest_restart_from_ledger", "INGEST_RESTART_FROM_LEDGER_SQL"),
     (streams, "ingest_restart_from_checkpoint", None),
