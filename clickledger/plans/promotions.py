@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.functions.encode import activity_json
+from clickledger.operators import analytics, quality
 from clickledger.operators import promotions as promo
 from clickledger.session import work_dir
 from clickledger.sinks import files, topic
@@ -63,7 +64,6 @@ def catalog_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_action_quality(spark: SparkSession, folder: str) -> DataFrame:
-    from clickledger.operators import quality
     return quality.shopper_action_quality(_actions(spark, folder))
 
 
@@ -106,7 +106,6 @@ def activity_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
-    from clickledger.operators import analytics
     return analytics.referrer_mix_by_promo(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
 
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.operators import offsets as off
+from clickledger.operators.sessions import sessionize
 from clickledger.plans.ingest import JSONL_BACKFILL_INGEST_SQL
 from clickledger.session import work_dir
 from clickledger.sources import streams, tables
 from clickledger.sql import STORE_COLUMNS, with_activity
 from clickledger.streaming import ingest
+from clickledger.streaming.aggregates import SnapshotTable, accepted_records, dedup_envelopes, start_update_query
+from clickledger.streaming.lines import LineIngestJob
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -76,7 +79,6 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_by_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Drop redelivered envelopes from the stream of all topics."""
-    from clickledger.streaming.aggregates import dedup_envelopes
     env = dedup_envelopes(envelope_stream(spark, folder, topic=None))
     out = work_dir(spark, "dedup")
     _sink_parquet(env, out, "dedup")
@@ -122,7 +124,6 @@ def ingest_restart_from_checkpoint(spark: SparkSession, folder: str) -> DataFram
 
 def jsonl_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest export lines as a file stream; later batches replace earlier rows of a key."""
-    from clickledger.streaming.lines import LineIngestJob
     root = work_dir(spark, "jsonl-stream")
     job = LineIngestJob(spark, root, f"{root}/_checkpoint")
     path, glob = streams.table_stream_location(spark, folder, "activity_lines")
@@ -133,7 +134,6 @@ def jsonl_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_snapshot(spark, agg, key, name, schema):
-    from clickledger.streaming.aggregates import SnapshotTable, start_update_query
     root = work_dir(spark, name)
     table = SnapshotTable(spark, f"{root}/snapshot", key, checkpoint=f"{root}/_checkpoint")
     ingest.run_until_caught_up(start_update_query(agg, table, f"{root}/_checkpoint", name))
@@ -142,7 +142,6 @@ def _run_snapshot(spark, agg, key, name, schema):
 
 def referrer_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running accepted-message and action-2 counts per exact referrer."""
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     agg = acc.groupBy("referrer").agg(
         F.count("*").alias("activities"),
@@ -152,7 +151,6 @@ def referrer_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_by_referrer_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and exact referrer: counts and last activity time, as stream state."""
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     agg = acc.groupBy(F.col("productId").cast("bigint").alias("product_id"), "referrer").agg(
         F.count("*").alias("activities"),
@@ -163,7 +161,6 @@ def activity_by_referrer_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Activities per product in tumbling event-time hours; late messages still count."""
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     win = F.window(F.timestamp_millis(F.col("timeStamp")), "1 hour")
     agg = (acc.groupBy(win.start.alias("window_start"), F.col("productId").cast("bigint").alias("product_id"))
@@ -179,7 +176,6 @@ def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     are then the number of its keys, so the distinct count stays exact without
     holding sets of users in state.
     """
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     win = F.window(F.timestamp_millis(F.col("timeStamp")), "1 hour", "15 minutes")
     agg = (acc.groupBy(win.start.alias("window_start"), F.col("userId").cast("bigint").alias("user_id"))
@@ -191,7 +187,6 @@ def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stateful_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-product summary: counts, time span and the latest activity's action and user."""
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder))
     last = F.max(F.struct("timeStamp", "offset", "partition", "actionCode", "userId"))
     agg = (acc.groupBy(F.col("productId").cast("bigint").alias("product_id"))
@@ -209,8 +204,6 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     The stream lands distinct accepted activities; sessions are then formed
     over everything landed, so late messages join or merge sessions.
     """
-    from clickledger.operators.sessions import sessionize
-    from clickledger.streaming.aggregates import accepted_records
     acc = accepted_records(envelope_stream(spark, folder)).select(
         F.col("userId").cast("bigint").alias("user_id"), F.col("timeStamp").alias("time_stamp"),
         F.col("productId").cast("bigint").alias("product_id"))
