@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.sizing import lookup_side
+
 
 def connected_components(edges: DataFrame, left: str = "user_id", right: str = "product_id",
                          max_rounds: int = 100) -> DataFrame:
@@ -26,8 +28,10 @@ def connected_components(edges: DataFrame, left: str = "user_id", right: str = "
     # Labels never rise, so an unchanged label sum means no label changed.
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
-        per_left = e.join(labels, right).groupBy(left).agg(F.min("label").alias("label"))
-        new = e.join(per_left, left).groupBy(right).agg(F.min("label").alias("label"))
+        # Label tables have one row per node: broadcast them when within bound, so a
+        # node with very many edges does not pull them all into one join task.
+        per_left = e.join(lookup_side(labels), right).groupBy(left).agg(F.min("label").alias("label"))
+        new = e.join(lookup_side(per_left), left).groupBy(right).agg(F.min("label").alias("label"))
         new = (labels.join(new.withColumnRenamed("label", "_new"), right, "left")
                .select(right, F.least("label", F.coalesce("_new", "label")).alias("label")))
         new = new.checkpoint()
