@@ -43,3 +43,10 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = reports.activity_by_referrer(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and all("timestampType" not in line and "key" not in line.split("ReadSchema")[-1] for line in scan)
+
+
+def test_command_line_finds_jobs():
+    from clickledger.__main__ import find_job
+    assert find_job("activity_by_referrer") is reports.activity_by_referrer
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
