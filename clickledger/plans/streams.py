@@ -16,7 +16,7 @@ from clickledger.plans.ingest import JSONL_BACKFILL_INGEST_SQL
 from clickledger.session import work_dir
 from clickledger.sources import streams, tables
 from clickledger.sql import STORE_COLUMNS, with_activity
-from clickledger.streaming import ingest
+from clickledger.streaming import aggregates, ingest
 from clickledger.streaming.aggregates import SnapshotTable, accepted_records, dedup_envelopes, start_update_query
 from clickledger.streaming.lines import LineIngestJob
 
@@ -142,60 +142,33 @@ def _run_snapshot(spark, agg, key, name, schema):
 
 def referrer_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running accepted-message and action-2 counts per exact referrer."""
-    acc = accepted_records(envelope_stream(spark, folder))
-    agg = acc.groupBy("referrer").agg(
-        F.count("*").alias("activities"),
-        F.sum(F.when(F.col("actionCode") == 2, 1).otherwise(0)).cast("bigint").alias("action2"))
+    agg = aggregates.referrer_counts(accepted_records(envelope_stream(spark, folder)))
     return _run_snapshot(spark, agg, ["referrer"], "referrer-counts", agg.schema)
 
 
 def activity_by_referrer_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and exact referrer: counts and last activity time, as stream state."""
-    acc = accepted_records(envelope_stream(spark, folder))
-    agg = acc.groupBy(F.col("productId").cast("bigint").alias("product_id"), "referrer").agg(
-        F.count("*").alias("activities"),
-        F.sum(F.when(F.col("actionCode") == 2, 1).otherwise(0)).cast("bigint").alias("action2"),
-        F.max("timeStamp").alias("last_time_stamp"))
+    agg = aggregates.product_referrer_counts(accepted_records(envelope_stream(spark, folder)))
     return _run_snapshot(spark, agg, ["product_id", "referrer"], "activity-by-referrer", agg.schema)
 
 
 def hourly_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Activities per product in tumbling event-time hours; late messages still count."""
-    acc = accepted_records(envelope_stream(spark, folder))
-    win = F.window(F.timestamp_millis(F.col("timeStamp")), "1 hour")
-    agg = (acc.groupBy(win.start.alias("window_start"), F.col("productId").cast("bigint").alias("product_id"))
-           .agg(F.count("*").alias("activities"),
-                F.sum(F.when(F.col("actionCode") == 2, 1).otherwise(0)).cast("bigint").alias("action2")))
+    agg = aggregates.hourly_product_counts(accepted_records(envelope_stream(spark, folder)))
     return _run_snapshot(spark, agg, ["window_start", "product_id"], "hourly-windows", agg.schema)
 
 
 def sliding_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Activities and distinct shoppers in one-hour windows sliding every 15 minutes.
-
-    The stream keeps a count per (window, shopper); distinct shoppers of a window
-    are then the number of its keys, so the distinct count stays exact without
-    holding sets of users in state.
-    """
-    acc = accepted_records(envelope_stream(spark, folder))
-    win = F.window(F.timestamp_millis(F.col("timeStamp")), "1 hour", "15 minutes")
-    agg = (acc.groupBy(win.start.alias("window_start"), F.col("userId").cast("bigint").alias("user_id"))
-           .agg(F.count("*").alias("activities")))
+    """Activities and distinct shoppers in one-hour windows sliding every 15 minutes."""
+    agg = aggregates.sliding_user_counts(accepted_records(envelope_stream(spark, folder)))
     per_user = _run_snapshot(spark, agg, ["window_start", "user_id"], "sliding-windows", agg.schema)
-    return per_user.groupBy("window_start").agg(
-        F.sum("activities").cast("bigint").alias("activities"), F.count("*").alias("users"))
+    return aggregates.window_totals(per_user)
 
 
 def stateful_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-product summary: counts, time span and the latest activity's action and user."""
-    acc = accepted_records(envelope_stream(spark, folder))
-    last = F.max(F.struct("timeStamp", "offset", "partition", "actionCode", "userId"))
-    agg = (acc.groupBy(F.col("productId").cast("bigint").alias("product_id"))
-           .agg(F.count("*").alias("activities"), F.min("timeStamp").alias("first_time_stamp"),
-                F.max("timeStamp").alias("last_time_stamp"), last.alias("_last")))
-    snap = _run_snapshot(spark, agg, ["product_id"], "product-summary", agg.schema)
-    return snap.select("product_id", "activities", "first_time_stamp", "last_time_stamp",
-                       F.col("_last.actionCode").alias("last_action_code"),
-                       F.col("_last.userId").cast("bigint").alias("last_user_id"))
+    agg = aggregates.product_summary(accepted_records(envelope_stream(spark, folder)))
+    return aggregates.summary_columns(_run_snapshot(spark, agg, ["product_id"], "product-summary", agg.schema))
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:

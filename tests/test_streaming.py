@@ -175,3 +175,18 @@ def test_keyed_batch_table_runs_batches_and_compaction(spark, tmp_path):
     assert got == {1: "c", 2: "b", 3: "c"}
     second.compact(schema)
     assert {r.k: r.v for r in second.read(schema).collect()} == got
+
+
+def test_watermarked_windows_match_within_horizon(spark, landing, tmp_path):
+    from clickledger.streaming import aggregates as agg_ops
+    folder, _ = landing
+    results = []
+    for horizon in (None, "30 days"):
+        root = str(tmp_path / f"hourly-{horizon is None}")
+        acc = agg_ops.accepted_records(_stream(spark, folder))
+        agg = agg_ops.hourly_product_counts(acc, late_horizon=horizon)
+        table = agg_ops.SnapshotTable(spark, f"{root}/snap", ["window_start", "product_id"])
+        q = agg_ops.start_update_query(agg, table, f"{root}/_ckpt", f"hourly-{horizon is None}", "1 second")
+        ingest.run_until_caught_up(q)
+        results.append(sorted(table.read(agg.schema).collect()))
+    assert results[0] == results[1] and results[0]
