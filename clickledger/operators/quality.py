@@ -55,7 +55,11 @@ def key_collision_report(rows: DataFrame) -> DataFrame:
     times costs one partial row per task.
     """
     cols = schemas.STORE_COLUMNS
-    records = rows.groupBy(*cols).agg(F.max(F.struct("offset", "partition")).alias("_pos"))
+    # Delivery position as one number ordered like (offset, partition): partitions are
+    # non-negative ints, so offset * 2^32 + partition fits decimal(38,0) and keeps the
+    # aggregation buffers fixed-width (hash aggregation instead of sort aggregation).
+    pos = F.col("offset").cast("decimal(38,0)") * F.lit(1 << 32) + F.col("partition").cast("decimal(38,0)")
+    records = rows.groupBy(*cols).agg(F.max(pos.cast("decimal(38,0)")).alias("_pos"))
     per_key = records.groupBy(*schemas.ACTIVITY_KEY).agg(
         F.count("*").alias("records"),
         F.count_distinct("user_id").alias("users"),
