@@ -17,11 +17,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
@@ -68,6 +70,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Text of a small file, or None when it does not exist."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return None

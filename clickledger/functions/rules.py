@@ -40,6 +40,7 @@ def _tiers(pid: Column, tiers, default: int, remainder_zero: bool) -> Column:
 
 
 def price_cap(pid: Column) -> Column:
+    """Upper bound of the retail price of product ``pid``."""
     return _tiers(pid, PRICE_CAP_TIERS, PRICE_CAP_DEFAULT, remainder_zero=False)
 
 
@@ -49,10 +50,12 @@ def retail_price(pid: Column, price_seed: Column) -> Column:
 
 
 def product_discount(pid: Column) -> Column:
+    """Promotional product discount percent of product ``pid``."""
     return _tiers(pid, PRODUCT_DISCOUNT_TIERS, PRODUCT_DISCOUNT_DEFAULT, remainder_zero=True)
 
 
 def product_margin(pid: Column) -> Column:
+    """Margin percent of product ``pid``."""
     return _tiers(pid, MARGIN_TIERS, MARGIN_DEFAULT, remainder_zero=True)
 
 
@@ -66,6 +69,7 @@ def cart_discount(pid: Column, has_coupon: Column) -> Column:
 
 
 def is_forced(product_pct: Column, cart_pct: Column) -> Column:
+    """True when the two discounts sum above the threshold."""
     return (product_pct + cart_pct) > FORCED_ACTION_THRESHOLD
 
 

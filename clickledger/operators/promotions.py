@@ -31,10 +31,12 @@ def price_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def product_discount(catalog: DataFrame) -> DataFrame:
+    """Promotional product discount of each catalog product."""
     return catalog.select("product_id", rules.product_discount(F.col("product_id")).alias("product_discount_pct"))
 
 
 def product_margin(catalog: DataFrame) -> DataFrame:
+    """Margin of each catalog product."""
     return catalog.select("product_id", rules.product_margin(F.col("product_id")).alias("margin_pct"))
 
 

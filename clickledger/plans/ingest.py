@@ -13,7 +13,8 @@ from clickledger.operators.lines import line_rejects, resolve_lines
 from clickledger.session import work_dir
 from clickledger.sinks import files
 from clickledger.sources import tables
-from clickledger.sql import DECODED_LINES, activity_json, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, with_activity
+from clickledger.sql import (DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, activity_json,
+                             with_activity)
 
 MAIN = schemas.MAIN_TOPIC
 
@@ -33,14 +34,17 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope key and value as UTF-8 text beside topic, partition and offset."""
     return msg.message_project(tables.messages(spark, folder))
 
 
 def drop_invalid(spark: SparkSession, folder: str) -> DataFrame:
+    """Only envelopes that decode to a complete activity; the rest are skipped."""
     return msg.drop_invalid(msg.decode_messages(tables.messages(spark, folder)))
 
 
 def storage_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records in the activity table's snake_case bigint columns."""
     return msg.accepted_store_rows(tables.messages(spark, folder))
 
 
@@ -82,6 +86,7 @@ def json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonl_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Export-file lines that fail decoding, with file and reason."""
     return line_rejects(tables.export_lines(spark, folder))
 
 
@@ -96,14 +101,17 @@ def jsonl_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected offsets per topic, partition and reason, with the partition's share."""
     return quality.reject_reason_counts(tables.messages(spark, folder))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets delivered more than once, and whether the copies agree."""
     return quality.duplicate_delivery_report(tables.messages(spark, folder))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-millisecond keys carried by several distinct records, and the user kept."""
     rows = msg.accepted_store_rows(tables.messages(spark, folder, MAIN), keep=["partition", "offset"])
     return quality.key_collision_report(rows)
 
@@ -111,6 +119,7 @@ def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     # Column names resolve case-insensitively: rename the broker time so it
     # cannot clash with the decoded ``timeStamp`` field.
+    """Per broker day: accepted messages, late ones (over a minute), worst lateness."""
     env = tables.messages(spark, folder, MAIN).withColumnRenamed("timestamp", "broker_time")
     # Redelivered copies are identical, so they decode alike; fold them after decoding,
     # on fixed-width columns only.
@@ -120,6 +129,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Each resolved incoming activity classed as insert, update or unchanged."""
     return quality.store_change_set(tables.read_table(spark, folder, "activity_store"),
                                     activities(spark, folder))
 

@@ -14,30 +14,37 @@ MAIN = schemas.MAIN_TOPIC
 
 
 def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's four columns."""
     return tables.ledger_scan(spark, folder)
 
 
 def latest_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest recorded until_offset per topic and partition."""
     return off.latest_offsets(tables.ledger_scan(spark, folder))
 
 
 def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Start offset of each partition for a restart (-2 = earliest)."""
     return off.resume_positions(tables.ledger_scan(spark, folder, MAIN), tables.messages(spark, folder, MAIN), MAIN)
 
 
 def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumed range per partition and 4-second batch of broker time."""
     return off.offset_ranges(tables.messages(spark, folder, MAIN))
 
 
 def ledger_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets the ledger skipped (gaps) or recorded twice (overlaps)."""
     return off.ledger_gap_audit(tables.ledger_scan(spark, folder))
 
 
 def ledger_coverage_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximal runs of offsets the ledger covers."""
     return off.ledger_coverage_intervals(tables.ledger_scan(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: log bounds, resume position and messages still to read."""
     return off.consumer_lag(tables.messages(spark, folder, MAIN), tables.ledger_scan(spark, folder, MAIN), MAIN)
 
 
@@ -61,6 +68,7 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ledger written clustered by topic, newest ranges first."""
     out = work_dir(spark, "ledger-layout")
     files.write_clustered_ledger(tables.ledger_scan(spark, folder), out)
     return spark.read.schema(schemas.LEDGER).parquet(out)

@@ -26,35 +26,43 @@ def _catalog(spark, folder):
 
 
 def price_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Retail price of every catalog product from its seed by the capped tier rule."""
     return promo.price_catalog(_catalog(spark, folder))
 
 
 def product_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotional product discount per product by the id tier rule."""
     return promo.product_discount(_catalog(spark, folder))
 
 
 def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin per product by the id tier rule."""
     return promo.product_margin(_catalog(spark, folder))
 
 
 def cart_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Cart discount per action from the product and the coupon flag."""
     return promo.cart_discount(_actions(spark, folder))
 
 
 def action_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Action code after the forced-purchase rule, and whether it was forced."""
     return promo.action_override(_actions(spark, folder))
 
 
 def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper action with its catalog price; a missing product fails the job."""
     return promo.price_lookup(_actions(spark, folder), _catalog(spark, folder)).select(
         "seq", "product_id", "retail_price")
 
 
 def promo_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The full priced activity of each action and whether it was promoted."""
     return promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder))
 
 
 def click_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The shopper action log without repeated rows."""
     return promo.click_dedup(_actions(spark, folder))
 
 
@@ -64,6 +72,7 @@ def catalog_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_action_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the action log: repeats, nulls, odd referrers, late rows."""
     return quality.shopper_action_quality(_actions(spark, folder))
 
 
@@ -106,6 +115,7 @@ def activity_file_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities per promotion group and referrer."""
     return analytics.referrer_mix_by_promo(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
 
 

@@ -17,70 +17,87 @@ SCAN_UNTIL_MS = 1772755200000
 
 
 def activity_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities, shoppers and action-2 count per product and exact referrer."""
     return an.activity_by_referrer(activities(spark, folder))
 
 
 def referrer_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities and action-2 count per UTC day and referrer."""
     return an.referrer_daily_counts(activities(spark, folder))
 
 
 def promo_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, action-2 rates of discounted against full-price activities."""
     return an.promo_efficiency(activities(spark, folder))
 
 
 def action_mix_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each action code within each product."""
     return an.action_mix_by_product(activities(spark, folder))
 
 
 def discount_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities, action-2 count and price totals per discount pair."""
     return an.discount_tier_summary(activities(spark, folder))
 
 
 def forced_action_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities whose discounts exceed 25 percent but whose action is not 2."""
     return an.forced_action_audit(activities(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shopper: volume, distinct products, time span, action-2 count."""
     return an.user_activity_summary(activities(spark, folder))
 
 
 def top_products_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with most activities."""
     return an.top_products_by_activity(activities(spark, folder))
 
 
 def latest_activity_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's newest activity."""
     return an.latest_activity_per_product(activities(spark, folder))
 
 
 def product_recent_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's five newest activities, ranked."""
     return an.product_recent_activity(activities(spark, folder))
 
 
 def product_time_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One product's activities in a time range, newest first."""
     return an.product_time_range_scan(activities(spark, folder), SCAN_PRODUCT, SCAN_FROM_MS, SCAN_UNTIL_MS)
 
 
 def approx_distinct_users_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of shoppers per product."""
     return sk.approx_distinct_users_per_product(activities(spark, folder))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least one percent of activities, with their share."""
     return sk.approx_top_products(activities(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of retail price."""
     return sk.approx_price_quantiles(activities(spark, folder))
 
 
 def stratified_activity_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """One-percent sample per referrer, reproducible by a keyed hash."""
     return sk.stratified_sample(activities(spark, folder), "referrer")
 
 
 def promo_lift_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rates and lift per referrer."""
     return an.promo_lift_by_referrer(activities(spark, folder))
 
 
 def referrer_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Referrer texts differing only in case or white space."""
     return an.referrer_spellings(activities(spark, folder))
 
 

@@ -12,6 +12,7 @@ from clickledger import fs, schemas
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path``, replacing what a previous run of the same job wrote there."""
     df.write.mode("overwrite").parquet(path)
 
 

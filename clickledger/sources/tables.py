@@ -9,6 +9,7 @@ from clickledger import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

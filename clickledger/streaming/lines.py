@@ -19,6 +19,7 @@ from clickledger.streaming.ingest import run_id_for
 
 
 class LineIngestJob:
+    """Writes each micro-batch of export lines to the keyed activity table and the reject table."""
     def __init__(self, spark: SparkSession, root: str, checkpoint: str, query_name: str = "jsonl-ingest"):
         self.spark = spark
         self.root = root.rstrip("/")
