@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.sizing import lookup_side
+from clickledger.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 
 
 def connected_components(edges: DataFrame, left: str = "user_id", right: str = "product_id",
@@ -27,11 +27,16 @@ def connected_components(edges: DataFrame, left: str = "user_id", right: str = "
     labels = e.select(right).distinct().withColumn("label", F.col(right))
     # Labels never rise, so an unchanged label sum means no label changed.
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    # Label tables have one row per node, the same number every round: check their
+    # sizes once, and broadcast them when within bound so that a node with very many
+    # edges does not pull them all into one join task.
+    small_right = has_at_most(labels, DEFAULT_BROADCAST_ROWS)
+    small_left = has_at_most(e.select(left).distinct(), DEFAULT_BROADCAST_ROWS)
     for _ in range(max_rounds):
-        # Label tables have one row per node: broadcast them when within bound, so a
-        # node with very many edges does not pull them all into one join task.
-        per_left = e.join(lookup_side(labels), right).groupBy(left).agg(F.min("label").alias("label"))
-        new = e.join(lookup_side(per_left), left).groupBy(right).agg(F.min("label").alias("label"))
+        per_left = (e.join(F.broadcast(labels) if small_right else labels, right)
+                    .groupBy(left).agg(F.min("label").alias("label")))
+        new = (e.join(F.broadcast(per_left) if small_left else per_left, left)
+               .groupBy(right).agg(F.min("label").alias("label")))
         new = (labels.join(new.withColumnRenamed("label", "_new"), right, "left")
                .select(right, F.least("label", F.coalesce("_new", "label")).alias("label")))
         new = new.checkpoint()
