@@ -35,7 +35,7 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_project(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope key and value as UTF-8 text beside topic, partition and offset."""
-    return msg.message_project(tables.messages(spark, folder))
+    return msg.message_project(tables.messages(spark, folder, for_decoding=False))
 
 
 def drop_invalid(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Offsets delivered more than once, and whether the copies agree."""
-    return quality.duplicate_delivery_report(tables.messages(spark, folder))
+    return quality.duplicate_delivery_report(tables.messages(spark, folder, for_decoding=False))
 
 
 def key_collision_report(spark: SparkSession, folder: str) -> DataFrame:

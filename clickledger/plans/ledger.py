@@ -25,12 +25,12 @@ def latest_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Start offset of each partition for a restart (-2 = earliest)."""
-    return off.resume_positions(tables.ledger_scan(spark, folder, MAIN), tables.messages(spark, folder, MAIN), MAIN)
+    return off.resume_positions(tables.ledger_scan(spark, folder, MAIN), tables.messages(spark, folder, MAIN, for_decoding=False), MAIN)
 
 
 def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Consumed range per partition and 4-second batch of broker time."""
-    return off.offset_ranges(tables.messages(spark, folder, MAIN))
+    return off.offset_ranges(tables.messages(spark, folder, MAIN, for_decoding=False))
 
 
 def ledger_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def ledger_coverage_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: log bounds, resume position and messages still to read."""
-    return off.consumer_lag(tables.messages(spark, folder, MAIN), tables.ledger_scan(spark, folder, MAIN), MAIN)
+    return off.consumer_lag(tables.messages(spark, folder, MAIN, for_decoding=False), tables.ledger_scan(spark, folder, MAIN), MAIN)
 
 
 def upsert_ranges(table: files.VersionedTable, ranges: DataFrame) -> None:

@@ -51,7 +51,7 @@ def stream_subscribe(spark: SparkSession, folder: str, start: str = "earliest")
     """
     env = envelope_stream(spark, folder)
     if start == "latest":
-        ends = {r.partition: r.end for r in tables.messages(spark, folder, MAIN)
+        ends = {r.partition: r.end for r in tables.messages(spark, folder, MAIN, for_decoding=False)
                 .groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
         env = env.where(streams.at_or_above(ends, default=0))
     elif start != "earliest":
@@ -64,7 +64,7 @@ def stream_subscribe(spark: SparkSession, folder: str, start: str = "earliest")
 def ledger_positions(spark: SparkSession, folder: str, topic: str = MAIN) -> dict[int, int]:
     """Start offset per partition of ``topic``: the ledger's position, or -2 (earliest)
     for a partition the log has but the ledger does not (one small row per partition)."""
-    pos = off.resume_positions(tables.ledger_scan(spark, folder, topic), tables.messages(spark, folder, topic), topic)
+    pos = off.resume_positions(tables.ledger_scan(spark, folder, topic), tables.messages(spark, folder, topic, for_decoding=False), topic)
     return {int(r.partition): int(r.next_offset) for r in pos.collect()}
 
 

@@ -29,11 +29,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
-def messages(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    """The message envelopes, optionally of one topic (the filter reaches the scan)."""
+def messages(spark: SparkSession, folder: str, topic: str | None = None, for_decoding: bool = True) -> DataFrame:
+    """The message envelopes, optionally of one topic (the filter reaches the scan).
+
+    ``for_decoding`` spreads a scan of few partitions over all cores, as JSON
+    decoding is the costly step; jobs that only read offsets pass False.
+    """
     df = read_table(spark, folder, "activity_messages")
     df = df.where(F.col("topic") == topic) if topic is not None else df
-    return spread(df)
+    return spread(df) if for_decoding else df
 
 
 def ledger_scan(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
