@@ -26,12 +26,12 @@ DEFAULT_GAP_MS = 1_800_000
 DEFAULT_BUCKET_MS = 3_600_000
 
 
-def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "user_id",
-               time_ms: str = "time_stamp", item: str = "product_id",
-               bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """One row per session: user, session_start, session_end, activities, products."""
+def assign_sessions(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "user_id",
+                    time_ms: str = "time_stamp", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Every event with ``session_start``, the first time of its session (user, session_start
+    identify the session).  Other columns of ``events`` are kept."""
     ts = F.col(time_ms)
-    ev = events.select(user, time_ms, item, F.floor(ts / F.lit(bucket_ms)).alias("_b"))
+    ev = events.withColumn("_b", F.floor(ts / F.lit(bucket_ms)))
 
     # 1. Local runs inside (user, bucket).
     local_w = Window.partitionBy(user, "_b").orderBy(time_ms)
@@ -40,8 +40,7 @@ def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "use
     run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (ev.withColumn("_open", opens)
              .withColumn("_piece", F.sum("_open").over(run_w)))
-    pieces = local.groupBy(user, "_b", "_piece").agg(
-        F.min(time_ms).alias("_from"), F.max(time_ms).alias("_to"), F.count("*").alias("_n"))
+    pieces = local.groupBy(user, "_b", "_piece").agg(F.min(time_ms).alias("_from"), F.max(time_ms).alias("_to"))
 
     # 2. Merge the pieces of each user; pieces are disjoint in time, so the
     #    previous piece in start order ends last.
@@ -50,16 +49,34 @@ def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "use
     new_session = prev_to.isNull() | (F.col("_from") - prev_to >= gap_ms)
     started = F.max(F.when(new_session, F.col("_from"))).over(
         user_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    assigned = pieces.withColumn("session_start", started)
+    piece_session = pieces.withColumn("session_start", started).select(user, "_b", "_piece", "session_start")
+
+    return local.join(piece_session, [user, "_b", "_piece"]).drop("_b", "_piece", "_open")
 
-    summary = assigned.groupBy(user, "session_start").agg(
-        F.max("_to").alias("session_end"), F.sum("_n").cast("bigint").alias("activities"))
 
-    # Distinct items: tag each event with its session through its piece.
-    piece_session = assigned.select(user, "_b", "_piece", "session_start")
-    items = (local.select(user, "_b", "_piece", item)
-             .join(piece_session, [user, "_b", "_piece"])
-             .groupBy(user, "session_start")
-             .agg(F.count_distinct(item).alias("products")))
+def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "user_id",
+               time_ms: str = "time_stamp", item: str = "product_id",
+               bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """One row per session: user, session_start, session_end, activities, products."""
+    tagged = assign_sessions(events.select(user, time_ms, item), gap_ms, user, time_ms, bucket_ms)
+    summary = tagged.groupBy(user, "session_start").agg(
+        F.max(time_ms).alias("session_end"), F.count("*").alias("activities"))
+    items = (tagged.select(user, "session_start", item).distinct()
+             .groupBy(user, "session_start").agg(F.count("*").alias("products")))
     return (summary.join(items, [user, "session_start"])
             .select(user, "session_start", "session_end", "activities", "products"))
+
+
+def session_conversion(a: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Per referrer of a session's first activity: sessions, converted sessions (with an
+    action-2 activity) and their share.
+
+    The first activity is the earliest, ties broken by the smaller product id.
+    """
+    tagged = assign_sessions(a.select("user_id", "time_stamp", "product_id", "referrer", "action_code"), gap_ms)
+    per_session = tagged.groupBy("user_id", "session_start").agg(
+        F.min_by("referrer", F.struct("time_stamp", "product_id")).alias("first_referrer"),
+        F.max(F.when(F.col("action_code") == 2, 1).otherwise(0)).alias("_converted"))
+    return (per_session.groupBy("first_referrer")
+            .agg(F.count("*").alias("sessions"), F.sum("_converted").cast("bigint").alias("converted"))
+            .withColumn("conversion_rate", F.col("converted") / F.col("sessions")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import analytics as an
+from clickledger.operators import sessions
 from clickledger.operators import sketches as sk
 from clickledger.plans.ingest import activities
 from clickledger.sql import with_activity
@@ -101,6 +102,11 @@ def referrer_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return an.referrer_spellings(activities(spark, folder))
 
 
+def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per first referrer and the share that include an action-2 activity."""
+    return sessions.session_conversion(activities(spark, folder))
+
+
 # SQL statements (DuckDB) of what the exact reports above return, used to check them.
 
 ACTION2 = "CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT)"
@@ -194,3 +200,17 @@ FROM (SELECT lower(regexp_replace(regexp_replace(referrer, '[\s\x{00A0}\x{2007}\
              referrer, count(*) AS n
       FROM activity WHERE referrer IS NOT NULL GROUP BY ALL)
 GROUP BY folded HAVING count(*) > 1""")
+
+SESSION_CONVERSION_SQL = with_activity("""
+SELECT first_referrer, count(*) AS sessions, CAST(sum(converted) AS BIGINT) AS converted,
+       sum(converted) / count(*) AS conversion_rate
+FROM (
+    SELECT user_id, session,
+           arg_min(referrer, (time_stamp, product_id)) AS first_referrer,
+           max(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS converted
+    FROM (
+        SELECT *, sum(CASE WHEN prev IS NULL OR time_stamp - prev >= 1800000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY time_stamp ROWS UNBOUNDED PRECEDING) AS session
+        FROM (SELECT *, lag(time_stamp) OVER (PARTITION BY user_id ORDER BY time_stamp) AS prev FROM activity))
+    GROUP BY user_id, session)
+GROUP BY first_referrer""")

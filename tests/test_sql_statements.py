@@ -33,6 +33,7 @@ CHECKS = [
     (reports, "approx_top_products", "APPROX_TOP_PRODUCTS_SQL"),
     (reports, "promo_lift_by_referrer", "PROMO_LIFT_BY_REFERRER_SQL"),
     (reports, "referrer_spellings", "REFERRER_SPELLINGS_SQL"),
+    (reports, "session_conversion", "SESSION_CONVERSION_SQL"),
     (promotions, "price_catalog", "PRICE_CATALOG_SQL"),
     (promotions, "price_lookup", "PRICE_LOOKUP_SQL"),
     (promotions, "product_discount", "PRODUCT_DISCOUNT_SQL"),
