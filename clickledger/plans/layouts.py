@@ -33,14 +33,13 @@ ARCHIVE = T.StructType(
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every envelope unchanged, one folder per UTC broker date.
 
-    Run twice here over the same input: the second run replaces the dates the
-    first wrote, so the archive holds each envelope as often as the input does.
+    Dates present in a run replace their earlier folders (dynamic partition
+    overwrite), so rerunning over the same input does not double the archive.
     """
     env = tables.read_table(spark, folder, "activity_messages").select(
         *schemas.ENVELOPE_COLUMNS, utc_date(F.col("timestamp")).alias("archive_date"))
     out = work_dir(spark, "archive")
-    for _ in range(2):
-        files.write_archive(env, out)
+    files.write_archive(env, out)
     return spark.read.schema(ARCHIVE).parquet(out)
 
 

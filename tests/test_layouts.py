@@ -52,9 +52,19 @@ def test_export_appends(spark, sf0001, tmp_path):
                              "productDiscountPct", "cartDiscountPct", "actionCode", "marginPct"]
 
 
-def test_archive_rerun_replaces(spark, sf0001):
-    out = layouts.raw_archive(spark, sf0001)
-    assert out.count() == tables.read_table(spark, sf0001, "activity_messages").count()
+def test_archive_rerun_replaces(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+    from clickledger.functions.times import utc_date
+    env = tables.read_table(spark, sf0001, "activity_messages").select(
+        "key", "value", "topic", "partition", "offset", "timestamp", utc_date(F.col("timestamp")).alias("archive_date"))
+    out = str(tmp_path / "archive")
+    files.write_archive(env, out)
+    files.write_archive(env, out)
+    archived = spark.read.schema(layouts.ARCHIVE).parquet(out)
+    assert archived.count() == env.count()
+    assert sorted(d.name for d in (tmp_path / "archive").iterdir() if d.name.startswith("archive_date=")) == sorted(
+        f"archive_date={r.archive_date}" for r in env.select("archive_date").distinct().collect())
+    assert layouts.raw_archive(spark, sf0001).count() == env.count()
 
 
 def test_ledger_upsert_is_idempotent(spark, sf0001, tmp_path):
