@@ -97,6 +97,29 @@ def store_change_set(store: DataFrame, new_rows: DataFrame) -> DataFrame:
                     F.col("_old_user_id").alias("previous_user_id"))
 
 
+def late_upsert_impact(store: DataFrame, resolved: DataFrame, late_ms: int = 60_000) -> DataFrame:
+    """Per UTC broker day: stored rows that resolved messages changed, how many of
+    those messages were late (broker time more than ``late_ms`` after the activity
+    time), and the largest lateness among them.
+
+    ``resolved`` holds one row per key in store columns plus the winning
+    message's ``broker_time``.
+    """
+    cols = schemas.STORE_COLUMNS
+    old = store.select(*[F.col(c).alias("_old_" + c) for c in cols])
+    cond = (F.col("product_id") == F.col("_old_product_id")) & (F.col("time_stamp") == F.col("_old_time_stamp"))
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col("_old_" + c))
+    lateness = F.unix_millis(F.col("broker_time")) - F.col("time_stamp")
+    changed = (resolved.join(old, cond).where(~same)
+               .select(utc_date(F.col("broker_time")).alias("broker_date"), lateness.alias("_late")))
+    return changed.groupBy("broker_date").agg(
+        F.count("*").alias("updates"),
+        F.sum(F.when(F.col("_late") > late_ms, 1).otherwise(0)).cast("bigint").alias("late_updates"),
+        F.max("_late").alias("max_lateness_ms"))
+
+
 def shopper_action_quality(actions: DataFrame) -> DataFrame:
     """One-row profile of the shopper action log.
 

@@ -134,6 +134,15 @@ def store_change_set(spark: SparkSession, folder: str) -> DataFrame:
                                     activities(spark, folder))
 
 
+def late_upsert_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker day: stored rows changed by the resolved messages, late ones, worst lateness."""
+    env = tables.messages(spark, folder, MAIN).withColumnRenamed("timestamp", "broker_time")
+    rows = msg.accepted_store_rows(env, keep=["partition", "offset", "broker_time"])
+    resolved = upsert.resolve_latest(rows, schemas.ACTIVITY_KEY, ["offset", "partition"],
+                                     columns=schemas.STORE_COLUMNS + ["broker_time"])
+    return quality.late_upsert_impact(tables.read_table(spark, folder, "activity_store"), resolved)
+
+
 # SQL statements (DuckDB) of what the jobs above return, used to check them.
 
 WIRE = ('"timeStamp", "productId", "userId", referrer, "retailPrice", "productDiscountPct", '
@@ -211,3 +220,21 @@ accepted AS (SELECT file_path, line, {STORE_MAPPING} FROM decoded WHERE reason I
 SELECT {STORE_COLUMNS} FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id, time_stamp ORDER BY file_path DESC, line DESC) AS rn
     FROM accepted) WHERE rn = 1"""
+
+LATE_UPSERT_IMPACT_SQL = with_activity("""
+, winners AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id, time_stamp ORDER BY "offset" DESC, "partition" DESC) AS rn
+        FROM accepted_main) WHERE rn = 1
+)
+SELECT CAST(timezone('UTC', n.broker_time) AS DATE) AS broker_date, count(*) AS updates,
+       CAST(sum(CASE WHEN CAST(epoch_us(n.broker_time) // 1000 AS BIGINT) - n.time_stamp > 60000 THEN 1 ELSE 0 END) AS BIGINT) AS late_updates,
+       max(CAST(epoch_us(n.broker_time) // 1000 AS BIGINT) - n.time_stamp) AS max_lateness_ms
+FROM winners n JOIN activity_store o USING (product_id, time_stamp)
+WHERE NOT (n.user_id IS NOT DISTINCT FROM o.user_id AND n.referrer IS NOT DISTINCT FROM o.referrer
+           AND n.retail_price IS NOT DISTINCT FROM o.retail_price
+           AND n.product_discount_pct IS NOT DISTINCT FROM o.product_discount_pct
+           AND n.cart_discount_pct IS NOT DISTINCT FROM o.cart_discount_pct
+           AND n.action_code IS NOT DISTINCT FROM o.action_code
+           AND n.margin_pct IS NOT DISTINCT FROM o.margin_pct)
+GROUP BY ALL""")

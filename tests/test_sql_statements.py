@@ -16,6 +16,7 @@ CHECKS = [
     (ingest, "key_collision_report", "KEY_COLLISION_REPORT_SQL"),
     (ingest, "late_arrival_report", "LATE_ARRIVAL_REPORT_SQL"),
     (ingest, "store_change_set", "STORE_CHANGE_SET_SQL"),
+    (ingest, "late_upsert_impact", "LATE_UPSERT_IMPACT_SQL"),
     (ingest, "activity_upsert", "ACTIVITY_TABLE_SQL"),
     (ingest, "store_merge_upsert", "STORE_MERGE_UPSERT_SQL"),
     (ingest, "jsonl_backfill_ingest", "JSONL_BACKFILL_INGEST_SQL"),
