@@ -7,14 +7,14 @@ from clickledger.plans import ingest, ledger, promotions, reports
 LAZY_JOBS = [
     (ingest, n) for n in ["json_decode", "drop_invalid", "storage_mapping", "json_encode", "jsonl_line_rejects",
                           "reject_reason_counts", "duplicate_delivery_report", "key_collision_report",
-                          "late_arrival_report", "store_change_set"]
+                          "late_arrival_report", "store_change_set", "late_upsert_impact"]
 ] + [
     (reports, n) for n in ["activity_by_referrer", "referrer_daily_counts", "promo_efficiency",
                            "promo_lift_by_referrer", "action_mix_by_product", "discount_tier_summary",
                            "forced_action_audit", "user_activity_summary", "top_products_by_activity",
                            "latest_activity_per_product", "product_recent_activity", "product_time_range_scan",
                            "referrer_spellings", "approx_distinct_users_per_product", "approx_price_quantiles",
-                           "stratified_activity_sample"]
+                           "stratified_activity_sample", "session_conversion"]
 ] + [
     (promotions, n) for n in ["price_catalog", "price_lookup", "cart_discount", "action_override",
                               "promo_assignment", "click_dedup", "shopper_action_quality",
