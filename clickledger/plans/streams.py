@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger import schemas
+from clickledger.operators import messages as msg
 from clickledger.operators import offsets as off
 from clickledger.operators.sessions import sessionize
 from clickledger.plans.ingest import JSONL_BACKFILL_INGEST_SQL
@@ -174,15 +175,20 @@ def stateful_product_summary(spark: SparkSession, folder: str) -> DataFrame:
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of each shopper, split by 30 minutes without activity.
 
-    The stream lands distinct accepted activities; sessions are then formed
-    over everything landed, so late messages join or merge sessions.
+    The stream lands accepted activities with their partition and offset through
+    the exactly-once file sink, keeping no per-offset state; redelivered copies
+    are folded when the landed events are read (one hash aggregation), and
+    sessions are formed over everything landed, so late messages join or merge
+    sessions.
     """
-    acc = accepted_records(envelope_stream(spark, folder)).select(
-        F.col("userId").cast("bigint").alias("user_id"), F.col("timeStamp").alias("time_stamp"),
-        F.col("productId").cast("bigint").alias("product_id"))
+    env = envelope_stream(spark, folder)
+    acc = msg.drop_invalid(msg.decode_messages(env, keep=["partition", "offset"])).select(
+        "partition", "offset", F.col("userId").cast("bigint").alias("user_id"),
+        F.col("timeStamp").alias("time_stamp"), F.col("productId").cast("bigint").alias("product_id"))
     out = work_dir(spark, "session-events")
     _sink_parquet(acc, out, "session-events")
-    return sessionize(spark.read.schema(acc.schema).parquet(out))
+    landed = spark.read.schema(acc.schema).parquet(out).distinct()
+    return sessionize(landed.select("user_id", "time_stamp", "product_id"))
 
 
 # SQL statements (DuckDB) of what the jobs above return, used to check them.
