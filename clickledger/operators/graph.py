@@ -1,14 +1,11 @@
-"""Connected components of the product graph in which products sharing a shopper
-are linked.
-
-The graph is kept bipartite (shopper -- product edges), so no product pairs are
-ever built: a shopper with many products adds one edge per product, not one per
-pair.  Labels propagate as minimum product ids: each round takes, per shopper,
-the smallest label of its products, then, per product, the smallest label of
-its shoppers.  Both steps are hash aggregations with map-side partial minima, so
-a very active shopper or product does not load one task.  Rounds repeat until no
-label changes (their sum stops falling); every round's labels are checkpointed to the shared checkpoint
-folder, which cuts the lineage and survives the loss of an executor.
+"""Connected components of a graph given as a table of edges.
+
+The edges are rewritten in alternating star steps until every node points at the
+smallest node of its component.  Each step is one aggregation and one join, and the
+longest path roughly halves per pair of steps, so rounds grow with the logarithm of
+the longest chain.  There is no limit on the rounds: the rewriting always ends.
+Every round is written to the shared checkpoint folder, which cuts the lineage and
+survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -16,37 +13,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
-
-
-def connected_components(edges: DataFrame, left: str = "user_id", right: str = "product_id",
-                         max_rounds: int = 100) -> DataFrame:
-    """Component (smallest ``right`` id) and component size for every ``right`` node."""
-    e = edges.select(left, right).distinct()
-    e = e.checkpoint()
-    labels = e.select(right).distinct().withColumn("label", F.col(right))
-    # Labels never rise, so an unchanged label sum means no label changed.
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    # Label tables have one row per node, the same number every round: check their
-    # sizes once, and broadcast them when within bound so that a node with very many
-    # edges does not pull them all into one join task.
-    small_right = has_at_most(labels, DEFAULT_BROADCAST_ROWS)
-    small_left = has_at_most(e.select(left).distinct(), DEFAULT_BROADCAST_ROWS)
-    for _ in range(max_rounds):
-        per_left = (e.join(F.broadcast(labels) if small_right else labels, right)
-                    .groupBy(left).agg(F.min("label").alias("label")))
-        new = (e.join(F.broadcast(per_left) if small_left else per_left, left)
-               .groupBy(right).agg(F.min("label").alias("label")))
-        new = (labels.join(new.withColumnRenamed("label", "_new"), right, "left")
-               .select(right, F.least("label", F.coalesce("_new", "label")).alias("label")))
-        new = new.checkpoint()
-        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels = new
-        if new_total == total:
+from clickledger.session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v")))
+
+
+def components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component`` for every node of an edge; a component is named by its smallest node.
+
+    ``left`` and ``right`` hold node ids of one orderable type.  Edges with a null end are
+    left out, repeated edges count once, and a node linked only to itself keeps its own id.
+    """
+    ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
+    pairs = stored(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
+    alone = pairs.where("u = v").select("u", "v")
+    links, seen = pairs.where("u > v"), None
+    while True:
+        links = stored(_small_star(_large_star(links)).where("u > v").distinct(), "edges")
+        # Equal sets of links have equal counts and equal sums of two row hashes.
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                          F.sum(F.hash("v", "u").cast("long"))).first()
+        if state == seen:
             break
-        total = new_total
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds; raise max_rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(sizes, "label")
-            .select(right, F.col("label").alias("component"), "size"))
+        seen = state
+    roots = links.select(F.col("v").alias("u"), "v").unionByName(alone.join(links, "u", "left_anti")).distinct()
+    return links.unionByName(roots).select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(edges: DataFrame, left: str = "user_id", right: str = "product_id") -> DataFrame:
+    """Component (smallest ``right`` id) and its size for every ``right`` node of a two-sided graph.
+
+    Nodes of the right side are linked when they share a node of the left side.  Each shared
+    node links its right nodes to the smallest of them, so it adds one edge per right node and
+    never one per pair.
+    """
+    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
+    hubs = e.groupBy(left).agg(F.min(right).alias("_hub"))
+    labels = components(e.join(hubs, left).select(right, "_hub").distinct(), right, "_hub")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(right), "component", "size")
