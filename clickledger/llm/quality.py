@@ -93,38 +93,39 @@ def votes(m: str) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Share of good documents and accuracy of each rule; ``posterior`` combines votes by them."""
+    """Share of good documents, and how often each rule's votes are right on good and on bad ones."""
 
     good: float
-    accuracy: tuple[float, ...]
+    on_good: tuple[float, ...]
+    on_bad: tuple[float, ...]
 
     def posterior(self, by_rule: dict[str, Column]) -> Column:
         """Probability that a document is good, given its votes."""
         logit = F.lit(float(np.log(self.good / (1 - self.good))))
-        for vote, a in zip(by_rule.values(), self.accuracy, strict=True):
-            logit = logit + vote * float(np.log(a / (1 - a)))
+        for vote, a, b in zip(by_rule.values(), self.on_good, self.on_bad, strict=True):
+            logit = logit + F.when(vote > 0, float(np.log(a / (1 - b)))).when(vote < 0, float(np.log((1 - a) / b))).otherwise(0.0)
         return 1 / (1 + F.exp(-logit))
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> LabelModel:
     """Expectation maximisation over vote patterns (rows of 1, -1, 0) and their counts.
 
-    Starts from rules that are right four times out of five and keeps them better than a coin,
-    which settles which class is the good one.  Without any pattern that start is returned.
+    A rule that sees nothing wrong says little, as a document can fail in other ways; so votes have one
+    accuracy on good documents and another on bad ones.  The start, rules that rarely blame a good
+    document, settles which class is the good one.  Without any pattern that start is returned.
     """
-    good, accuracy = 0.8, np.full(len(RULES), 0.8)
+    good, on_good, on_bad = 0.8, np.full(len(RULES), 0.97), np.full(len(RULES), 0.4)
+    up, down = patterns > 0, patterns < 0
     for _ in range(steps if len(counts) else 0):
-        logit = np.log(good / (1 - good)) + patterns @ np.log(accuracy / (1 - accuracy))
-        p = 1 / (1 + np.exp(-logit))
-        right = np.where(patterns > 0, p[:, None], 1 - p[:, None]) * (patterns != 0)
-        cast = counts @ (patterns != 0)
-        before = accuracy
-        # One imagined right and wrong vote a rule keep the estimates off 0 and 1.
-        accuracy = np.clip((counts @ right + 4) / (cast + 5), 0.55, 0.98)
-        good = float(np.clip(counts @ p / counts.sum(), 0.05, 0.95))
-        if np.abs(accuracy - before).max() < 1e-9:
+        p = 1 / (1 + np.exp(-(np.log(good / (1 - good)) + up @ np.log(on_good / (1 - on_bad)) + down @ np.log((1 - on_good) / on_bad))))
+        before, yes, no = on_good, counts * p, counts * (1 - p)
+        # A few imagined votes like those of the start keep the estimates off 0 and 1.
+        on_good = np.clip((yes @ up + 9.7) / (yes @ (up | down) + 10), 0.8, 0.995)
+        on_bad = np.clip((no @ down + 4) / (no @ (up | down) + 10), 0.25, 0.98)
+        good = float(np.clip(yes.sum() / counts.sum(), 0.05, 0.95))
+        if np.abs(on_good - before).max() < 1e-9:
             break
-    return LabelModel(good, tuple(map(float, accuracy)))
+    return LabelModel(good, tuple(map(float, on_good)), tuple(map(float, on_bad)))
 
 
 def fit(measured: DataFrame, m: str = "measures") -> LabelModel:
