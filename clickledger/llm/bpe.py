@@ -4,7 +4,7 @@ Texts are split into words by the tokenizer's pattern.  Distinct words are encod
 higher-order functions: a word is an array of its bytes, and a fold merges the adjacent pair of
 lowest rank until no pair has one.  Ranks are a literal map.  Bytes are carried as the characters
 U+0000 to U+00FF, one each.  The most frequent words of the corpus are encoded that way, once, and
-looked up; the rare rest takes the same merges from a queue, beside the text that has it.
+looked up; the rare rest goes through the same merges beside the text that has it.
 """
 
 from __future__ import annotations
@@ -110,11 +110,29 @@ def _fold(word: Column, ranks: Column) -> Column:
     return let(text, whole)
 
 
-def merge_queue(word: str, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges for one word outside Spark; a queue of ranked pairs suits words of any length."""
+def merge(word: str, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges for one word outside Spark."""
     data = word.encode("utf-8", "surrogatepass")
     if data in ranks:
         return [ranks[data]]
+    if len(data) > LONGEST:
+        return merge_queue(data, ranks)
+    never = float("inf")
+    tokens = [data[i:i + 1] for i in range(len(data))]
+    pairs = [ranks.get(data[i:i + 2], never) for i in range(len(data) - 1)]
+    while pairs and (least := min(pairs)) < never:
+        i = pairs.index(least)
+        tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(tokens[i - 1] + tokens[i], never)
+        if i < len(pairs):
+            pairs[i] = ranks.get(tokens[i] + tokens[i + 1], never)
+    return [ranks[t] for t in tokens]
+
+
+def merge_queue(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges for a long word, with a queue of ranked pairs that takes little more time than its length."""
     end = list(range(1, len(data) + 1))  # of the token that starts here; 0 once it is merged away
     before = list(range(-1, len(data)))
     queue = [(r, i, i + 2) for i in range(len(data) - 1) if (r := ranks.get(data[i:i + 2])) is not None]
@@ -155,7 +173,7 @@ def common_words(docs: DataFrame, most: int) -> DataFrame:
             .orderBy(F.desc("n"), "word").limit(most).select("word"))
 
 
-def encode(docs: DataFrame, rank_file: str, most_words: int = 250_000) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, most_words: int = 100_000) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text in order; null and empty texts have none.
 
     At most ``most_words`` encoded words are sent to the tasks, whatever the corpus holds.
@@ -163,14 +181,14 @@ def encode(docs: DataFrame, rank_file: str, most_words: int = 250_000) -> DataFr
     ranks = read_ranks(rank_file)
     literal = rank_map(ranks)
     words = stored(common_words(docs, most_words).repartition(32), "common-words")
-    rows = words.select("word", encode_word(F.col("word"), literal).alias("ids")).collect()
+    rows = words.select("word", encode_word(F.col("word"), literal).alias("ids")).toLocalIterator()
     shared = docs.sparkSession.sparkContext.broadcast(({w: tuple(ids) for w, ids in rows}, ranks))
 
     names = [c for c in docs.columns if c != "token_ids"]
 
     def assemble(batches):
         known, by_bytes = shared.value
-        rare = lru_cache(200_000)(lambda w: merge_queue(w, by_bytes))
+        rare = lru_cache(100_000)(lambda w: merge(w, by_bytes))
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             found = [[t for words in words_of(text) for w in words for t in (known.get(w) or rare(w))]
                      for text in batch.column("text").to_pylist()]
