@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from functools import cache, lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -173,6 +174,17 @@ def common_words(docs: DataFrame, most: int) -> DataFrame:
             .orderBy(F.desc("n"), "word").limit(most).select("word"))
 
 
+class Coded(dict):
+    """Ids of the shared words, as bytes; other words are encoded when they are asked for."""
+
+    def __init__(self, known: dict[str, bytes], ranks: dict[bytes, int]):
+        super().__init__(known)
+        self.rare = lru_cache(100_000)(lambda word: np.array(merge(word, ranks), np.int32).tobytes())
+
+    def __missing__(self, word: str) -> bytes:
+        return self.rare(word)
+
+
 def encode(docs: DataFrame, rank_file: str, most_words: int = 100_000) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text in order; null and empty texts have none.
 
@@ -182,18 +194,17 @@ def encode(docs: DataFrame, rank_file: str, most_words: int = 100_000) -> DataFr
     literal = rank_map(ranks)
     words = stored(common_words(docs, most_words).repartition(32), "common-words")
     rows = words.select("word", encode_word(F.col("word"), literal).alias("ids")).toLocalIterator()
-    shared = docs.sparkSession.sparkContext.broadcast(({w: tuple(ids) for w, ids in rows}, ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(({w: np.array(ids, np.int32).tobytes() for w, ids in rows}, ranks))
 
     names = [c for c in docs.columns if c != "token_ids"]
 
     def assemble(batches):
-        known, by_bytes = shared.value
-        rare = lru_cache(100_000)(lambda w: merge(w, by_bytes))
+        ids_of = Coded(*shared.value).__getitem__
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
-            found = [[t for words in words_of(text) for w in words for t in (known.get(w) or rare(w))]
-                     for text in batch.column("text").to_pylist()]
-            columns = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.int32()))], [*names, "token_ids"])
+            found = [b"".join(b"".join(map(ids_of, words)) for words in words_of(t)) for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], ids], [*names, "token_ids"])
     return docs.select(names).mapInArrow(assemble, docs.select(names).schema.add("token_ids", ArrayType(IntegerType())))
 
 
