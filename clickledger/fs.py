@@ -45,12 +45,17 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
+        below = st.getPath().toString()[len(fs.makeQualified(p).toString()):].strip("/")
+        if not any(part.startswith(("_", ".")) for part in below.split("/")):
             out.append(st.getPath().toString())
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write of ``path`` has finished: Spark adds its success marker last."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new text file: write a hidden sibling, then rename it into place.
 

@@ -58,10 +58,17 @@ def offset_ranges(envelopes: DataFrame, batch_seconds: int = 4) -> DataFrame:
                  F.count_distinct("offset").alias("messages")))
 
 
-def batch_ranges(batch: DataFrame) -> DataFrame:
-    """Range ``[min, max + 1)`` of each topic partition in one micro-batch."""
-    return (batch.groupBy("topic", F.col("partition").cast("bigint").alias("partition"))
-            .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")))
+def new_ranges(batch: DataFrame, covered: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets of one micro-batch that no range of the ledger ``covered`` holds yet.
+
+    A redelivered copy in a later batch adds nothing, so every consumed offset is covered once.
+    """
+    runs = ledger_coverage_intervals(covered).select(*schemas.LEDGER_COLUMNS).alias("c")
+    o = batch.select("topic", F.col("partition").cast("bigint").alias("partition"), "offset").distinct().alias("o")
+    held = ((F.col("o.topic") == F.col("c.topic")) & (F.col("o.partition") == F.col("c.partition"))
+            & (F.col("o.offset") >= F.col("c.from_offset")) & (F.col("o.offset") < F.col("c.until_offset")))
+    single = o.join(runs, held, "left_anti").select(*PART, F.col("offset").alias("from_offset"), (F.col("offset") + 1).alias("until_offset"))
+    return ledger_coverage_intervals(single).select(*schemas.LEDGER_COLUMNS)
 
 
 # Ranges are audited in buckets of this many offsets (by from_offset).

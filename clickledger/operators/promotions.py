@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions import rules
-from clickledger.operators.sizing import lookup_side
 
 
 def click_dedup(actions: DataFrame) -> DataFrame:
@@ -57,16 +56,14 @@ def price_lookup(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each action (repeats kept) with its catalog price.
 
     An action whose product has no catalog row fails the job with an error
-    naming the product; it is never priced as null.  The catalog side is
-    broadcast when its size is within bound.
+    naming the product, also when the price itself is not read: the check is a
+    filter, which no plan leaves out.
     """
-    prices = lookup_side(price_catalog(catalog).withColumn("_hit", F.lit(True)))
+    prices = price_catalog(catalog).withColumn("_hit", F.lit(True))
     joined = actions.join(prices, "product_id", "left")
-    checked = F.when(
-        F.col("_hit").isNull(),
-        F.raise_error(F.concat(F.lit("product missing from catalog: "), F.col("product_id").cast("string"))),
-    ).otherwise(F.col("retail_price"))
-    return joined.withColumn("retail_price", checked.cast("int")).drop("_hit")
+    missing = F.raise_error(F.concat(F.lit("product missing from catalog: "), F.col("product_id").cast("string")))
+    priced = joined.where(F.when(F.col("_hit").isNull(), missing.cast("boolean")).otherwise(True))
+    return priced.withColumn("retail_price", F.col("retail_price").cast("int")).drop("_hit")
 
 
 def action_override(actions: DataFrame, factor: int = rules.DEFAULT_PROMO_FACTOR) -> DataFrame:

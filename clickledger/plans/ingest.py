@@ -60,9 +60,9 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve the topic to the keyed activity table, write it clustered, read it back."""
+    """Resolve the topic to the keyed activity table, write it sorted, read it back."""
     out = work_dir(spark, "activities")
-    files.write_clustered_activities(activities(spark, folder), out)
+    files.write_sorted_activities(activities(spark, folder), out)
     return spark.read.schema(schemas.ACTIVITY_STORE).parquet(out)
 
 

@@ -30,15 +30,16 @@ ARCHIVE = T.StructType(
     + [T.StructField("archive_date", T.DateType())])
 
 
-def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+def raw_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Archive every envelope unchanged, one folder per UTC broker date.
 
     Dates present in a run replace their earlier folders (dynamic partition
-    overwrite), so rerunning over the same input does not double the archive.
+    overwrite), so rerunning over the same input does not double the archive
+    in ``target``; without one, the run has a folder of its own.
     """
     env = tables.read_table(spark, folder, "activity_messages").select(
         *schemas.ENVELOPE_COLUMNS, utc_date(F.col("timestamp")).alias("archive_date"))
-    out = work_dir(spark, "archive")
+    out = target or work_dir(spark, "archive")
     files.write_archive(env, out)
     return spark.read.schema(ARCHIVE).parquet(out)
 
@@ -48,17 +49,17 @@ def _store_lines(spark: SparkSession, folder: str) -> DataFrame:
         "product_id", "time_stamp", activity_json_from_store().alias("line"))
 
 
-def jsonl_export(spark: SparkSession, folder: str) -> DataFrame:
+def jsonl_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append the stored activity table as JSON lines; return each row's line.
 
     The run's lines are materialised once with their keys, and the text files
-    are appended from that copy.
+    are appended from that copy to ``target``, or to a folder of the run's own.
     """
     root = work_dir(spark, "jsonl")
     staged = f"{root}/_run"
     _store_lines(spark, folder).write.parquet(staged)
     written = spark.read.parquet(staged)
-    files.append_text(written.select("line"), f"{root}/lines")
+    files.append_text(written.select("line"), target or f"{root}/lines")
     return written
 
 

@@ -70,7 +70,7 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ledger written clustered by topic, newest ranges first."""
     out = work_dir(spark, "ledger-layout")
-    files.write_clustered_ledger(tables.ledger_scan(spark, folder), out)
+    files.write_ordered_ledger(tables.ledger_scan(spark, folder), out)
     return spark.read.schema(schemas.LEDGER).parquet(out)
 
 

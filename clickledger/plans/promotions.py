@@ -89,28 +89,28 @@ def activity_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     Offline the topic is a folder of Parquet message files; with a broker,
     ``sinks.topic.kafka_publish`` sends the same rows with ``acks=all``.
     """
-    missing = promo.missing_products(_actions(spark, folder), _catalog(spark, folder))
-    if missing.limit(1).count():
-        ids = [r.product_id for r in missing.limit(20).collect()]
-        raise ValueError(f"products missing from the catalog: {ids}")
+    named = _actions(spark, folder).select("product_id").distinct()
+    if missing := sorted(r.product_id for r in named.join(_catalog(spark, folder), "product_id", "left_anti").collect()):
+        raise ValueError(f"products missing from the catalog: {missing}")
     messages = activity_messages(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
     out = work_dir(spark, "topic")
     topic.file_publish(messages, out)
     return spark.read.parquet(out).select("seq", "topic", "key", "value")
 
 
-def activity_file_export(spark: SparkSession, folder: str) -> DataFrame:
+def activity_file_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Append priced activities as JSON lines to an export folder; return this run's lines.
 
     The lines of the run are materialised once (with their seq) and the text
     files are written from that copy, so the returned rows are the written ones.
+    ``target`` is the export folder that runs add to; without one, the run has its own.
     """
     messages = activity_messages(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
     root = work_dir(spark, "export")
     staged = f"{root}/_run"
     messages.select("seq", F.col("value").alias("line")).write.parquet(staged)
     written = spark.read.parquet(staged)
-    files.append_text(written.select("line"), f"{root}/lines")
+    files.append_text(written.select("line"), target or f"{root}/lines")
     return written
 
 

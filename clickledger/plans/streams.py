@@ -72,7 +72,7 @@ def ledger_positions(spark: SparkSession, folder: str, topic: str = MAIN) -> dic
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Read the topic from the ledger's positions; unrecorded partitions from earliest."""
     positions = ledger_positions(spark, folder)
-    env = envelope_stream(spark, folder).where(streams.at_or_above(positions))
+    env = envelope_stream(spark, folder).where(streams.at_or_above(positions, default=schemas.EARLIEST))
     out = work_dir(spark, "resume")
     _sink_parquet(env, out, "resume")
     return spark.read.schema(env.schema).parquet(out)
@@ -90,7 +90,7 @@ def ingest_restart_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Restart with the checkpoint lost: resume from the ledger over the stored table."""
     positions = ledger_positions(spark, folder)
     root = work_dir(spark, "ingest-restart")
-    env = envelope_stream(spark, folder).where(streams.at_or_above(positions))
+    env = envelope_stream(spark, folder).where(streams.at_or_above(positions, default=schemas.EARLIEST))
     job = ingest.IngestJob(spark, root, f"{root}/_checkpoint-new", MAIN)
     ingest.run_until_caught_up(job.start(env))
     return ingest.read_activities(spark, root, base=tables.read_table(spark, folder, "activity_store"))
@@ -113,11 +113,13 @@ def ingest_restart_from_checkpoint(spark: SparkSession, folder: str) -> DataFram
     """Stop the ingest job between its data and ledger writes, restart from the checkpoint."""
     root = work_dir(spark, "ingest-ckpt")
     ckpt = f"{root}/_checkpoint"
-    first = ingest.IngestJob(spark, root, ckpt, MAIN, hook=_StopOnce())
+    stop = _StopOnce()
+    first = ingest.IngestJob(spark, root, ckpt, MAIN, hook=stop)
     try:
         ingest.run_until_caught_up(first.start(envelope_stream(spark, folder)))
     except Exception:
-        pass
+        if not stop.fired:
+            raise
     again = ingest.IngestJob(spark, root, ckpt, MAIN)
     ingest.run_until_caught_up(again.start(envelope_stream(spark, folder)))
     return ingest.read_activities(spark, root)

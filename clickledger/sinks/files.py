@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickledger import fs, schemas
+from clickledger import fs
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
@@ -34,11 +35,24 @@ def write_clustered_activities(df: DataFrame, path: str, partitions: int | None
     out.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 
+def write_sorted_activities(df: DataFrame, path: str) -> None:
+    """Write the activity table ordered by product, newest first, in files of even size.
+
+    A product with very many rows spans several files.
+    """
+    order = [F.col("product_id"), F.col("time_stamp").desc()]
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
 def append_text(lines: DataFrame, path: str) -> None:
     """Append a one-column frame of text lines as new files; existing files stay."""
     lines.write.mode("append").text(path)
 
 
+class ConcurrentPublishError(RuntimeError):
+    """Another version was published while this one was being built."""
+
+
 class VersionedTable:
     """A folder of immutable table versions; the newest published one is current.
 
@@ -46,7 +60,8 @@ class VersionedTable:
     creation time, and then creates its ``_PUBLISHED`` marker.  Readers take the
     newest version that has the marker, so they never see a partly written
     version, and nothing is overwritten or deleted: a publish is safe on any
-    file system or object store.
+    file system or object store.  A version built on what this object read is
+    refused if another one was published since, as it would hide that one's rows.
     """
 
     MARKER = "_PUBLISHED"
@@ -54,6 +69,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._read: list[str | None] = []
 
     def current(self) -> str | None:
         for name in reversed(fs.list_dirs(self.spark, self.root)):
@@ -65,12 +81,17 @@ class VersionedTable:
         """Write ``df`` as a new version with ``writer(df, path)``, then mark it published."""
         name = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}"
-        (writer or write_clustered_activities)(df, path)
+        (writer or write_sorted_activities)(df, path)
+        if self._read and self.current() != self._read[-1]:
+            raise ConcurrentPublishError(f"{self.root} has a newer version than the one {name} was built on; read it again")
         fs.write_text(self.spark, f"{path}/{self.MARKER}", name)
+        self._read = []
         return path
 
-    def read(self, schema=schemas.ACTIVITY_STORE) -> DataFrame:
+    def read(self, schema: StructType) -> DataFrame:
+        """The current version, empty before the first."""
         path = self.current()
+        self._read = [path]
         if path is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -81,15 +102,16 @@ def write_archive(envelopes: DataFrame, path: str, date_column: str = "archive_d
 
     Dynamic partition overwrite replaces exactly the dates present in this run,
     so rerunning over the same input replaces its output instead of doubling it.
+    Rows are gathered by date, and a large date is split over several tasks.
     """
-    (envelopes.repartition(date_column)
+    (envelopes.hint("rebalance", F.col(date_column))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_column).parquet(path))
 
 
-def write_clustered_ledger(ledger: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Distinct ledger rows, each topic contiguous in one file, newest ranges first."""
-    out = clustered(ledger.dropDuplicates(), ["topic"],
-                    [F.col("partition").desc(), F.col("from_offset").desc(), F.col("until_offset").desc()],
-                    partitions)
-    out.write.mode("overwrite").parquet(path)
+def write_ordered_ledger(ledger: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Distinct ledger rows by topic, newest ranges first; the order runs on from file to file."""
+    order = [F.col("topic"), *[F.col(c).desc() for c in ("partition", "from_offset", "until_offset")]]
+    rows = ledger.dropDuplicates()
+    parted = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    parted.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)

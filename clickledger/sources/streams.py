@@ -26,7 +26,10 @@ def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topic: str,
                     positions: dict[int, int] | None = None, start: str = "latest",
                     max_offsets_per_trigger: int | None = None,
                     min_partitions: int | None = None) -> DataFrame:
-    """Subscribe to every partition of ``topic`` or assign partitions at ``positions``.
+    """Subscribe to every partition of ``topic``, from ``start`` or from ``positions``.
+
+    ``positions`` must name every partition there is now (-2 for earliest); partitions
+    added later are read from their start.
 
     ``min_partitions`` splits large topic partitions into more Spark tasks, so a
     topic with few partitions still decodes on every core.
@@ -35,11 +38,8 @@ def kafka_envelopes(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("kafka.bootstrap.servers", bootstrap_servers))
     for k, v in KAFKA_CONSUMER_OPTIONS.items():
         reader = reader.option(k, v)
-    if positions:
-        reader = (reader.option("assign", json.dumps({topic: sorted(int(p) for p in positions)}))
-                  .option("startingOffsets", kafka_start_offsets(topic, positions)))
-    else:
-        reader = reader.option("subscribe", topic).option("startingOffsets", start)
+    reader = reader.option("subscribe", topic).option(
+        "startingOffsets", kafka_start_offsets(topic, positions) if positions else start)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:

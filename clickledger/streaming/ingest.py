@@ -35,7 +35,7 @@ from clickledger import fs, schemas
 from clickledger.operators import messages as msg
 from clickledger.operators import offsets as off
 from clickledger.operators import upsert
-from clickledger.sinks.files import VersionedTable, clustered
+from clickledger.sinks.files import VersionedTable, write_sorted_activities
 from clickledger.sources.tables import spread
 
 ID = schemas.MESSAGE_ID
@@ -75,9 +75,12 @@ class IngestJob:
         self.root = root.rstrip("/")
         self.checkpoint = checkpoint
         self.topic = topic
-        self.query_name = query_name
         self.hook = hook
         self.run_id = run_id_for(spark, checkpoint)
+        # Each checkpoint has a query of its own, so several ingests can run in one session.
+        self.query_name = f"{query_name}-{self.run_id}"
+        if not fs.exists(spark, f"{checkpoint.rstrip('/')}/offsets") and fs.exists(spark, f"{self.root}/activities/run={self.run_id}"):
+            raise CheckpointError(f"checkpoint {checkpoint} has lost its progress, but its run has written batches")
 
     def _folder(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/run={self.run_id}/batch={batch_id:010d}"
@@ -100,14 +103,16 @@ class IngestJob:
                        .dropDuplicates(ID))
             rejects.write.mode("overwrite").parquet(self._folder("rejects", batch_id))
             self._step("rejects", batch_id)
-            off.batch_ranges(decoded).write.mode("overwrite").parquet(self._folder("ledger", batch_id))
+            earlier = [x for x in _batch_folders(self.spark, self.root, "ledger") if x != f"run={self.run_id}/batch={batch_id:010d}"]
+            covered = _read_batches(self.spark, self.root, "ledger", schemas.LEDGER, names=earlier)
+            off.new_ranges(decoded, covered).write.mode("overwrite").parquet(self._folder("ledger", batch_id))
             self._step("ledger", batch_id)
         finally:
             decoded.unpersist()
 
     def start(self, envelopes: DataFrame, trigger: str | None = DEFAULT_TRIGGER,
               available_now: bool = False) -> StreamingQuery:
-        """Start the query, or return the active query of the same name."""
+        """Start the query, or return the one already active on this checkpoint."""
         for q in self.spark.streams.active:
             if q.name == self.query_name:
                 return q
@@ -126,15 +131,17 @@ _INCLUDED = "_included"
 
 
 def _batch_folders(spark: SparkSession, root: str, table: str) -> list[str]:
-    """``run=<r>/batch=<b>`` names of the batch folders written for ``table``."""
+    """``run=<r>/batch=<b>`` names of the finished batch folders of ``table``."""
     base = f"{root.rstrip('/')}/{table}"
     return [f"{run}/{batch}" for run in fs.list_dirs(spark, base) if run.startswith("run=")
-            for batch in fs.list_dirs(spark, f"{base}/{run}") if batch.startswith("batch=")]
+            for batch in fs.list_dirs(spark, f"{base}/{run}")
+            if batch.startswith("batch=") and fs.is_committed(spark, f"{base}/{run}/{batch}")]
 
 
-def _read_batches(spark: SparkSession, root: str, table: str, schema, skip=frozenset()) -> DataFrame:
+def _read_batches(spark: SparkSession, root: str, table: str, schema, skip=frozenset(), names=None) -> DataFrame:
     base = f"{root.rstrip('/')}/{table}"
-    paths = [f"{base}/{name}" for name in _batch_folders(spark, root, table) if name not in skip]
+    names = _batch_folders(spark, root, table) if names is None else names
+    paths = [f"{base}/{name}" for name in names if name not in skip]
     paths = [p for p in paths if fs.list_files(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
@@ -151,9 +158,9 @@ def _compacted(spark: SparkSession, root: str) -> tuple[DataFrame | None, frozen
     return spark.read.schema(_TAGGED).parquet(path), frozenset(included)
 
 
-def _tagged_rows(spark: SparkSession, root: str, base: DataFrame | None) -> DataFrame:
+def _tagged_rows(spark: SparkSession, root: str, base: DataFrame | None, names: list[str] | None = None) -> DataFrame:
     compacted, included = _compacted(spark, root)
-    rows = _read_batches(spark, root, "activities", _POSITIONED, skip=included)
+    rows = _read_batches(spark, root, "activities", _POSITIONED, skip=included, names=names)
     tagged = rows.select(*schemas.STORE_COLUMNS, "partition", "offset", F.lit(1).alias("_src"))
     if compacted is not None:
         tagged = tagged.unionByName(compacted)
@@ -172,7 +179,7 @@ def read_activities(spark: SparkSession, root: str, base: DataFrame | None = Non
 
 
 def compact_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> str:
-    """Fold every batch written so far into a new compacted base version.
+    """Fold every finished batch into a new compacted base version.
 
     Reads then resolve only the base plus batches written after it, so their
     cost follows the table's size, not its history of micro-batches.  The base
@@ -182,12 +189,12 @@ def compact_activities(spark: SparkSession, root: str, base: DataFrame | None =
     published with a marker written last, so readers never see a partial base.
     """
     folded = _batch_folders(spark, root, "activities")
-    tagged = _tagged_rows(spark, root, base)
+    tagged = _tagged_rows(spark, root, base, folded)
     resolved = upsert.resolve_latest(tagged, schemas.ACTIVITY_KEY, ["_src", "offset", "partition"],
                                      columns=[f.name for f in _TAGGED.fields])
 
     def write(df: DataFrame, path: str) -> None:
-        clustered(df, ["product_id"], [F.col("time_stamp").desc()]).write.mode("overwrite").parquet(path)
+        write_sorted_activities(df, path)
         fs.write_text(spark, f"{path}/{_INCLUDED}", "\n".join(folded))
 
     return VersionedTable(spark, f"{root.rstrip('/')}/{_BASE}").publish(resolved, writer=write)
@@ -209,6 +216,15 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return off.dedup_ledger(_read_batches(spark, root, "ledger", schemas.LEDGER))
 
 
+def own_positions(spark: SparkSession, root: str, topic: str = schemas.MAIN_TOPIC) -> dict[int, int]:
+    """Where a job that lost its checkpoint resumes: the highest offset its own ledger covers, by partition.
+
+    Empty for a job that never ran, which then subscribes afresh.
+    """
+    latest = off.latest_offsets(read_ledger(spark, root).where(F.col("topic") == topic))
+    return {int(r.partition): int(r.until_offset) for r in latest.collect()}
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Block until every available input is processed, then stop the query."""
     try:

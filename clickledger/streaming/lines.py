@@ -24,8 +24,8 @@ class LineIngestJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.checkpoint = checkpoint
-        self.query_name = query_name
         self.run_id = run_id_for(spark, checkpoint)
+        self.query_name = f"{query_name}-{self.run_id}"
         self.table = KeyedBatchTable(spark, f"{self.root}/activities", schemas.ACTIVITY_KEY, self.run_id)
 
     def _folder(self, table: str, batch_id: int) -> str:

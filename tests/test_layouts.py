@@ -5,6 +5,7 @@ import json
 
 import pyarrow.parquet as pq
 
+from clickledger import schemas
 from clickledger.plans import layouts, ledger, promotions
 from clickledger.sinks import files
 from clickledger.sources import tables
@@ -28,7 +29,7 @@ def test_clustered_files(spark, sf001, tmp_path):
 
 def test_ledger_layout_order(spark, sf001, tmp_path):
     out = str(tmp_path / "ledger")
-    files.write_clustered_ledger(tables.ledger_scan(spark, sf001), out, partitions=2)
+    files.write_ordered_ledger(tables.ledger_scan(spark, sf001), out, partitions=2)
     for path in glob.glob(f"{out}/*.parquet"):
         rows = pq.read_table(path).to_pylist()
         keys = [(r["topic"], -r["partition"], -r["from_offset"], -r["until_offset"]) for r in rows]
@@ -71,7 +72,7 @@ def test_ledger_upsert_is_idempotent(spark, sf0001, tmp_path):
     table = files.VersionedTable(spark, str(tmp_path / "ledger"))
     ranges = tables.ledger_scan(spark, sf0001)
     ledger.upsert_ranges(table, ranges)
-    first = sorted(table.read().collect())
+    first = sorted(table.read(schemas.LEDGER).collect())
     ledger.upsert_ranges(table, ranges)
-    assert sorted(table.read().collect()) == first
+    assert sorted(table.read(schemas.LEDGER).collect()) == first and None not in first[0]
     assert len(first) == ranges.distinct().count()

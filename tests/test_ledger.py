@@ -1,5 +1,6 @@
 """Ledger operators on a hand-made ledger."""
 
+from clickledger import schemas
 from clickledger.operators import offsets as off
 
 # Made-up ledger rows: a repeated range, an empty range, a second partition, another topic.
@@ -37,11 +38,11 @@ def test_gaps_and_overlaps(spark):
     assert runs == {(0, 5, 1), (6, 15, 3)}
 
 
-def test_batch_ranges_count_bad_records(spark):
+def test_new_ranges_follow_consecutive_offsets(spark):
     batch = spark.createDataFrame([("a", 0, 7), ("a", 0, 8), ("a", 0, 10), ("a", 1, 3)],
                                   "topic string, partition int, offset long")
-    got = {(r.partition, r.from_offset, r.until_offset) for r in off.batch_ranges(batch).collect()}
-    assert got == {(0, 7, 11), (1, 3, 4)}
+    got = {(r.partition, r.from_offset, r.until_offset) for r in off.new_ranges(batch, spark.createDataFrame([], schemas.LEDGER)).collect()}
+    assert got == {(0, 7, 9), (0, 10, 11), (1, 3, 4)}
 
 
 def test_audits_agree_across_bucket_sizes(spark, sf001):
