@@ -31,7 +31,7 @@ LIMITS = {
     "symbols": ("n_symbols", "n_words", 0.05, 0.2),
     "repeats": ("n_repeat_words", "n_words", 0.05, 0.2),
     "lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
-    "not_letters": ("n_other", "word_chars", 0.2, 0.35),
+    "not_letters": ("n_other", "word_chars", 0.08, 0.12),
     "capitals": ("n_capitals", "n_letters", 0.2, 0.5),
     "long_words": ("word_chars", "n_words", 12.0, 20.0),
     "short_words": ("n_words", "word_chars", 0.35, 0.5),

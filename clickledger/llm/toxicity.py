@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
-LENGTHS = (4, 6)
+LENGTHS = (4, 5)
 SPACES = re.compile(rb"[^a-z\x80-\xff]+")
 
 
@@ -47,17 +47,18 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[found].sum() / np.sqrt(max(1, len(found))), -50, 50))))
 
 
-def train(found: list[np.ndarray], toxic: np.ndarray, share: float, strength: float = 1e-3, steps: int = 80) -> Classifier:
-    """Fit ratios and weights; ``share`` is the share of toxic texts that scores should assume."""
+def train(found: list[np.ndarray], toxic: np.ndarray, strength: float = 1e-4, steps: int = 80) -> Classifier:
+    """Fit ratios and weights.  Texts of one kind only give every text the same score."""
     if not len(toxic) or toxic.all() or not toxic.any():
-        return Classifier(np.zeros(SLOTS), float(np.log(share / (1 - share))))
-    counts = [np.bincount(np.concatenate([f for f, t in zip(found, toxic) if t == c]), minlength=SLOTS) + 1.0 for c in (0, 1)]
+        return Classifier(np.zeros(SLOTS), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))))
+    counts = np.ones((2, SLOTS))
+    for f, t in zip(found, toxic):
+        counts[int(t), f] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     ratio[(counts[0] + counts[1] < 8) | (np.abs(ratio) < 0.5)] = 0  # too rare or too even to tell
     length = np.array([max(1, len(f)) for f in found])
+    found = [f[ratio[f] != 0] for f in found]
     row, slot = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    use = ratio[slot] != 0
-    row, slot = row[use], slot[use]
     value = (ratio[slot] / np.sqrt(length[row])).astype(np.float32)
     w, b, speed_w, speed_b = np.ones(SLOTS), 0.0, np.zeros(SLOTS), 0.0
     scale = 4 / (np.bincount(row, value ** 2, len(found)).mean() + 1)
@@ -66,28 +67,25 @@ def train(found: list[np.ndarray], toxic: np.ndarray, share: float, strength: fl
         speed_w = 0.9 * speed_w - scale * (np.bincount(slot, value * miss[row], SLOTS) / len(found) + strength * (w - 1))
         speed_b = 0.9 * speed_b - scale * miss.mean()
         w, b = w + speed_w, b + speed_b
-    odds = np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean()))
-    return Classifier(w * ratio, float(b + odds))
+    return Classifier(w * ratio, float(b))
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 2000) -> Classifier:
-    """Train on at most ``most`` toxic and as many other labelled documents, drawn by a hash of their id.
+    """Train on at most ``most`` toxic and twice as many other labelled documents, drawn by a hash of their id.
 
     ``usable`` says which rows of ``labels`` (doc_id, toxic) may be learnt from.  Rows without id or
     label are left out.  The sample is bounded, so it is broadcast, and its slots go to the driver.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)")
     known = (known if usable is None else known.where(usable)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    count = known.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
+    drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in ((0, 2 * most), (1, most))]
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1]).withColumnRenamed("toxic", "_toxic")), "doc_id")
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([slots(t).tobytes() for t in texts], dtype=object)
     rows = sample.select("_toxic", packed("text").alias("slots")).collect()
-    share = ((count["toxic"] or 0) + 1) / (count["n"] + 2)
-    return train([np.frombuffer(r["slots"], np.int32) for r in rows], np.array([r["_toxic"] for r in rows], dtype=float), share)
+    return train([np.frombuffer(r["slots"], np.int32) for r in rows], np.array([r["_toxic"] for r in rows], dtype=float))
 
 
 def score(text: Column, classifier: Classifier) -> Column:
