@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W_]+")  # and digits
 CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]+")
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
