@@ -59,7 +59,7 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
     rows += [(3001, None), (3002, [0.0] * 16), (3003, [float("nan")] * 16), (3004, [None] * 16), (None, rows[0][1])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), search=1200).collect()
+    found = nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), share=0.4).collect()
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     hits = 0
     for q in range(0, 3000, 50):
