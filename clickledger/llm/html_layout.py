@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -40,17 +41,22 @@ class Node:
     tag: str
     attributes: str = ""
     children: list = field(default_factory=list)
+    lines: list[str] = field(default_factory=list)  # of a table, once it is laid out
 
 
 def build(page: str) -> Node:
     """The element tree of a page; unknown end tags are ignored, open elements end with their parent."""
     stack, at = [Node("html")], 0
+    is_open: Counter[str] = Counter()
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(is_open[t] for t in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in within:
                 return
             if stack[depth].tag in tags:
+                is_open.subtract(n.tag for n in stack[depth:])
                 del stack[depth:]
                 return
     while tag := TAG.search(page, at):
@@ -74,6 +80,7 @@ def build(page: str) -> Node:
             at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             stack.append(node)
+            is_open[name] += 1
     stack[-1].children.append(html.unescape(page[at:]))
     return stack[0]
 
@@ -124,8 +131,21 @@ def table(node: Node) -> list[str]:
     return lines + ["  ".join(cell.ljust(w) for cell, w in zip(r, widths)).rstrip() for r in rows]
 
 
+def lay_out(root: Node) -> str:
+    """The visible text of a page.  Inner tables come first, so that tables may be nested to any depth."""
+    todo, tables = [root], []
+    while todo:
+        node = todo.pop()
+        if node.tag == "table":
+            tables.append(node)
+        todo += [c for c in node.children if isinstance(c, Node)]
+    for node in reversed(tables):
+        node.lines = table(node)
+    return render(root)
+
+
 def render(root: Node) -> str:
-    """The visible text below a node.  Elements may be nested to any depth."""
+    """The visible text below a node whose inner tables are laid out.  Elements may be nested to any depth."""
     page, todo = Page(), [(root, "open", "")]
     while todo:
         node, step, mark = todo.pop()
@@ -150,7 +170,7 @@ def render(root: Node) -> str:
             page.end_line(paragraph)
             todo.append((node, "close", mark))
         if node.tag == "table" and node is not root:
-            page.lines += table(node)
+            page.lines += node.lines
             continue
         if node.tag == "li":
             page.line.append(f"{mark or '-'} ")
@@ -171,7 +191,7 @@ def visible_text(page: Column) -> Column:
     """The visible text of each page; empty for a null or empty one."""
     @F.pandas_udf("string")
     def laid_out(pages: pd.Series) -> pd.Series:
-        return pd.Series([render(build(p)) if p else "" for p in pages], dtype=object)
+        return pd.Series([lay_out(build(p)) if p else "" for p in pages], dtype=object)
     return laid_out(page)
 
 

@@ -7,6 +7,7 @@ bounded-error matching checks the notice around it and gives the edits and the s
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -45,6 +46,12 @@ FOUND = ("n_words long, spans array<struct<label: string, phrase: string, first_
          "edits: int, found: string>>")
 
 
+def free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """True if no place in ``taken``, sorted and apart from each other, overlaps ``start`` to ``end``."""
+    i = bisect_left(taken, (end,))
+    return i == 0 or taken[i - 1][1] <= start
+
+
 class Scanner:
     """Finds notices in a text of single-spaced lower-case words."""
 
@@ -75,16 +82,18 @@ class Scanner:
                     exact.add((n, start, end, 0))
                 elif notice.edits:
                     near.setdefault((n, max(0, start - notice.edits)), end + notice.edits)
-        taken = {n: sorted((a, b) for m, a, b, _ in exact if m == n) for n in {m for m, *_ in exact}}
+        taken = [[] for _ in self.notices]  # places of each notice, in order; they never overlap
+        out = sorted(exact)
+        for n, start, end, _ in out:
+            taken[n].append((start, end))
         found = set()
         for (n, start), end in near.items():
-            if any(a < end and start < b for a, b in taken.get(n, ())):
-                continue
-            if hit := self.patterns[n].search(line, start, end):
+            if free(taken[n], start, end) and (hit := self.patterns[n].search(line, start, end)):
                 found.add((n, *hit.span(), max(1, sum(hit.fuzzy_counts))))  # unchanged inside longer words: one edit
-        out = sorted(exact)
         for span in sorted(found, key=lambda x: (x[3], x)):  # of overlapping places the closest stays
-            if not any(span[0] == n and span[1] < b and a < span[2] for n, a, b, _ in out):
+            n, start, end, _ = span
+            if free(taken[n], start, end):
+                insort(taken[n], (start, end))
                 out.append(span)
         return sorted(out, key=lambda x: (x[1], x[0]))
 

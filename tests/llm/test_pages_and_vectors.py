@@ -41,10 +41,10 @@ def test_page_layout():
     page = """<html><head><title>t</title><style>p{}</style></head><body><h1>Head &amp; line</h1><p>One<p>Two<br>three <b>bold</b>
       <div style="display: none">gone</div><span hidden>gone</span><ul><li>a<li>b<ol><li>x<li>y</ol></ul>
       <table><tr><th>Name<th>N<tr><td>long name<td>1</table><script>var a = "<p>no</p>"</script>end"""
-    assert html_layout.render(html_layout.build(page)) == "\n".join([
+    assert html_layout.lay_out(html_layout.build(page)) == "\n".join([
         "Head & line", "", "One", "", "Two", "three bold", "", "- a", "- b", "1. x", "2. y", "", "Name       N", "long name  1", "", "end"])
     deep = "<div>" * 20_000 + "x"
-    assert html_layout.render(html_layout.build(deep)) == "x"
+    assert html_layout.lay_out(html_layout.build(deep)) == "x"
 
 
 def test_page_text_of_odd_rows(spark):
