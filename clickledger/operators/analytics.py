@@ -53,6 +53,25 @@ def promo_efficiency(a: DataFrame) -> DataFrame:
             .withColumn("lift", F.col("discounted_rate") - F.col("full_price_rate")))
 
 
+def promo_margin_impact(a: DataFrame) -> DataFrame:
+    """Per product, what its action-2 activities earn with and without discounts, and what the discounts cost.
+
+    Margins are taken of the price before discounts.  Amounts are added as exact decimals, so that
+    neither their order nor extreme values change a sum.
+    """
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    discount = F.col("product_discount_pct") + F.col("cart_discount_pct")
+    amounts = a.select("product_id", (F.col("action_code") == 2).alias("a2"), (discount > 0).alias("cut"),
+                       (exact("retail_price") * exact("margin_pct")).cast("decimal(38,0)").alias("margin"),
+                       (exact("retail_price") * discount.cast("decimal(19,0)")).cast("decimal(38,0)").alias("cost"))
+    total = lambda amount, rows: F.coalesce(F.sum(F.when(rows, F.col(amount))).cast("double") / 100, F.lit(0.0))
+    cut, full = F.col("a2") & F.col("cut"), F.col("a2") & ~F.col("cut")
+    return amounts.groupBy("product_id").agg(
+        F.count_if(cut).alias("discounted_action2"), F.count_if(full).alias("full_price_action2"),
+        total("margin", cut).alias("discounted_margin"), total("margin", full).alias("full_price_margin"),
+        total("cost", cut).alias("discount_cost"))
+
+
 def action_mix_by_product(a: DataFrame) -> DataFrame:
     """Share of each action code within each product's activities."""
     counts = a.groupBy("product_id", "action_code").agg(F.count("*").alias("activities"))

@@ -13,6 +13,7 @@ from clickledger.operators import messages as msg
 
 ID = schemas.MESSAGE_ID
 KNOWN_REFERRERS = ["seekora", "frendio", "lookvio", "askberry", "site"]
+REASONS = ["empty", "not_object", "bad_type", "missing_field"]
 
 
 def reject_reason_counts(envelopes: DataFrame) -> DataFrame:
@@ -30,6 +31,20 @@ def reject_reason_counts(envelopes: DataFrame) -> DataFrame:
                     (F.col("n") / F.col("total")).alias("reject_share")))
 
 
+def reject_trend(decoded: DataFrame) -> DataFrame:
+    """Per UTC hour of ``broker_time`` and reason: rejected messages and their share of the hour's messages.
+
+    ``decoded`` has partition, offset, broker_time and reason.  Redelivered copies count once, and
+    every hour with a message has a row for each reason.
+    """
+    ms = F.unix_millis("broker_time")
+    hour = F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+    once = decoded.select("partition", "offset", hour.alias("broker_hour"), "reason").distinct()
+    hours = once.groupBy("broker_hour").agg(F.count("*").alias("total"), *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    return (hours.unpivot(["broker_hour", "total"], REASONS, "reason", "rejected")
+            .select("broker_hour", "reason", "rejected", "total", (F.col("rejected") / F.col("total")).alias("reject_share")))
+
+
 def duplicate_delivery_report(envelopes: DataFrame) -> DataFrame:
     """Offsets delivered more than once, and whether all copies agree.
 

@@ -9,8 +9,8 @@ from clickledger.functions.encode import activity_json_from_store
 from clickledger.operators import messages as msg
 from clickledger.operators import quality
 from clickledger.operators import upsert
-from clickledger.operators.lines import line_rejects, resolve_lines
-from clickledger.session import work_dir
+from clickledger.operators.lines import decode_lines, line_rejects, resolve_lines
+from clickledger.session import stored, work_dir
 from clickledger.sinks import files
 from clickledger.sources import tables
 from clickledger.sql import (DECODED_LINES, DECODED_MESSAGES, STORE_COLUMNS, STORE_MAPPING, activity_json,
@@ -92,11 +92,19 @@ def jsonl_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def jsonl_backfill_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load export lines into a keyed activity table; rejects go to a reject table."""
-    lines = tables.export_lines(spark, folder)
-    root = work_dir(spark, "backfill")
-    line_rejects(lines).write.mode("overwrite").parquet(f"{root}/rejects")
-    table = files.VersionedTable(spark, f"{root}/activities")
-    table.publish(upsert.merge_into_store(table.read(schemas.ACTIVITY_STORE), resolve_lines(lines)))
+    return load_lines(tables.export_lines(spark, folder), work_dir(spark, "backfill"))
+
+
+def load_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Upsert export lines into the table ``root``/activities and return it.
+
+    Lines that fail decoding are added to ``root``/rejects with their file and reason.  Every line is
+    decoded once.
+    """
+    decoded = stored(decode_lines(lines), "decoded-lines")
+    line_rejects(lines, decoded).write.mode("append").parquet(f"{root}/rejects")
+    table = files.VersionedTable(lines.sparkSession, f"{root}/activities")
+    table.publish(upsert.merge_into_store(table.read(schemas.ACTIVITY_STORE), resolve_lines(lines, decoded)))
     return table.read(schemas.ACTIVITY_STORE)
 
 
@@ -105,6 +113,12 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reject_reason_counts(tables.messages(spark, folder))
 
 
+def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected share of the feed per hour of broker time and reason."""
+    env = tables.messages(spark, folder, MAIN).withColumnRenamed("timestamp", "broker_time")
+    return quality.reject_trend(msg.decode_messages(env, keep=["partition", "offset", "broker_time"]))
+
+
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Offsets delivered more than once, and whether the copies agree."""
     return quality.duplicate_delivery_report(tables.messages(spark, folder, for_decoding=False))
@@ -167,6 +181,16 @@ SELECT r.topic, r."partition", r.reason, r.rejected, t.total, r.rejected / t.tot
 FROM (SELECT topic, "partition", reason, count(*) AS rejected FROM ids WHERE reason IS NOT NULL GROUP BY ALL) r
 JOIN totals t USING (topic, "partition")"""
 
+REJECT_TREND_SQL = f"""
+WITH once AS (
+    SELECT DISTINCT "partition", "offset", reason, make_timestamp(epoch_us(broker_time) // 3600000000 * 3600000000) AS broker_hour
+    FROM ({DECODED_MESSAGES}) WHERE topic = 'retail.activity'),
+hours AS (SELECT broker_hour, count(*) AS total FROM once GROUP BY ALL)
+SELECT h.broker_hour, r.reason, count(o.reason) AS rejected, h.total, count(o.reason) / h.total AS reject_share
+FROM hours h CROSS JOIN (VALUES ('empty'), ('not_object'), ('bad_type'), ('missing_field')) r(reason)
+LEFT JOIN once o ON o.broker_hour = h.broker_hour AND o.reason = r.reason
+GROUP BY h.broker_hour, r.reason, h.total"""
+
 DUPLICATE_DELIVERY_REPORT_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies,
        count(DISTINCT (key IS NULL, value IS NULL, "timestamp" IS NULL, coalesce(key, ''::BLOB),

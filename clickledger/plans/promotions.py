@@ -9,6 +9,8 @@ from clickledger import schemas
 from clickledger.functions.encode import activity_json
 from clickledger.operators import analytics, quality
 from clickledger.operators import promotions as promo
+from clickledger.operators.lines import read_export_files
+from clickledger.plans.ingest import load_lines
 from clickledger.session import work_dir
 from clickledger.sinks import files, topic
 from clickledger.sources import tables
@@ -114,6 +116,18 @@ def activity_file_export(spark: SparkSession, folder: str, target: str | None =
     return written
 
 
+def export_folder_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export priced activities twice to one folder of text files and load that folder into an activity table.
+
+    Both runs add their lines; the keyed table holds each activity once.  ``target`` holds the
+    folder ``lines`` and the table, so that later exports and loads add to them.
+    """
+    root = target or work_dir(spark, "reload")
+    for _ in range(2):
+        activity_file_export(spark, folder, f"{root}/lines")
+    return load_lines(read_export_files(spark, f"{root}/lines"), root)
+
+
 def referrer_mix_by_promo(spark: SparkSession, folder: str) -> DataFrame:
     """Activities per promotion group and referrer."""
     return analytics.referrer_mix_by_promo(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))

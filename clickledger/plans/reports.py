@@ -32,6 +32,11 @@ def promo_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return an.promo_efficiency(activities(spark, folder))
 
 
+def promo_margin_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, margin of discounted and full-price action-2 activities and the discounts' cost."""
+    return an.promo_margin_impact(activities(spark, folder))
+
+
 def action_mix_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each action code within each product."""
     return an.action_mix_by_product(activities(spark, folder))
@@ -120,6 +125,16 @@ SELECT CAST(make_timestamp(time_stamp * 1000) AS DATE) AS activity_date, referre
        count(*) AS activities, {ACTION2} AS action2
 FROM activity GROUP BY ALL""")
 
+PROMO_MARGIN_IMPACT_SQL = with_activity("""
+SELECT product_id, count(*) FILTER (a2 AND cut) AS discounted_action2, count(*) FILTER (a2 AND NOT cut) AS full_price_action2,
+       coalesce(CAST(sum(price * margin_pct) FILTER (a2 AND cut) AS DOUBLE) / 100, 0) AS discounted_margin,
+       coalesce(CAST(sum(price * margin_pct) FILTER (a2 AND NOT cut) AS DOUBLE) / 100, 0) AS full_price_margin,
+       coalesce(CAST(sum(price * pct) FILTER (a2 AND cut) AS DOUBLE) / 100, 0) AS discount_cost
+FROM (SELECT product_id, action_code = 2 AS a2, product_discount_pct + cart_discount_pct AS pct, pct > 0 AS cut,
+             CAST(retail_price AS HUGEINT) AS price, margin_pct
+      FROM activity)
+GROUP BY product_id""")
+
 PROMO_EFFICIENCY_SQL = with_activity("""
 SELECT product_id, discounted, full_price, discounted_action2, full_price_action2,
        discounted_rate, full_price_rate, discounted_rate - full_price_rate AS lift

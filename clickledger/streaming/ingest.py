@@ -225,6 +225,29 @@ def own_positions(spark: SparkSession, root: str, topic: str = schemas.MAIN_TOPI
     return {int(r.partition): int(r.until_offset) for r in latest.collect()}
 
 
+def consume(spark: SparkSession, root: str, open_topic: Callable[[dict[int, int]], DataFrame],
+            topic: str = schemas.MAIN_TOPIC) -> None:
+    """Bring the tables below ``root`` up to date with the topic, by their own ledger alone.
+
+    ``open_topic`` returns the topic's stream from the given positions, by partition; partitions
+    without one start at their earliest offset.  A first run has no positions and so subscribes to
+    everything.  Each run has a checkpoint of its own, which no later run needs.
+    """
+    job = IngestJob(spark, root, f"{root.rstrip('/')}/_checkpoints/{uuid.uuid4().hex}", topic)
+    run_until_caught_up(job.start(open_topic(own_positions(spark, root, topic)), available_now=True))
+
+
+def consumed_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition: the range of offsets taken in, how many they are, and how many were accepted or rejected."""
+    part = ["topic", "partition"]
+    taken = (read_ledger(spark, root).groupBy("topic", F.col("partition").cast("int").alias("partition"))
+             .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
+                  F.sum(F.col("until_offset") - F.col("from_offset")).alias("consumed")))
+    rejected = read_rejects(spark, root).groupBy(*part).agg(F.count("*").alias("rejected"))
+    return (taken.join(rejected, part, "left").withColumn("rejected", F.coalesce("rejected", F.lit(0).cast("bigint")))
+            .select(*part, "from_offset", "until_offset", "consumed", (F.col("consumed") - F.col("rejected")).alias("accepted"), "rejected"))
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Block until every available input is processed, then stop the query."""
     try:

@@ -68,6 +68,16 @@ def test_archive_rerun_replaces(spark, sf0001, tmp_path):
     assert layouts.raw_archive(spark, sf0001).count() == env.count()
 
 
+def test_exported_files_load_into_one_row_per_activity(spark, sf0001, tmp_path):
+    actions = promotions.promo_assignment(spark, sf0001).select(*schemas.STORE_COLUMNS).where("action_code is not null").collect()
+    for runs in (1, 2):
+        loaded = promotions.export_folder_reload(spark, sf0001, str(tmp_path)).select(*schemas.STORE_COLUMNS).collect()
+        assert {tuple(r) for r in loaded} <= {tuple(r) for r in actions}
+        assert sorted((r.product_id, r.time_stamp) for r in loaded) == sorted({(r.product_id, r.time_stamp) for r in actions})
+        lines = spark.read.text(f"{tmp_path}/lines").groupBy("value").count()
+        assert lines.where(f"count < {2 * runs}").count() == 0
+
+
 def test_ledger_upsert_is_idempotent(spark, sf0001, tmp_path):
     table = files.VersionedTable(spark, str(tmp_path / "ledger"))
     ranges = tables.ledger_scan(spark, sf0001)

@@ -12,6 +12,7 @@ CHECKS = [
     (ingest, "json_encode", "JSON_ENCODE_SQL"),
     (ingest, "jsonl_line_rejects", "JSONL_LINE_REJECTS_SQL"),
     (ingest, "reject_reason_counts", "REJECT_REASON_COUNTS_SQL"),
+    (ingest, "reject_trend", "REJECT_TREND_SQL"),
     (ingest, "duplicate_delivery_report", "DUPLICATE_DELIVERY_REPORT_SQL"),
     (ingest, "key_collision_report", "KEY_COLLISION_REPORT_SQL"),
     (ingest, "late_arrival_report", "LATE_ARRIVAL_REPORT_SQL"),
@@ -23,6 +24,7 @@ CHECKS = [
     (reports, "activity_by_referrer", "ACTIVITY_BY_REFERRER_SQL"),
     (reports, "referrer_daily_counts", "REFERRER_DAILY_COUNTS_SQL"),
     (reports, "promo_efficiency", "PROMO_EFFICIENCY_SQL"),
+    (reports, "promo_margin_impact", "PROMO_MARGIN_IMPACT_SQL"),
     (reports, "action_mix_by_product", "ACTION_MIX_BY_PRODUCT_SQL"),
     (reports, "discount_tier_summary", "DISCOUNT_TIER_SUMMARY_SQL"),
     (reports, "forced_action_audit", "FORCED_ACTION_AUDIT_SQL"),
