@@ -45,6 +45,7 @@ def test_page_layout():
         "Head & line", "", "One", "", "Two", "three bold", "", "- a", "- b", "1. x", "2. y", "", "Name       N", "long name  1", "", "end"])
     deep = "<div>" * 20_000 + "x"
     assert html_layout.lay_out(html_layout.build(deep)) == "x"
+    assert html_layout.lay_out(html_layout.build("<table><tr><td>" * 2_000 + "x")) == "x"
 
 
 def test_page_text_of_odd_rows(spark):
