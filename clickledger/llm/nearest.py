@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by a forest of random-projection trees.
 
-The trees' splits are fitted on a bounded sample; every vector of the table is then filed under
-one leaf of each tree.  A query walks all trees through one shared priority queue, nearest
-splitting plane first, until the leaves it has reached hold enough vectors.  Those leaves'
-vectors are ranked by their exact cosine.
+Equal vectors are one vector with several ids, so that many copies neither fill the leaves nor use
+up a search.  The trees' splits are fitted on a bounded sample; every vector of the table is then
+filed under one leaf of each tree.  A query walks all trees through one shared priority queue,
+nearest splitting plane first, until the leaves it has reached hold enough different vectors.
+Those leaves' vectors are ranked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.session import stored
 
-BLOCK = 4096  # vectors of one leaf that a task compares at once
+BLOCK = 4096  # vectors that a task compares at once
 
 
 @dataclass
@@ -63,10 +64,11 @@ def grow(sample: np.ndarray, leaf_size: int, rng: np.random.Generator) -> Tree:
     return Tree(np.array(planes), np.array(cuts), np.array(below))
 
 
-def reached(vector: np.ndarray, forest: list[Tree], sizes: list[dict[int, int]], enough: float) -> list[tuple[int, int]]:
-    """Leaves of all trees in the order of one queue, until they hold ``enough`` vectors."""
+def reached(vector: np.ndarray, forest: list[Tree], members: list[list[np.ndarray]], enough: float) -> list[tuple[int, int]]:
+    """Leaves of all trees in the order of one queue, until they hold ``enough`` different ``members``, the sample's rows by leaf."""
     queue = [(-np.inf, t, 0) for t in range(len(forest))]
     found, held = [], 0
+    seen = np.zeros(sum(map(len, members[0])), bool)
     while queue and held < enough:
         margin, t, node = heapq.heappop(queue)
         while node >= 0:
@@ -78,12 +80,24 @@ def reached(vector: np.ndarray, forest: list[Tree], sizes: list[dict[int, int]],
             near = int(gap > 0)
             heapq.heappush(queue, (max(margin, abs(gap)), t, int(tree.below[node, 1 - near])))
             node = int(tree.below[node, near])
-        if n := sizes[t].get(~node, 0):
-            found.append((t, ~node))
-            held += n
+        found.append((t, ~node))
+        rows = members[t][~node]
+        held += len(rows) - int(np.count_nonzero(seen[rows]))
+        seen[rows] = True
     return found
 
 
+def shelve(counts: dict[tuple[int, int], int]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The shelf of each (tree, leaf) and the blocks it is dealt out to: small neighbouring leaves share one, a large leaf has its own."""
+    out, shelf, room, before = {}, -1, 0, None
+    for (tree, leaf), n in sorted(counts.items()):
+        if tree != before or n > room:
+            shelf, room, before = shelf + 1, BLOCK, tree
+        out[tree, leaf] = shelf, -(-n // BLOCK)
+        room -= n
+    return out
+
+
 def valid(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id, vector`` of the rows whose vector is neither null nor zero and has only finite components."""
     v = F.col(vector_column).cast("array<double>")
@@ -91,9 +105,20 @@ def valid(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.select(F.col(id_column).alias("id"), v.alias("vector")).where(good & F.col("id").isNotNull())
 
 
-def _unit(column: pd.Series) -> np.ndarray:
+def distinct(usable: DataFrame, most: int) -> DataFrame:
+    """``vector, ids``: every different vector once, with the ``most`` smallest of its ids."""
+    first = Window.partitionBy("vector").orderBy("id")
+    few = usable.distinct().withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= most)
+    return few.groupBy("vector").agg(F.collect_list("id").alias("ids"))
+
+
+def _scaled(column: pd.Series) -> np.ndarray:
     v = np.array(column.tolist(), dtype=np.float64)
-    v = v / np.abs(v).max(axis=1, keepdims=True)
+    return v / np.abs(v).max(axis=1, keepdims=True)
+
+
+def _unit(column: pd.Series) -> np.ndarray:
+    v = _scaled(column)
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
@@ -102,61 +127,74 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     """``query_id, rank, id, score``: the ``k`` vectors found nearest to each query by cosine.
 
     Ties go to the smaller id, and a query never finds rows with its own id.  Splits are fitted on at
-    most ``sample_rows`` vectors.  A query is compared with the leaves it reaches, which hold ``share`` of
-    all vectors, counting repeats in several trees.  The default reaches nine tenths of the true neighbours
+    most ``sample_rows`` different vectors.  A query is compared with the leaves it reaches, which hold ``share`` of
+    all different vectors, as judged by the sample.  The default reaches nine tenths of the true neighbours
     even where vectors form no clusters; clustered ones need far less.  Rows without id or with an unusable vector take no
     part; an id with several vectors counts by its nearest.  All vectors must have the same length.
     """
     spark = vectors.sparkSession
-    usable = valid(vectors, id_column, vector_column)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).select("vector").toPandas()["vector"]
+    # Of equal vectors, k ids besides the query's own are all that an answer can hold.
+    single = stored(distinct(valid(vectors, id_column, vector_column), k + 1), "vectors")
+    sample = single.orderBy(F.xxhash64(F.lit(seed), "vector")).limit(sample_rows).select("vector").toPandas()["vector"]
     rng = np.random.default_rng(seed)
     points = _unit(sample) if len(sample) else np.zeros((0, 1))
-    forest = spark.sparkContext.broadcast([grow(points, leaf_size, rng) for _ in range(trees)])
+    grown = [grow(points, leaf_size, rng) for _ in range(trees)]
+    forest = spark.sparkContext.broadcast(grown)
+    leaves = [tree.leaves(points) for tree in grown]
+    members = spark.sparkContext.broadcast([np.split(np.argsort(x, kind="stable"), np.cumsum(np.bincount(x))[:-1]) for x in leaves])
 
     def file(frames):
         for f in frames:
             unit = _unit(f["vector"]) if len(f) else np.zeros((0, 1))
             for t, tree in enumerate(forest.value):
-                yield f.assign(tree=t, leaf=tree.leaves(unit), block=0)
-    filed = stored(usable.mapInPandas(file, "id long, vector array<double>, tree int, leaf long, block long"), "forest")
+                yield f.assign(tree=t, leaf=tree.leaves(unit))
+    filed = stored(single.mapInPandas(file, "vector array<double>, ids array<long>, tree int, leaf long"), "forest")
     # One row per leaf: at most trees * sample_rows, whatever the table holds.
-    counts = filed.groupBy("tree", "leaf").count().collect()
-    sizes = spark.sparkContext.broadcast([{r["leaf"]: r["count"] for r in counts if r["tree"] == t} for t in range(trees)])
-
-    enough = share * sum(r["count"] for r in counts) / trees
+    shelf_of = shelve({(r["tree"], r["leaf"]): r["count"] for r in filed.groupBy("tree", "leaf").count().collect()})
+    shelves = spark.sparkContext.broadcast(shelf_of)
+    enough = max(share * len(points), k + 1)
 
     def route(frames):
         for f in frames:
             rows = []
             for query, vector, unit in zip(f["id"], f["vector"], _unit(f["vector"]) if len(f) else ()):
-                rows += [(query, vector, t, leaf, block) for t, leaf in reached(unit, forest.value, sizes.value, max(enough, k + 1))
-                         for block in range(-(-sizes.value[t][leaf] // BLOCK))]
-            yield pd.DataFrame(rows, columns=["query_id", "vector", "tree", "leaf", "block"])
+                by_shelf: dict[tuple[int, int], list[int]] = {}
+                for t, leaf in reached(unit, forest.value, members.value, enough) if shelves.value else ():
+                    by_shelf.setdefault(shelves.value[t, leaf], []).append(leaf)
+                rows += [(query, vector, leaves, shelf, block) for (shelf, blocks), leaves in by_shelf.items() for block in range(blocks)]
+            yield pd.DataFrame(rows, columns=["query_id", "vector", "leaves", "shelf", "block"])
 
     asked = valid(queries, id_column, vector_column).mapInPandas(
-        route, "query_id long, vector array<double>, tree int, leaf long, block long")
+        route, "query_id long, vector array<double>, leaves array<long>, shelf long, block long")
     # A leaf that holds many vectors is dealt out to several blocks, and its queries go to each.
-    blocks = F.broadcast(spark.createDataFrame([(r["tree"], r["leaf"], -(-r["count"] // BLOCK)) for r in counts],
-                                               "tree int, leaf long, blocks long"))
-    dealt = filed.drop("block").join(blocks, ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+    places = F.broadcast(spark.createDataFrame([(*at, *to) for at, to in shelf_of.items()], "tree int, leaf long, shelf long, blocks long"))
+    dealt = filed.join(places, ["tree", "leaf"]).select("vector", "ids", "leaf", "shelf", F.pmod(F.xxhash64("vector"), "blocks").alias("block"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(left) and len(right):
-            a, b, ids = (np.array(x.tolist()) for x in (left["vector"], right["vector"], right["id"]))
-            a, b = (x / np.abs(x).max(axis=1, keepdims=True) for x in (a, b))
+            a, b = _scaled(left["vector"]), _scaled(right["vector"])
             length = np.sqrt((b * b).sum(axis=1))
-            for query, v in zip(left["query_id"], a):
-                # Summed row by row, so that equal vectors get equal scores.
-                score = (b * v).sum(axis=1) / (length * np.sqrt((v * v).sum()))
-                other = np.flatnonzero(ids != query)
-                best = other[np.lexsort((ids[other], -score[other]))]
-                _, first = np.unique(ids[best], return_index=True)
-                out += [(query, ids[i], score[i]) for i in best[np.sort(first)[:k]]]
+            ids, of = np.concatenate(right["ids"].tolist()), np.repeat(np.arange(len(b)), right["ids"].map(len))
+            names, leaf = np.unique(right["leaf"], return_inverse=True)
+            for query, v, leaves in zip(left["query_id"], a, left["leaves"]):
+                size = np.sqrt((v * v).sum())
+                other = np.flatnonzero(np.isin(names, leaves)[leaf][of] & (ids != query))
+                rough = (b @ v / (length * size))[of[other]]
+                for most in (4 * k, len(other)):  # all of them if the first few are the same ids again
+                    at = other
+                    if most < len(other):
+                        at = other[rough >= np.partition(rough, -most)[-most] - 1e-9]
+                    # Summed row by row, so that vectors of one direction get equal scores.
+                    score = (b[of[at]] * v).sum(axis=1) / (length[of[at]] * size)
+                    order = np.lexsort((ids[at], -score))
+                    _, first = np.unique(ids[at][order], return_index=True)
+                    if len(first) >= k:
+                        break
+                out += [(query, ids[at[i]], score[i]) for i in order[np.sort(first)[:k]]]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
 
-    keys = ["tree", "leaf", "block"]
+    keys = ["shelf", "block"]
     found = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score double")
     best = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k).alias("best"))

@@ -73,6 +73,22 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 300
 
 
+def test_many_copies_do_not_hide_other_neighbours(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(3000, 32))
+    points[2000:] = points[1999]
+    vectors = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0 and vec_id < 2000 or vec_id = 2500")).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 2000, 20):
+        score = (unit @ unit[q]).round(9)
+        score[q] = -2
+        hits += len(set(np.argsort(-score, kind="stable")[:5]) & {r["id"] for r in found if r["query_id"] == q})
+    assert hits >= 0.9 * 500
+    assert sorted((r["rank"], r["id"]) for r in found if r["query_id"] == 2500) == [(i + 1, 1999 + i) for i in range(5)]
+
+
 def test_few_vectors_are_all_found(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (2, [2.0, 2.0])], "vec_id long, embedding array<double>")
     found = nearest.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
