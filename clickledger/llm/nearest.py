@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickledger.session import stored
 
-BLOCK = 4096  # vectors that a task compares at once
+BLOCK = 4096  # vectors, and queries, that a task compares at once
 
 
 @dataclass
@@ -112,6 +112,16 @@ def distinct(usable: DataFrame, most: int) -> DataFrame:
     return few.groupBy("vector").agg(F.collect_list("id").alias("ids"))
 
 
+def deal(asked: DataFrame, filed: DataFrame, blocks: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Both sides by ``shelf, block, part``: each query of a shelf meets each of its vectors once, about ``BLOCK`` of either at a time."""
+    parts = {r["shelf"]: -(-r["count"] // BLOCK) for r in asked.groupBy("shelf").count().collect()}
+    cells = F.broadcast(asked.sparkSession.createDataFrame([(s, blocks[s], n) for s, n in parts.items()], "shelf long, blocks long, parts long"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n, *of: F.pmod(F.xxhash64(*of), n)
+    return (asked.join(cells, "shelf").select(*asked.columns, own("parts", "query_id", "vector").alias("part"), each("blocks").alias("block")),
+            filed.join(cells, "shelf").select(*filed.columns, own("blocks", "vector").alias("block"), each("parts").alias("part")))
+
+
 def _scaled(column: pd.Series) -> np.ndarray:
     v = np.array(column.tolist(), dtype=np.float64)
     return v / np.abs(v).max(axis=1, keepdims=True)
@@ -158,17 +168,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
         for f in frames:
             rows = []
             for query, vector, unit in zip(f["id"], f["vector"], _unit(f["vector"]) if len(f) else ()):
-                by_shelf: dict[tuple[int, int], list[int]] = {}
+                by_shelf: dict[int, list[int]] = {}
                 for t, leaf in reached(unit, forest.value, members.value, enough) if shelves.value else ():
-                    by_shelf.setdefault(shelves.value[t, leaf], []).append(leaf)
-                rows += [(query, vector, leaves, shelf, block) for (shelf, blocks), leaves in by_shelf.items() for block in range(blocks)]
-            yield pd.DataFrame(rows, columns=["query_id", "vector", "leaves", "shelf", "block"])
+                    by_shelf.setdefault(shelves.value[t, leaf][0], []).append(leaf)
+                rows += [(query, vector, leaves, shelf) for shelf, leaves in by_shelf.items()]
+            yield pd.DataFrame(rows, columns=["query_id", "vector", "leaves", "shelf"])
 
-    asked = valid(queries, id_column, vector_column).mapInPandas(
-        route, "query_id long, vector array<double>, leaves array<long>, shelf long, block long")
-    # A leaf that holds many vectors is dealt out to several blocks, and its queries go to each.
-    places = F.broadcast(spark.createDataFrame([(*at, *to) for at, to in shelf_of.items()], "tree int, leaf long, shelf long, blocks long"))
-    dealt = filed.join(places, ["tree", "leaf"]).select("vector", "ids", "leaf", "shelf", F.pmod(F.xxhash64("vector"), "blocks").alias("block"))
+    asked = stored(valid(queries, id_column, vector_column).distinct().mapInPandas(
+        route, "query_id long, vector array<double>, leaves array<long>, shelf long"), "queries")
+    places = F.broadcast(spark.createDataFrame([(*at, shelf) for at, (shelf, _) in shelf_of.items()], "tree int, leaf long, shelf long"))
+    asked, dealt = deal(asked, filed.join(places, ["tree", "leaf"]).select("vector", "ids", "leaf", "shelf"), dict(shelf_of.values()))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -194,7 +203,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
                 out += [(query, ids[at[i]], score[i]) for i in order[np.sort(first)[:k]]]
         return pd.DataFrame(out, columns=["query_id", "id", "score"])
 
-    keys = ["shelf", "block"]
+    keys = ["shelf", "block", "part"]
     found = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score double")
     best = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k).alias("best"))

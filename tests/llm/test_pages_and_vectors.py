@@ -89,6 +89,17 @@ def test_many_copies_do_not_hide_other_neighbours(spark):
     assert sorted((r["rank"], r["id"]) for r in found if r["query_id"] == 2500) == [(i + 1, 1999 + i) for i in range(5)]
 
 
+def test_queries_and_vectors_of_a_large_leaf_meet_once_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    side = lambda n, name: spark.range(n).select(F.col("id").alias(name), F.array(F.col("id").cast("double")).alias("vector"), F.lit(0).cast("long").alias("shelf"))
+    asked, filed = nearest.deal(side(300, "query_id"), side(200, "vec_id"), {0: 4})
+    keys = ["shelf", "block", "part"]
+    for rows in (asked, filed):
+        assert rows.groupBy(*keys).count().agg(F.max("count")).first()[0] <= 100
+    met = asked.drop("vector").join(filed, keys)
+    assert met.count() == met.select("query_id", "vec_id").distinct().count() == 300 * 200
+
+
 def test_few_vectors_are_all_found(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (2, [2.0, 2.0])], "vec_id long, embedding array<double>")
     found = nearest.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
