@@ -31,7 +31,9 @@ BLOCK = PARAGRAPH | {"html", "body", "div", "section", "article", "aside", "head
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
         "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
-        "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
+        "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"})}
+# All that may stand in a head; anything else ends it.
+IN_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 
 
 @dataclass
@@ -59,9 +61,14 @@ def build(page: str) -> Node:
                 is_open.subtract(n.tag for n in stack[depth:])
                 del stack[depth:]
                 return
+
+    def put(child: Node | str) -> None:
+        if stack[-1].tag == "head" and (SPACES.sub("", child) if isinstance(child, str) else child.tag not in IN_HEAD):
+            close({"head"}, set())
+        stack[-1].children.append(child)
     while tag := TAG.search(page, at):
         if tag.start() > at:
-            stack[-1].children.append(html.unescape(page[at:tag.start()]))
+            put(html.unescape(page[at:tag.start()]))
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
@@ -73,7 +80,7 @@ def build(page: str) -> Node:
         if name in ENDS:
             close(*ENDS[name])
         node = Node(name, tag[3])
-        stack[-1].children.append(node)
+        put(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             node.children.append(page[at:end.start() if end else len(page)])
@@ -81,7 +88,7 @@ def build(page: str) -> Node:
         elif name not in VOID and not tag[3].endswith("/"):
             stack.append(node)
             is_open[name] += 1
-    stack[-1].children.append(html.unescape(page[at:]))
+    put(html.unescape(page[at:]))
     return stack[0]
 
 
