@@ -32,6 +32,11 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
         "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
         "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"})}
+# What each part of a table may stand in; other open elements end before it.
+ROWS = {"table", "thead", "tbody", "tfoot"}
+PARTS = {"caption": {"table"}, "colgroup": {"table"}, "col": {"table", "colgroup"}, "thead": {"table"}, "tbody": {"table"},
+         "tfoot": {"table"}, "tr": ROWS, "td": ROWS | {"tr"}, "th": ROWS | {"tr"}}
+NO_CELL = ROWS | {"tr", "colgroup"}
 # All that may stand in a head; anything else ends it.
 IN_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 
@@ -65,7 +70,13 @@ def build(page: str) -> Node:
     def put(child: Node | str) -> None:
         if stack[-1].tag == "head" and (SPACES.sub("", child) if isinstance(child, str) else child.tag not in IN_HEAD):
             close({"head"}, set())
-        stack[-1].children.append(child)
+        if is_open["table"] and stack[-1].tag in NO_CELL and (
+                SPACES.sub("", child) if isinstance(child, str) else child.tag not in PARTS.keys() | {"script", "style", "template"}):
+            # Content outside the cells goes in front of the table, which is the last child of its parent so far.
+            depth = next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == "table")
+            stack[depth - 1].children.insert(-1, child)
+        else:
+            stack[-1].children.append(child)
     while tag := TAG.search(page, at):
         if tag.start() > at:
             put(html.unescape(page[at:tag.start()]))
@@ -79,6 +90,16 @@ def build(page: str) -> Node:
             close({"p"}, {"table", "button"})
         if name in ENDS:
             close(*ENDS[name])
+        if is_open["table"] and name == "table" and stack[-1].tag in NO_CELL:
+            close({"table"}, set())
+        elif is_open["table"] and name in PARTS:
+            while stack[-1].tag not in PARTS[name]:
+                is_open[stack.pop().tag] -= 1
+            if name in ("td", "th") and stack[-1].tag != "tr":
+                row = Node("tr")
+                put(row)
+                stack.append(row)
+                is_open["tr"] += 1
         node = Node(name, tag[3])
         put(node)
         if name in RAW:

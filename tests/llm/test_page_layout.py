@@ -18,3 +18,21 @@ def text(page):
 ])
 def test_a_head_ends_at_the_first_content(page, shown):
     assert text(page) == shown
+
+
+@pytest.mark.parametrize("page, shown", [
+    ("<table><td>a</td><td>b</td></table>", "a  b"),
+    ("<table><tbody><th>a<td>b<tr><td>c</table>d", "a  b\nc\n\nd"),
+    ("<table><div>a</div><tr><td>b</table>", "a\n\nb"),
+    ("x<table><tr>bare<td>b</td> text</tr></table>", "xbare text\n\nb"),
+    ("<table><div>a<tr><td>b</table>", "a\n\nb"),
+    ("<table><tr><td>a<table><td>in<p>ner</table><tbody><tr><td>b</table>", "a in ner\nb"),
+    ("<table><tr><td>a</tr><table><tr><td>b</table>", "a\n\nb"),
+    ("<table><caption>c</caption><colgroup><col><tr><script>1</script><td>a</table>", "c\na"),
+])
+def test_tables_keep_all_their_text(page, shown):
+    assert text(page) == shown
+
+
+def test_misplaced_content_takes_time_in_proportion():
+    assert text("<table><tr>x" * 20_000).count("x") == 20_000
