@@ -13,27 +13,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LETTERS = re.compile(r"[^\W_]+")  # and digits
+LETTERS = regex.compile(r"[\p{L}\p{M}\p{N}]+")  # with their vowel signs and accents, and digits
+# Up to three marks of ordinary prose beside a word, as speech has many of them.
+MARK = r"[.,;:!?'\"()\-–—…“”„‘’‚«»‹›¿¡।॥،؛؟。、，！？：；「」『』]"
+PROSE_MARKS = regex.compile(rf"(?<=[\p{{L}}\p{{M}}\p{{N}}]){MARK}{{1,3}}+(?!{MARK})|(?<!{MARK}){MARK}{{1,3}}+(?=[\p{{L}}\p{{N}}])")
+# Thai to Myanmar, Khmer, kana and Han: scripts without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]+")
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 WINDOW = 5
 
 MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
-            "n_repeat_words": "long", "n_lines": "long", "n_letters": "long", "n_other": "long", "n_capitals": "long"}
+            "n_repeat_words": "long", "n_lines": "long", "n_letters": "long", "n_other": "long", "n_capitals": "long",
+            "spaced_chars": "long"}
 
-# Each rule's ratio of two measures, the most that is good and the least that is bad.
+# Each rule's ratio of two measures, the most that is good and the least that is bad.  Marks of prose, about
+# 0.03 of ordinary text, are not among ``n_other``.
 LIMITS = {
     "symbols": ("n_symbols", "n_words", 0.05, 0.2),
     "repeats": ("n_repeat_words", "n_words", 0.05, 0.2),
     "lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
-    "not_letters": ("n_other", "word_chars", 0.08, 0.12),
+    "not_letters": ("n_other", "word_chars", 0.05, 0.09),
     "capitals": ("n_capitals", "n_letters", 0.2, 0.5),
-    "long_words": ("word_chars", "n_words", 12.0, 20.0),
+    "long_words": ("spaced_chars", "n_words", 12.0, 20.0),
     "short_words": ("n_words", "word_chars", 0.35, 0.5),
 }
 RULES = list(LIMITS)
@@ -71,7 +79,8 @@ def measure(text: str | None) -> tuple:
     lines = [x for x in text.split("\n") if WORD.search(x)]
     chars, letters = len(text) - sum(map(text.count, SPACES)), sum(map(len, LETTERS.findall(text)))
     return (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(ids),
-            len(lines), letters, chars - letters, sum(map(len, CAPITALS.findall(text))))
+            len(lines), letters, chars - letters - sum(map(len, PROSE_MARKS.findall(text))), sum(map(len, CAPITALS.findall(text))),
+            chars - sum(map(len, UNSPACED.findall(text))))
 
 
 def measures(text: Column) -> Column:

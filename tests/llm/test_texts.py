@@ -132,6 +132,22 @@ def test_quality_measures_and_verdicts(docs):
     assert quality.keep_good(docs([])).count() == 0
 
 
+def test_clean_texts_of_other_scripts_and_speech_are_kept(docs):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(80)) + "."
+    good = [(i, prose()) for i in range(170)]
+    junk = [(i, prose().replace(" ", " | " if i % 2 else "%%% ")) for i in range(200, 230)]
+    clean = [(300, "हिन्दी भारत की एक प्रमुख भाषा है और इसे करोड़ों लोग प्रतिदिन बोलते हैं। बच्चे विद्यालय में इसे पढ़ते और लिखते हैं।"),
+             (301, "தமிழ் மொழி மிகவும் பழமையான மொழிகளில் ஒன்று, இதைப் பல கோடி மக்கள் தினமும் பேசுகிறார்கள் மற்றும் எழுதுகிறார்கள்."),
+             (302, "วันนี้อากาศดีมากและท้องฟ้าแจ่มใส เราจึงออกไปเดินเล่นที่สวนสาธารณะ เด็กหลายคนกำลังเล่นฟุตบอลกัน แม่ค้าขายผลไม้อยู่ริมถนน "
+                   "พ่อซื้อมะม่วงมาสองกิโลกรัม น้องชายอยากกินไอศกรีม พวกเรานั่งพักใต้ต้นไม้ใหญ่ ลมพัดเย็นสบายตลอดบ่าย ตอนเย็นเราเดินกลับบ้าน "
+                   "แม่ทำอาหารไว้รอแล้ว ทุกคนกินข้าวด้วยกันอย่างมีความสุข"),
+             (303, '"Are you coming?" she asked.\n"No," he said. "Not today."\n"Why not?"\n"It\'s late, and I\'m tired."\n"Oh, well... Tomorrow, then?"\n"Yes!"')]
+    kept = {r.doc_id for r in quality.keep_good(docs(good + junk + clean)).collect()}
+    assert kept == {i for i, _ in good + clean}
+    assert quality.measure("!!!!! ?????")[7] == 10
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark, docs):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghijklm", k=rng.randrange(3, 9)))
