@@ -6,6 +6,7 @@ wrote, so a lost executor or a restart costs one stage at most.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of fifty bytes or more that an earlier document has; ``n_chars`` follows the text."""
     cut = repeats.repeated_spans(docs, jobs.PASSAGE_BYTES)
-    # A cut can split a character; what is left of it is dropped.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = cut.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
+
+    @F.pandas_udf("string")
+    def left(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for text, cuts in zip(texts, spans):
+            data, at, parts = (text or "").encode(), 0, []
+            for start, end in [*cuts, (None, None)]:
+                parts.append(data[at:start].decode(errors="ignore"))  # a cut can split a character; what is left of it is dropped
+                at = end
+            out.append("".join(parts))
+        return pd.Series(out, dtype=object)
+    cut = cut.withColumn("text", F.when(F.size("spans") > 0, left("text", "spans")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

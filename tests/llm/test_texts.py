@@ -9,6 +9,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickledger.llm import bpe, license_scan, mixing, quality, repeats, simhash, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,6 +68,13 @@ def test_repeated_passages_against_brute_force(docs):
     assert repeats.repeated_spans(docs([])).count() == 0
 
 
+def test_cuts_drop_halves_of_characters_and_nothing_else(spark, docs):
+    # The second text has a replacement character of its own; the cut ends inside its last letter.
+    rows = [(1, "a" * 60 + "é"), (2, "x\ufffd " + "a" * 60 + "è, y"), (3, None)]
+    cut = corpus_pipeline.cut_repeats(spark, docs(rows).withColumn("n_chars", F.lit(0)), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: rows[0][1], 2: "x\ufffd , y", 3: None}
+
+
 def test_long_texts_are_parsed_in_segments(monkeypatch):
     text = np.frombuffer("".join(random.Random(1).choices("abcdefgh ", k=5000)).encode(), np.uint8)
     doc = np.zeros(len(text), np.int64)
