@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import bpe, html_layout, license_scan, mixing, nearest, quality, repeats, simhash, toxicity, warc
+from clickledger.llm import bpe, html_layout, lexical, license_scan, mixing, nearest, quality, repeats, simhash, toxicity, warc
 from clickledger.session import stored, work_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -113,3 +113,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of all sources."""
     mixed = mixing.with_copies(table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that score highest for each benchmark item."""
+    found = lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
