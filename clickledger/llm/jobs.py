@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import bpe, html_layout, lexical, license_scan, mixing, nearest, quality, repeats, simhash, toxicity, warc
+from clickledger.llm import (
+    bpe, html_layout, kneser_ney, lexical, license_scan, mixing, nearest, quality, repeats, simhash, toxicity, warc, whitening)
 from clickledger.session import stored, work_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -119,3 +120,17 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that score highest for each benchmark item."""
     found = lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
     return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance, at unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), most=8).withColumnRenamed("id", "vec_id")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document that learned from all but a held-out seventh."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    model = kneser_ney.fit(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), kneser_ney.score(F.col("text"), model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.size).cast("long").alias("train_tokens"), "s.base_score", "s.score")

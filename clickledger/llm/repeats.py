@@ -34,13 +34,14 @@ LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
 BASE = 0x9E3779B97F4A7C15
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit hashes over all others."""
     h = (h ^ h >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ h >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return h ^ h >> np.uint64(31)
 
 
-BYTES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 def rolling(data: np.ndarray, size: int = GRAM) -> np.ndarray:
@@ -55,7 +56,7 @@ def rolling(data: np.ndarray, size: int = GRAM) -> np.ndarray:
                 out = out[:n] * np.uint64(power) + part[done:done + n]
             done += width
         if done == size:
-            return _mixed(out)
+            return mixed(out)
         part = part[:-width] * np.uint64(power) + part[width:]
         power, width = power * power % 2 ** 64, 2 * width
 
