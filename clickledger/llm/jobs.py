@@ -34,11 +34,11 @@ def rank_file() -> str:
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to web archives, read back and indexed by URL and time.
 
-    Pages carry no time of capture; their number stands for it, in seconds.
+    Pages carry no time of capture; their number stands for it, in seconds, folded into the years a date can hold.
     """
     archives = work_dir(spark, "archives")
     pages = table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"),
-                                                 F.timestamp_seconds(F.coalesce("page_id", F.lit(0))).alias("captured_at"))
+                                                 F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(4_000_000_000))).alias("captured_at"))
     warc.write_archives(pages, archives)
     return warc.capture_index(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                                                       "url_key", "captured_at")

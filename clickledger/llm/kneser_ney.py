@@ -26,8 +26,8 @@ from clickledger.llm.repeats import BASE, BYTES, mixed
 from clickledger.session import stored, work_dir
 
 PIECE = 4 << 20  # bytes of text that a worker looks at together; a longer text is a piece of its own
-FILE = 8 << 20  # most entries of one file, about
-PLACES = 1 << 24  # entries of a file that a word's number can tell apart
+FILE = 2 << 20  # most entries of one file, about
+PLACES = 1 << 22  # entries of a file that a word's number can tell apart
 # A-Z in lower case; white space that parts words becomes a space.
 PLAIN = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b" \xff "  # no UTF-8 text holds this byte

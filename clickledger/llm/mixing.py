@@ -66,5 +66,6 @@ def with_copies(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: ``docs`` with every row repeated, kept once or left out as its copies say."""
-    picked = with_copies(docs, **options).where("copies > 0")
-    return picked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    # The rows travel in one column, so that theirs can have any name.
+    picked = with_copies(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row")), **options).where("copies > 0")
+    return picked.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")

@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.session import stored
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = regex.compile(r"[\p{L}\p{M}\p{N}]+")  # with their vowel signs and accents, and digits
 # Up to three marks of ordinary prose beside a word, as speech has many of them.
@@ -158,6 +160,5 @@ def kept(m: str, model: LabelModel, threshold: float = 0.5) -> Column:
 
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` worth keeping, unchanged.  Null and empty texts are not."""
-    measured = docs.select(*docs.columns, measures(F.col("text")).alias("_measures"))
-    model = fit(docs.select(measures(F.col("text")).alias("_measures")), "_measures")
-    return measured.where(kept("_measures", model, threshold)).select(*docs.columns)
+    measured = stored(docs.select(F.struct(*docs.columns).alias("row"), measures(F.col("text")).alias("measures")), "measured")
+    return measured.where(kept("measures", fit(measured, "measures"), threshold)).select("row.*")

@@ -30,6 +30,7 @@ GRAM = 20  # bytes of the rolling hash
 BLOCK = 2 << 20  # bytes of text in a block; a longer document has one of its own
 SEGMENT = 1 << 20  # window starts that are parsed at once
 BUCKET = 8 << 20  # bytes of text for each task that looks up triggers or sorts phrases
+SUFFIXES = 1 << 19  # suffixes whose bytes are written out at once to be sorted
 LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
 BASE = 0x9E3779B97F4A7C15
 
@@ -113,26 +114,37 @@ def first_documents(items: np.ndarray, least: np.ndarray, length: int) -> list[n
     """For each phrase, the smallest document of every string of ``length`` bytes in it.
 
     ``least`` is the smallest document that has the phrase.  Sorts the suffixes of the distinct phrases
-    by their first ``length`` bytes.
+    by their first ``length`` bytes, a part of all suffixes at a time; equal ones are in the same part.
     """
     words, which = np.unique(items, return_inverse=True)
     of_word = np.full(len(words), LAST)
     np.minimum.at(of_word, which, least)
     rows = words.view(np.uint8).reshape(len(words), -1)
     count = rows[:, 0].astype(np.int64)
-    owner, ends = np.repeat(np.arange(len(words)), count), np.cumsum(count)
-    offset = np.arange(len(owner)) - np.repeat(ends - count, count)
-    suffixes = np.lib.stride_tricks.sliding_window_view(rows, length, axis=1)[owner, offset + 1]
-    order, starts = groups(np.ascontiguousarray(suffixes).view(f"V{length}").ravel())
+    owner, ends = np.repeat(np.arange(len(words), dtype=np.int32), count), np.cumsum(count)
+    offset = (np.arange(len(owner)) - np.repeat(ends - count, count)).astype(np.int16)
+    strings = np.lib.stride_tricks.sliding_window_view(rows, length, axis=1)
+    parts = 1 + len(owner) // SUFFIXES
+    part = (rows[owner, offset + 1] * 7 + rows[owner, offset + length // 2] * 31 + rows[owner, offset + length].astype(np.int64) * 113) % parts
     found = np.empty(len(owner), np.int64)
-    found[order] = np.repeat(np.minimum.reduceat(of_word[owner[order]], starts), np.diff(np.r_[starts, len(order)]))
+    for chosen in split(part, parts):
+        order, starts = groups(np.ascontiguousarray(strings[owner[chosen], offset[chosen] + 1]).view(f"V{length}").ravel())
+        chosen = chosen[order]
+        if len(chosen):
+            found[chosen] = np.repeat(np.minimum.reduceat(of_word[owner[chosen]], starts), np.diff(np.r_[starts, len(order)]))
     by_word = np.split(found, ends[:-1])
     return [by_word[w] for w in which]
 
 
+def split(bucket: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The places of each bucket's members, in one sort for all buckets."""
+    order = np.argsort(bucket, kind="stable")
+    return np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, equal digits of all values side by side."""
-    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
 
 
@@ -209,11 +221,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 if len(ids):
                     several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
                     hashes = p.trigger[order][starts]
-                    to = hashes % np.uint64(buckets)
-                    by = [np.flatnonzero(to == i) for i in np.unique(to)]
-                    yield pd.DataFrame({"bucket": [int(to[i[0]]) for i in by], "block": name,
-                                        "hashes": [squeeze(hashes[i]) for i in by], "several": [squeeze(several[i]) for i in by],
-                                        "one": [squeeze(np.minimum.reduceat(ids, starts)[i]) for i in by]})
+                    one = np.minimum.reduceat(ids, starts)
+                    by = {i: at for i, at in enumerate(split((hashes % np.uint64(buckets)).astype(np.int64), buckets)) if len(at)}
+                    yield pd.DataFrame({"bucket": [*by], "block": name, "hashes": [squeeze(hashes[at]) for at in by.values()],
+                                        "several": [squeeze(several[at]) for at in by.values()], "one": [squeeze(one[at]) for at in by.values()]})
 
     def look_up(f: pd.DataFrame) -> pd.DataFrame:
         lists = [restore(x, "u8") for x in f["hashes"]]
@@ -238,10 +249,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 p, items, which, bucket = b.shared(lists, length, buckets)
                 least = np.full(len(items), LAST)
                 np.minimum.at(least, which, b.ids[b.doc[p.first]])
-                by = [np.flatnonzero(bucket == i) for i in np.unique(bucket)]
-                yield pd.DataFrame({"bucket": [int(bucket[i[0]]) for i in by], "block": name,
-                                    "items": [pa.compress(items[i].tobytes(), codec="zstd", asbytes=True) for i in by],
-                                    "least": [squeeze(least[i]) for i in by]})
+                by = {i: at for i, at in enumerate(split(bucket, buckets)) if len(at)}
+                yield pd.DataFrame({"bucket": [*by], "block": name, "least": [squeeze(least[at]) for at in by.values()],
+                                    "items": [pa.compress(items[at].tobytes(), codec="zstd", asbytes=True) for at in by.values()]})
 
     def sort_suffixes(f: pd.DataFrame) -> pd.DataFrame:
         width = 2 * length - GRAM + 1
@@ -253,7 +263,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             at += n
         return pd.DataFrame({"block": f["block"], "first": [{"bucket": b, "ids": x} for b, x in zip(f["bucket"], out)]})
 
-    first = (known.mapInPandas(dictionary, "bucket long, block string, items binary, least binary")
+    first = (known.mapInPandas(dictionary, "bucket long, block string, least binary, items binary")
              .groupBy("bucket").applyInPandas(sort_suffixes, "block string, first struct<bucket: long, ids: binary>")
              .groupBy("block").agg(F.collect_list("first").alias("first")))
 
@@ -264,8 +274,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             count = items.view(np.uint8).reshape(len(items), -1)[:, 0].astype(np.int64) if len(items) else np.zeros(0, np.int64)
             ids, place = np.zeros(count.sum(), np.int64), np.cumsum(count) - count
             expand = lambda starts, n: np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            members = split(bucket, buckets)
             for answer in answers or ():
-                of = np.flatnonzero(bucket == answer["bucket"])
+                of = members[answer["bucket"]]
                 ids[expand(place[of], count[of])] = restore(answer["ids"], "i8")
             n = count[which]
             start = expand(p.first, n)

@@ -141,9 +141,12 @@ def keep_first(docs: DataFrame, shingle: int = 3, threshold: int = 2) -> DataFra
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     rows = found.join(first, "component").groupBy("doc_id", "text_key", same.alias("stays")).count()
     rows = stored(rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays", "count"), "copies")
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    single = docs.join(rows.where("not stays or count > 1"), match, "left_anti")
+    # The documents travel in one column, so that theirs can have any name.
+    packed = docs.select(F.struct(*docs.columns).alias("row"))
+    match = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
+    kept = packed.join(rows.where("not stays or count > 1"), match, "left_anti")
     repeated = rows.where("stays and count > 1")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"]))
+    if not repeated.isEmpty():
+        copies = packed.join(repeated, match, "left_semi").select("row", F.col("row.doc_id").alias("id"), F.col("row.text").alias("text"))
+        kept = kept.unionByName(copies.dropDuplicates(["id", "text"]).select("row"))
+    return kept.select("row.*")

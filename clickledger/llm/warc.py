@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,17 +162,15 @@ class LoserTree:
             self._play(i)
 
 
-def merge_sorted(frames):
-    """Merge the sorted stretches that arrive in ``frames`` into one order."""
-    parts = [f for f in frames if len(f)]
-    if not parts:
+def merge_sorted(batches):
+    """Merge the sorted stretches that arrive in ``batches`` into one order."""
+    rows = pa.Table.from_batches([b for b in batches if b.num_rows] or [pa.RecordBatch.from_pylist([])])
+    if not rows.num_rows:
         return
-    rows = pd.concat(parts, ignore_index=True)
-    keys = list(zip(*[rows[c] for c in ORDER], range(len(rows))))
+    keys = list(zip(*[rows.column(c).to_pylist() for c in ORDER], range(rows.num_rows)))
     cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
     order = [k[-1] for k in LoserTree([keys[a:b] for a, b in zip(cuts, cuts[1:])])]
-    for i in range(0, len(order), 10_000):
-        yield rows.iloc[order[i:i + 10_000]]
+    yield from rows.take(pa.array(order)).to_batches(10_000)
 
 
 def capture_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,4 +179,4 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
     Key ranges include time, file and offset, so even the history of a single busy URL is spread.
     """
     runs = stored(read_runs(spark, folder), "index-runs")
-    return runs.repartitionByRange(*ORDER).mapInPandas(merge_sorted, ENTRY)
+    return runs.repartitionByRange(*ORDER).mapInArrow(merge_sorted, ENTRY)

@@ -68,6 +68,26 @@ def test_repeated_passages_against_brute_force(docs):
     assert repeats.repeated_spans(docs([])).count() == 0
 
 
+def test_texts_that_share_nothing_or_little_over_many_buckets(docs, monkeypatch):
+    rng = random.Random(7)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    apart = [(1, text(300)), (2, text(400)), (3, None)]
+    monkeypatch.setattr(repeats, "BUCKET", 200)
+    passage = text(70)
+    for rows in (apart, [(i, text(80)) for i in range(20)] + [(30, passage), (31, text(9) + passage + text(5))]):
+        cut = repeats.repeated_spans(docs(rows).repartition(2))
+        assert sorted((str(r.doc_id), bytes(r.kept), len(r.spans)) for r in cut.collect()) == brute_repeats(rows)
+
+
+def test_suffixes_sorted_in_parts_give_the_same(monkeypatch):
+    data = np.frombuffer(("".join(random.Random(1).choices("ab", k=300)) * 4).encode(), np.uint8)
+    items, _ = repeats.phrases(data, repeats.parse(data, np.zeros(len(data), np.int64), 50), 50)
+    least = np.arange(len(items))[::-1]
+    whole = repeats.first_documents(items, least, 50)
+    monkeypatch.setattr(repeats, "SUFFIXES", 16)
+    assert all((a == b).all() for a, b in zip(whole, repeats.first_documents(items, least, 50), strict=True))
+
+
 def test_cuts_drop_halves_of_characters_and_nothing_else(spark, docs):
     # The second text has a replacement character of its own; the cut ends inside its last letter.
     rows = [(1, "a" * 60 + "é"), (2, "x\ufffd " + "a" * 60 + "è, y"), (3, None)]
