@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from clickledger.llm.memory import give_back
 from clickledger.session import stored
 
 SLOTS = 4096  # the rank map is kept in slots by checksum, so that a lookup compares a dozen keys
@@ -160,12 +161,13 @@ def merge_queue(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 def common_words(docs: DataFrame, most: int) -> DataFrame:
     """The ``most`` most frequent words of all texts that the fold can take."""
     def count(frames):
+        give_back()
         seen: Counter[str] = Counter()
         for f in frames:
             for text in f["text"]:
                 for words in words_of(text):
                     seen.update(words)
-                if len(seen) > 500_000:
+                if len(seen) > 200_000:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen.clear()
         yield pd.DataFrame(seen.items(), columns=["word", "n"]).astype({"word": str, "n": int})
@@ -199,6 +201,7 @@ def encode(docs: DataFrame, rank_file: str, most_words: int = 100_000) -> DataFr
     names = [c for c in docs.columns if c != "token_ids"]
 
     def assemble(batches):
+        give_back()
         ids_of = Coded(*shared.value).__getitem__
         for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             found = [b"".join(b"".join(map(ids_of, words)) for words in words_of(t)) for t in batch.column("text").to_pylist()]

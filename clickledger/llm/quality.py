@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.memory import give_back
 from clickledger.session import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,6 +90,7 @@ def measures(text: Column) -> Column:
     """``measure`` of every text, as a struct."""
     @F.pandas_udf(", ".join(f"{k} {v}" for k, v in MEASURES.items()))
     def measured(texts: pd.Series) -> pd.DataFrame:
+        give_back()
         return pd.DataFrame([measure(t) for t in texts], columns=list(MEASURES))
     return measured(text)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
+from clickledger.llm.memory import give_back
 from clickledger.session import stored
 
 GRAM = 20  # bytes of the rolling hash
@@ -188,6 +189,7 @@ class Block:
 def pack(batches):
     """Blocks of about ``BLOCK`` bytes of text, as compressed Arrow data."""
     for batch in batches:
+        give_back()
         ends = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
         cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
@@ -227,6 +229,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                                         "several": [squeeze(several[at]) for at in by.values()], "one": [squeeze(one[at]) for at in by.values()]})
 
     def look_up(f: pd.DataFrame) -> pd.DataFrame:
+        give_back()
         lists = [restore(x, "u8") for x in f["hashes"]]
         order, starts = groups(np.concatenate(lists))
         several = np.concatenate([restore(x, "?") for x in f["several"]])[order]
@@ -254,6 +257,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                                     "items": [pa.compress(items[at].tobytes(), codec="zstd", asbytes=True) for at in by.values()]})
 
     def sort_suffixes(f: pd.DataFrame) -> pd.DataFrame:
+        give_back()
         width = 2 * length - GRAM + 1
         least = [restore(x, "i8") for x in f["least"]]
         items = [np.frombuffer(pa.decompress(x, len(n) * width, codec="zstd", asbytes=True), f"V{width}") for x, n in zip(f["items"], least)]
@@ -268,6 +272,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
              .groupBy("block").agg(F.collect_list("first").alias("first")))
 
     def cut(batches):
+        give_back()
         for packed, lists, answers in (x for batch in batches for x in zip(*[batch.column(c).to_pylist() for c in ("rows", "shared", "first")])):
             b = Block.load(packed)
             p, items, which, bucket = b.shared(lists, length, buckets)

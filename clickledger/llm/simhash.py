@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.memory import give_back
 from clickledger.operators.graph import components
 from clickledger.session import stored
 
@@ -47,6 +48,7 @@ def fingerprints(text: Column, shingle: int) -> Column:
     """``fingerprint`` of every text, as a signed 64-bit number."""
     @F.pandas_udf("long")
     def printed(texts: pd.Series) -> pd.Series:
+        give_back()
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
     return printed(text)
 
