@@ -26,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of fifty bytes or more that an earlier document has; ``n_chars`` follows the text."""
-    cut = repeats.repeated_spans(docs, jobs.PASSAGE_BYTES)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]  # in one column, so that they can have any name
+    cut = repeats.repeated_spans(docs.select("doc_id", "text", F.struct("doc_id", *others).alias("others")), jobs.PASSAGE_BYTES)
 
     @F.pandas_udf("string")
     def left(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -38,8 +39,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
                 at = end
             out.append("".join(parts))
         return pd.Series(out, dtype=object)
-    cut = cut.withColumn("text", F.when(F.size("spans") > 0, left("text", "spans")).otherwise(F.col("text")))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = F.when(F.size("spans") > 0, left("text", "spans")).otherwise(F.col("text"))
+    kept = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    cut = cut.select("doc_id", text.alias("text"), "others")
+    return cut.select(*[kept.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
