@@ -58,19 +58,60 @@ def offset_ranges(envelopes: DataFrame, batch_seconds: int = 4) -> DataFrame:
                  F.count_distinct("offset").alias("messages")))
 
 
+def offset_spans(envelopes: DataFrame) -> DataFrame:
+    """Per partition: the range its offsets span, and how many different ones there are.
+
+    Offsets are counted as bits of a map, so the shuffle carries one bit for each, however often it was delivered.
+    """
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("offset"))
+    maps = (envelopes.groupBy("topic", F.col("partition").cast("bigint").alias("partition"), F.bitmap_bucket_number("offset").alias("_map"))
+            .agg(F.min("offset").alias("from_offset"), F.max("offset").alias("_last"), F.bitmap_count(bits).alias("messages")))
+    return maps.groupBy(*PART).agg(F.min("from_offset").alias("from_offset"), (F.max("_last") + 1).alias("until_offset"),
+                                   F.sum("messages").alias("messages"))
+
+
 def new_ranges(batch: DataFrame, covered: DataFrame) -> DataFrame:
     """Runs of consecutive offsets of one micro-batch that no range of the ledger ``covered`` holds yet.
 
-    A redelivered copy in a later batch adds nothing, so every consumed offset is covered once.
+    A redelivered copy in a later batch adds nothing, so every consumed offset is covered once.  A partition
+    whose offsets follow each other beyond what is covered, as most do, needs no look at single offsets.
     """
-    runs = ledger_coverage_intervals(covered).select(*schemas.LEDGER_COLUMNS).alias("c")
-    o = batch.select("topic", F.col("partition").cast("bigint").alias("partition"), "offset").distinct().alias("o")
+    spans = offset_spans(batch).alias("s")
+    meets = ((F.col("s.topic") == F.col("c.topic")) & (F.col("s.partition") == F.col("c.partition"))
+             & (F.col("c.from_offset") < F.col("s.until_offset")) & (F.col("s.from_offset") < F.col("c.until_offset")))
+    again = spans.join(covered.alias("c"), meets, "left_semi").select(*PART, F.lit(True).alias("again"))
+    rows = spans.join(again, PART, "left").collect()  # one row per partition
+    plain = [r for r in rows if not r["again"] and r["messages"] == r["until_offset"] - r["from_offset"]]
+    whole = batch.sparkSession.createDataFrame([tuple(r[c] for c in schemas.LEDGER_COLUMNS) for r in plain], schemas.LEDGER)
+    others = [(r["topic"], r["partition"]) for r in rows if r not in plain]
+    if not others:
+        return whole
+    mixed = F.lit(False)
+    for topic, partition in others:
+        mixed = mixed | ((F.col("topic") == topic) & (F.col("partition") == partition))
+    runs = merge_ranges(covered.where(mixed)).alias("c")
+    o = batch.where(mixed).select("topic", F.col("partition").cast("bigint").alias("partition"), "offset").distinct().alias("o")
     held = ((F.col("o.topic") == F.col("c.topic")) & (F.col("o.partition") == F.col("c.partition"))
             & (F.col("o.offset") >= F.col("c.from_offset")) & (F.col("o.offset") < F.col("c.until_offset")))
-    single = o.join(runs, held, "left_anti").select(*PART, F.col("offset").alias("from_offset"), (F.col("offset") + 1).alias("until_offset"))
+    return whole.unionByName(offset_runs(o.join(runs, held, "left_anti").select(*PART, "offset")))
+
+
+def offset_runs(offsets: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive offsets as ranges."""
+    single = offsets.select(*PART, F.col("offset").alias("from_offset"), (F.col("offset") + 1).alias("until_offset"))
     return ledger_coverage_intervals(single).select(*schemas.LEDGER_COLUMNS)
 
 
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Maximal runs covered by ranges that are few per partition, as those of a merged ledger are."""
+    ordered = Window.partitionBy(*PART).orderBy("from_offset", "until_offset")
+    reach = F.max("until_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("from_offset") > reach, F.lit(True)).cast("int")
+    run = F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranges.where("from_offset < until_offset").withColumn("_opens", opens).withColumn("_run", run).groupBy(*PART, "_run")
+            .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")).select(*schemas.LEDGER_COLUMNS))
+
+
 # Ranges are audited in buckets of this many offsets (by from_offset).
 DEFAULT_BUCKET_OFFSETS = 1 << 20
 

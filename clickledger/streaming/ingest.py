@@ -6,18 +6,20 @@ Every micro-batch is written in this order, each step safe to repeat:
    ``(product_id, time_stamp)``, written to ``activities/run=<r>/batch=<b>``
    with their ``partition`` and ``offset``;
 2. **rejects** -- rejected envelopes with their reason, one row per offset;
-3. **ledger** -- the batch's ``[from, until)`` range per partition.
+3. **ledger** -- the batch's ``[from, until)`` range per partition;
+4. **coverage** -- all that the ledger covers by then, as merged ranges.  The next batch reads only this,
+   so its cost does not depend on how many batches came before.
 
 Writes overwrite the batch's own folder, so a batch that Structured Streaming
 replays after a failure (same id, same rows) rewrites the same files.  The ledger
-goes last, so a range is never recorded for data that was not stored.  Readers
+follows the data, so a range is never recorded for data that was not stored.  Readers
 resolve the activity table across batches and runs: the highest offset, then
 partition, wins; rows of a base table (the table as it stood before) lose to any
 message row.
 
 The run id lives in the checkpoint folder.  A restart with the same checkpoint
 continues the run; a new checkpoint starts a new run whose batch ids restart at
-0 without overwriting earlier runs.
+0 without overwriting earlier runs.  One job at a time may write below a root.
 """
 
 from __future__ import annotations
@@ -77,6 +79,7 @@ class IngestJob:
         self.topic = topic
         self.hook = hook
         self.run_id = run_id_for(spark, checkpoint)
+        self._last: int | None = None  # the last batch that this object finished
         # Each checkpoint has a query of its own, so several ingests can run in one session.
         self.query_name = f"{query_name}-{self.run_id}"
         if not fs.exists(spark, f"{checkpoint.rstrip('/')}/offsets") and fs.exists(spark, f"{self.root}/activities/run={self.run_id}"):
@@ -89,6 +92,17 @@ class IngestJob:
         if self.hook is not None:
             self.hook(name, batch_id)
 
+    def _covered(self, batch_id: int) -> DataFrame:
+        """What the ledger covers without this batch, as merged ranges.
+
+        The first batch after a start reads the whole ledger, which other jobs may have added to since.
+        """
+        if self._last == batch_id - 1:
+            return self.spark.read.schema(schemas.LEDGER).parquet(self._folder("coverage", self._last))
+        earlier = [x for x in _batch_folders(self.spark, self.root, "ledger") if x != f"run={self.run_id}/batch={batch_id:010d}"]
+        return off.ledger_coverage_intervals(_read_batches(self.spark, self.root, "ledger", schemas.LEDGER, names=earlier)).select(
+            *schemas.LEDGER_COLUMNS)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         mine = spread(batch.where(F.col("topic") == self.topic))
         decoded = msg.decode_messages(mine, keep=["topic", "partition", "offset", "value"]).persist()
@@ -103,10 +117,12 @@ class IngestJob:
                        .dropDuplicates(ID))
             rejects.write.mode("overwrite").parquet(self._folder("rejects", batch_id))
             self._step("rejects", batch_id)
-            earlier = [x for x in _batch_folders(self.spark, self.root, "ledger") if x != f"run={self.run_id}/batch={batch_id:010d}"]
-            covered = _read_batches(self.spark, self.root, "ledger", schemas.LEDGER, names=earlier)
+            covered = self._covered(batch_id)
             off.new_ranges(decoded, covered).write.mode("overwrite").parquet(self._folder("ledger", batch_id))
             self._step("ledger", batch_id)
+            taken = self.spark.read.schema(schemas.LEDGER).parquet(self._folder("ledger", batch_id))
+            off.merge_ranges(covered.unionByName(taken)).coalesce(1).write.mode("overwrite").parquet(self._folder("coverage", batch_id))
+            self._last = batch_id
         finally:
             decoded.unpersist()
 

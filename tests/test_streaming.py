@@ -190,3 +190,20 @@ def test_watermarked_windows_match_within_horizon(spark, landing, tmp_path):
         ingest.run_until_caught_up(q)
         results.append(sorted(table.read(agg.schema).collect()))
     assert results[0] == results[1] and results[0]
+
+
+def test_a_batch_reads_only_what_the_last_one_left(spark, tmp_path, monkeypatch):
+    """The cost of a batch must not grow with the batches before it.  The messages are made up and all rejected."""
+    job = ingest.IngestJob(spark, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    rows = lambda offsets: spark.createDataFrame([(None, bytearray(b"x"), schemas.MAIN_TOPIC, p, o, None, 0) for o in offsets for p in (0, 1)],
+                                                 schemas.ENVELOPE)
+    job.write_batch(rows([5, 6]), 0)
+    monkeypatch.setattr(ingest, "_batch_folders", lambda *_: pytest.fail("listed all earlier batches"))
+    for batch, offsets in enumerate(([7, 8], [8, 9, 9], [12, 10], [11, 3]), start=1):
+        job.write_batch(rows(offsets), batch)
+        covered = spark.read.parquet(job._folder("coverage", batch)).collect()
+        assert len(covered) <= 4
+    assert {tuple(r)[1:] for r in covered} == {(p, a, b) for p in (0, 1) for a, b in ((3, 4), (5, 13))}
+    monkeypatch.undo()
+    ledger = ingest.read_ledger(spark, job.root)
+    assert ledger.selectExpr("sum(until_offset - from_offset)").first()[0] == 2 * 9
