@@ -53,6 +53,31 @@ def promo_efficiency(a: DataFrame) -> DataFrame:
             .withColumn("lift", F.col("discounted_rate") - F.col("full_price_rate")))
 
 
+def promo_lift_certainty(a: DataFrame, deviations: float = 1.959964) -> DataFrame:
+    """Per product: the lift of action-2 rates by discounts, and the range that holds it in 95% of redraws of the shoppers.
+
+    Activities of one shopper are not independent, so each shopper's part in the lift counts as one
+    draw.  The range follows from the variance of those parts; all sums are taken in one pass.  It is null
+    where the product lacks discounted or full-price activities.
+    """
+    disc, a2 = (F.col("product_discount_pct") + F.col("cart_discount_pct")) > 0, F.col("action_code") == 2
+    of = {"d": F.count_if(disc), "da": F.count_if(disc & a2), "f": F.count_if(~disc), "fa": F.count_if(~disc & a2)}
+    per = a.groupBy("product_id", "user_id").agg(*[v.cast("double").alias(k) for k, v in of.items()])
+    names = list(of)
+    sums = per.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in names],
+                                         *[F.sum(F.col(x) * F.col(y)).alias(f"{x}_{y}") for i, x in enumerate(names) for y in names[i:]])
+    c = F.col
+    rate = {g: c(f"{g}a") / F.nullif(c(g), F.lit(0.0)) for g in "df"}
+    square = lambda g: (c(f"{g}a_{g}a") - 2 * rate[g] * c(f"{g}_{g}a") + rate[g] ** 2 * c(f"{g}_{g}")) / c(g) ** 2
+    cross = (c("da_fa") - rate["f"] * c("da_f") - rate["d"] * c("d_fa") + rate["d"] * rate["f"] * c("d_f")) / (c("d") * c("f"))
+    both = (c("d") > 0) & (c("f") > 0)
+    lift = F.when(both, rate["d"] - rate["f"])
+    away = F.when(both, deviations * F.sqrt(F.greatest(square("d") + square("f") - 2 * cross, F.lit(0.0))))
+    return sums.select("product_id", lift.alias("lift"), away.alias("_away")).select(
+        "product_id", "lift", F.when(c("lift").isNotNull(), F.greatest(c("lift") - c("_away"), F.lit(-1.0))).alias("low"),
+        F.when(c("lift").isNotNull(), F.least(c("lift") + c("_away"), F.lit(1.0))).alias("high"))
+
+
 def promo_margin_impact(a: DataFrame) -> DataFrame:
     """Per product, what its action-2 activities earn with and without discounts, and what the discounts cost.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import analytics as an
-from clickledger.operators import sessions
+from clickledger.operators import audience, discounts, journeys, sessions
 from clickledger.operators import sketches as sk
 from clickledger.plans.ingest import activities
+from clickledger.session import stored
 from clickledger.sql import with_activity
 
 # Point read of one product's day on the clustered table: product 1085 on
@@ -112,6 +113,36 @@ def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_conversion(activities(spark, folder))
 
 
+def promo_lift_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the lift of action-2 rates by discounts and the range it lies in with 95% certainty."""
+    return an.promo_lift_certainty(activities(spark, folder))
+
+
+def promo_discount_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the discounts that should earn the most margin within the discount budget."""
+    return discounts.promo_discount_plan(stored(activities(spark, folder), "activities"))
+
+
+def referrer_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per referrer, its share of the action-2 activities along shoppers' paths."""
+    return journeys.referrer_attribution(stored(activities(spark, folder), "activities"))
+
+
+def time_to_action2(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of shoppers still without action 2, by hours since their first activity."""
+    return journeys.time_to_action2(stored(activities(spark, folder), "activities"))
+
+
+def products_used_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others that share the most sessions with it."""
+    return journeys.products_used_together(stored(activities(spark, folder), "activities"))
+
+
+def referrer_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date and referrer: shoppers, returning ones and those who also came another way, from stored summaries."""
+    return audience.referrer_audience(stored(audience.daily_shoppers(activities(spark, folder)), "daily-shoppers"))
+
+
 # SQL statements (DuckDB) of what the exact reports above return, used to check them.
 
 ACTION2 = "CAST(sum(CASE WHEN action_code = 2 THEN 1 ELSE 0 END) AS BIGINT)"
@@ -229,3 +260,29 @@ FROM (
         FROM (SELECT *, lag(time_stamp) OVER (PARTITION BY user_id ORDER BY time_stamp) AS prev FROM activity))
     GROUP BY user_id, session)
 GROUP BY first_referrer""")
+
+TIME_TO_ACTION2_SQL = with_activity("""
+, firsts AS (SELECT user_id, min(time_stamp) AS since, arg_min(product_discount_pct + cart_discount_pct > 0, (time_stamp, product_id)) AS discounted_first,
+                    min(time_stamp) FILTER (action_code = 2) AS acted FROM activity GROUP BY user_id),
+hours AS (SELECT discounted_first, acted IS NOT NULL AS event,
+                 CAST((coalesce(acted, (SELECT max(time_stamp) FROM activity))::HUGEINT - since) // 3600000 AS BIGINT) AS elapsed_hours FROM firsts),
+counts AS (SELECT discounted_first, elapsed_hours, count(*) AS n, count(*) FILTER (event) AS events FROM hours GROUP BY ALL),
+risk AS (SELECT *, CAST(sum(n) OVER (PARTITION BY discounted_first ORDER BY elapsed_hours DESC) AS BIGINT) AS at_risk FROM counts)
+SELECT discounted_first, elapsed_hours, at_risk, events,
+       product(1 - events / at_risk) OVER (PARTITION BY discounted_first ORDER BY elapsed_hours) AS survival
+FROM risk WHERE events > 0""")
+
+PRODUCTS_USED_TOGETHER_SQL = with_activity("""
+, gaps AS (SELECT *, lag(time_stamp) OVER (PARTITION BY user_id ORDER BY time_stamp) AS prev FROM activity),
+numbered AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_stamp - prev >= 1800000 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY user_id ORDER BY time_stamp ROWS UNBOUNDED PRECEDING) AS session FROM gaps),
+used AS (SELECT DISTINCT user_id, session, product_id FROM numbered),
+total AS (SELECT count(*) AS sessions FROM (SELECT DISTINCT user_id, session FROM used)),
+alone AS (SELECT product_id, count(*) AS sessions FROM used GROUP BY product_id),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS together
+          FROM used a JOIN used b USING (user_id, session) WHERE a.product_id <> b.product_id GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY together DESC, other_product_id) AS INTEGER) AS rank FROM pairs)
+SELECT r.product_id, r.rank, r.other_product_id, r.together, r.together / t.sessions AS support, r.together / p.sessions AS confidence,
+       r.together * t.sessions / (p.sessions * o.sessions) AS lift
+FROM ranked r CROSS JOIN total t JOIN alone p ON p.product_id = r.product_id JOIN alone o ON o.product_id = r.other_product_id
+WHERE r.rank <= 5""")

@@ -18,7 +18,7 @@ from clickledger.session import work_dir
 from clickledger.sources import streams, tables
 from clickledger.sql import STORE_COLUMNS, with_activity
 from clickledger.streaming import aggregates, ingest
-from clickledger.streaming.aggregates import SnapshotTable, accepted_records, dedup_envelopes, start_update_query
+from clickledger.streaming.aggregates import SnapshotTable, accepted_records, dedup_by_offset_map, start_update_query
 from clickledger.streaming.lines import LineIngestJob
 
 MAIN = schemas.MAIN_TOPIC
@@ -80,7 +80,7 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_by_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Drop redelivered envelopes from the stream of all topics."""
-    env = dedup_envelopes(envelope_stream(spark, folder, topic=None))
+    env = dedup_by_offset_map(envelope_stream(spark, folder, topic=None))
     out = work_dir(spark, "dedup")
     _sink_parquet(env, out, "dedup")
     return spark.read.schema(env.schema).parquet(out)

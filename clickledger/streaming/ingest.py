@@ -187,11 +187,13 @@ def _tagged_rows(spark: SparkSession, root: str, base: DataFrame | None, names:
     return tagged
 
 
-def read_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+def read_activities(spark: SparkSession, root: str, base: DataFrame | None = None, columns: list[str] = schemas.STORE_COLUMNS) -> DataFrame:
     """The activity table: the compacted base and every later batch, resolved per key,
-    over an optional base table (the table as it stood before the messages)."""
+    over an optional base table (the table as it stood before the messages).
+
+    ``STORE_WITH_POSITION`` as ``columns`` adds each row's partition and offset."""
     return upsert.resolve_latest(_tagged_rows(spark, root, base), schemas.ACTIVITY_KEY,
-                                 ["_src", "offset", "partition"], columns=schemas.STORE_COLUMNS)
+                                 ["_src", "offset", "partition"], columns=columns)
 
 
 def compact_activities(spark: SparkSession, root: str, base: DataFrame | None = None) -> str:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickledger.plans import ingest, layouts, ledger, promotions, reports, streams
+from clickledger.plans import ingest, layouts, ledger, promotions, reports, serving, streams
 from compare import diff, duck
 
 CHECKS = [
@@ -37,6 +37,11 @@ CHECKS = [
     (reports, "promo_lift_by_referrer", "PROMO_LIFT_BY_REFERRER_SQL"),
     (reports, "referrer_spellings", "REFERRER_SPELLINGS_SQL"),
     (reports, "session_conversion", "SESSION_CONVERSION_SQL"),
+    (reports, "time_to_action2", "TIME_TO_ACTION2_SQL"),
+    (reports, "products_used_together", "PRODUCTS_USED_TOGETHER_SQL"),
+    (serving, "skipped_message_repair", "SKIPPED_MESSAGE_REPAIR_SQL"),
+    (serving, "lambda_referrer_view", "LAMBDA_REFERRER_VIEW_SQL"),
+    (serving, "shopper_erasure", "SHOPPER_ERASURE_SQL"),
     (promotions, "price_catalog", "PRICE_CATALOG_SQL"),
     (promotions, "price_lookup", "PRICE_LOOKUP_SQL"),
     (promotions, "product_discount", "PRODUCT_DISCOUNT_SQL"),
