@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.memory import give_back
 from clickledger.llm.repeats import BASE, BYTES, mixed
 from clickledger.session import stored, work_dir
 
 PIECE = 4 << 20  # bytes of text that a worker looks at together; a longer text is a piece of its own
-FILE = 2 << 20  # most entries of one file, about
-PLACES = 1 << 22  # entries of a file that a word's number can tell apart
+FILE = 1 << 20  # most entries of one file, about
+PLACES = 1 << 21  # entries of a file that a word's number can tell apart
 # A-Z in lower case; white space that parts words becomes a space.
 PLAIN = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b" \xff "  # no UTF-8 text holds this byte
@@ -42,9 +43,14 @@ def tokens(texts: list[bytes]) -> np.ndarray:
     edge = np.flatnonzero(np.diff(np.r_[False, word, False]))
     first, last = edge[::2], edge[1::2]
     # A word's hash is its part of a running polynomial, moved back to the first place.
-    power = lambda base: np.multiply.accumulate(np.full(len(data), base, np.uint64))
-    so_far = np.r_[np.uint64(0), np.cumsum(BYTES[data] * power(BASE))]
-    return mixed((so_far[last] - so_far[first]) * power(pow(BASE, -1, 1 << 64))[first]).view(np.int64)
+    power = np.full(len(data), BASE, np.uint64)
+    so_far = BYTES[data]
+    so_far *= np.multiply.accumulate(power, out=power)
+    np.cumsum(so_far, out=so_far)
+    power[:] = pow(BASE, -1, 1 << 64)
+    np.multiply.accumulate(power, out=power)
+    before = np.where(first > 0, so_far[first - 1], np.uint64(0))
+    return mixed((so_far[last - 1] - before) * power[first]).view(np.int64)
 
 
 LAST = tokens([b""])[0]
@@ -85,14 +91,18 @@ class Files:
     def write(rows: DataFrame, file: Column, files: int, folder: str) -> Files:
         """Save ``rows`` by file, values of the same ``key`` added up."""
         def save(table: pa.Table) -> pa.Table:
+            give_back()
             at, names = table.column("file")[0].as_py(), [c for c in table.column_names if c not in ("key", "file")]
-            table = table.group_by("key").aggregate([(c, "sum") for c in names]).select(["key", *[f"{c}_sum" for c in names]])
-            table = table.rename_columns(["key", *names]).sort_by("key").combine_chunks()
+            key = table.column("key").to_numpy()
+            order = np.argsort(key)
+            key = key[order]
+            new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            table = pa.table({"key": key[new]} | {c: np.add.reduceat(table.column(c).to_numpy()[order], new, dtype=np.int64) for c in names})
             path = f"{folder}/{at}-{uuid4().hex}.arrow"  # a repeated task writes a file of its own
             with pa.ipc.new_file(path, table.schema) as out:
                 out.write_table(table)
             return pa.table({"file": pa.array([at], pa.int64()), "path": [path]})
-        written = stored(rows.withColumn("file", file.cast("long")).groupBy("file").applyInArrow(save, "file long, path string"), "model-files")
+        written = stored(rows.withColumn("file", file.cast("int")).groupBy("file").applyInArrow(save, "file long, path string"), "model-files")
         paths = {r["file"]: r["path"] for r in written.collect()}
         return Files([paths.get(i) for i in range(files)])
 
@@ -184,24 +194,26 @@ def fit(docs: DataFrame) -> Model:
 
     def distinct(keys: np.ndarray) -> pa.RecordBatch:
         key, n = np.unique(keys, return_counts=True)
-        return pa.RecordBatch.from_pydict({"key": pa.array(key), "n": pa.array(n)})
+        return pa.RecordBatch.from_pydict({"key": pa.array(key), "n": pa.array(n, pa.int32())})
 
     def words(batches):
+        give_back()
         for batch in batches:
             yield from (distinct(tokens(part)) for part in pieces(batch.column("text").to_pylist()))
-    counted = stored(texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    counted = stored(texts.mapInArrow(words, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")), "words")
     different, size = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     files = 1 + different // FILE
     vocabulary = Files.write(counted, Files.of(F.col("key"), files), files, folder("words"))
 
     def pairs(batches):
+        give_back()
         for batch in batches:
             for part in pieces(batch.column("text").to_pylist()):
                 word, at = np.unique(tokens(part), return_inverse=True)
                 place = vocabulary.find(word)
                 yield distinct(pair(place[np.r_[np.searchsorted(word, LAST), at[:-1]]], place[at]))
     many = 1 + size // FILE
-    linked = Files.write(texts.mapInArrow(pairs, "key long, n long"), Files.of(F.col("key"), many), many, folder("pairs"))
+    linked = Files.write(texts.mapInArrow(pairs, "key long, n int"), Files.of(F.col("key"), many), many, folder("pairs"))
 
     sides = ["followed", "ones", "twos", "more", "preceded"]
 
