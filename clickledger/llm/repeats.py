@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from clickledger.llm.memory import give_back
 from clickledger.session import stored
@@ -201,13 +201,14 @@ def pack(batches):
                                                   "rows": [sink.getvalue().to_pybytes()]})
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the bytes left, and ``spans``, the start and end of every removed run.
 
     A byte is removed if a string of ``length`` bytes (32 to 256) that covers it also starts in a document
     with a smaller doc_id; strings are judged on the input and never cross documents.  A null text is
     empty.  A row without doc_id comes after all others; rows that share a doc_id do not affect each
-    other.  Input columns named kept or spans are replaced.
+    other.  Input columns named kept or spans are replaced.  With ``as_text``, ``kept`` is text, without the
+    halves of characters that a removed run splits.
     """
     rows = docs.drop("kept", "spans")
     blocks = stored(rows.mapInArrow(pack, "block string, size long, rows binary"), "text-blocks")
@@ -291,14 +292,16 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             np.add.at(change, start + length, -1)
             gone = np.cumsum(change[:-1]) > 0
             kept, spans, at = [], [], 0
+            whole = lambda own, edges: "".join(own[a:b].tobytes().decode(errors="ignore") for a, b in np.r_[0, edges, len(own)].reshape(-1, 2))
             for size in b.sizes:
                 own = gone[at:at + size]
                 edges = np.flatnonzero(np.diff(np.r_[False, own, False]))
                 spans.append(edges.reshape(-1, 2).tolist())
-                kept.append(b.data[at:at + size][~own].tobytes())
+                text = b.data[at:at + size]
+                kept.append(whole(text, edges) if as_text else text[~own].tobytes())
                 at += size
-            yield pa.RecordBatch.from_arrays([*b.rows.columns, pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
+            yield pa.RecordBatch.from_arrays([*b.rows.columns, pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(spans, pa.list_(pa.list_(pa.int64())))],
                                              [*b.rows.schema.names, "kept", "spans"])
 
-    schema = rows.select("*").schema.add("kept", BinaryType()).add("spans", ArrayType(ArrayType(LongType())))
+    schema = rows.select("*").schema.add("kept", StringType() if as_text else BinaryType()).add("spans", ArrayType(ArrayType(LongType())))
     return known.join(first, "block", "left").select("rows", "shared", "first").mapInArrow(cut, schema)
