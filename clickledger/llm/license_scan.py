@@ -8,7 +8,7 @@ bounded-error matching checks the notice around it and gives the edits and the s
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -52,6 +52,18 @@ def free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
     return i == 0 or taken[i - 1][1] <= start
 
 
+def gaps(taken: list[tuple[int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that no place in ``taken``, sorted and apart from each other, covers."""
+    i = bisect_left(taken, (start,))
+    i -= i > 0 and taken[i - 1][1] > start
+    while i < len(taken) and taken[i][0] < end:
+        if taken[i][0] > start:
+            yield start, taken[i][0]
+        start, i = taken[i][1], i + 1
+    if start < end:
+        yield start, end
+
+
 class Scanner:
     """Finds notices in a text of single-spaced lower-case words."""
 
@@ -88,8 +100,9 @@ class Scanner:
             taken[n].append((start, end))
         found = set()
         for (n, start), end in near.items():
-            if free(taken[n], start, end) and (hit := self.patterns[n].search(line, start, end)):
-                found.add((n, *hit.span(), max(1, sum(hit.fuzzy_counts))))  # unchanged inside longer words: one edit
+            for a, b in gaps(taken[n], start, end):
+                if b - a >= len(self.notices[n].phrase) - self.notices[n].edits and (hit := self.patterns[n].search(line, a, b)):
+                    found.add((n, *hit.span(), max(1, sum(hit.fuzzy_counts))))  # unchanged inside longer words: one edit
         for span in sorted(found, key=lambda x: (x[3], x)):  # of overlapping places the closest stays
             n, start, end, _ = span
             if free(taken[n], start, end):

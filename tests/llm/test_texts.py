@@ -114,6 +114,12 @@ def test_notices_exact_and_edited(docs):
     assert license_scan.scan(docs([])).count() == 0
 
 
+def test_a_near_notice_beside_an_exact_one_is_found():
+    scanner = license_scan.Scanner(license_scan.NOTICES)
+    line = "all rights reserved all rights reservd all rights reserved"
+    assert [(a, b, edits) for _, a, b, edits in scanner.spans(line)] == [(0, 19, 0), (20, 38, 1), (39, 58, 0)]
+
+
 def plain_print(text, k=3):
     words = (text or "").split()
     parts = [" ".join(words[i:i + k]) for i in range(len(words) - k + 1)] or ([" ".join(words)] if words else [])
