@@ -142,6 +142,7 @@ def test_recommendations_exact_and_useful(spark, data_root):
     later = a_.where(F.col("time_stamp") >= PROPENSITY_SPLIT_MS)
     seg = m.user_segments(train).select("user_id", "segment").cache()
     recs = recommend_by_segment(train, seg, k=10).cache()
+    assert set(recs.collect()) == set(recommend_by_segment(train, seg, k=10, page=3).collect())
     seen = train.select("user_id", "product_id").distinct()
     assert recs.join(seen, ["user_id", "product_id"]).count() == 0
     assert recs.groupBy("user_id").count().where(F.col("count") > 10).count() == 0
