@@ -5,7 +5,9 @@ smallest node of its component.  Each step is one aggregation and one join, and
 longest path roughly halves per pair of steps, so rounds grow with the logarithm of
 the longest chain.  There is no limit on the rounds: the rewriting always ends.
 Every round is written to the shared checkpoint folder, which cuts the lineage and
-survives the loss of an executor.
+survives the loss of an executor.  So is the smallest neighbour of every node, before the
+edges meet it: the join then reads two plain tables, and Spark either broadcasts the
+smaller one or splits the edges of a node that has very many.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from clickledger.session import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "least")
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "least")
     moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
