@@ -174,7 +174,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
                 rows += [(query, vector, leaves, shelf) for shelf, leaves in by_shelf.items()]
             yield pd.DataFrame(rows, columns=["query_id", "vector", "leaves", "shelf"])
 
-    asked = stored(valid(queries, id_column, vector_column).distinct().mapInPandas(
+    # Queries are few bytes but much work, so their number of partitions is fixed: by size, Spark would give them all to one task.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asked = stored(valid(queries, id_column, vector_column).distinct().repartition(spread, "id").mapInPandas(
         route, "query_id long, vector array<double>, leaves array<long>, shelf long"), "queries")
     places = F.broadcast(spark.createDataFrame([(*at, shelf) for at, (shelf, _) in shelf_of.items()], "tree int, leaf long, shelf long"))
     asked, dealt = deal(asked, filed.join(places, ["tree", "leaf"]).select("vector", "ids", "leaf", "shelf"), dict(shelf_of.values()))
