@@ -106,9 +106,13 @@ def _sent(prints: DataFrame, threshold: int, name: str) -> DataFrame:
 
 
 def links(prints: DataFrame, threshold: int = 2) -> DataFrame:
-    """``a, b``: pairs of distinct fingerprints (column ``print``) that differ in at most ``threshold`` bits."""
+    """``a, b``: pairs of distinct fingerprints (column ``print``) that differ in at most ``threshold`` bits.
+
+    Each fingerprint visits dozens of anchors, which Spark's estimate of the visits' size leaves out; so the
+    join names its method, or Spark would collect them all to broadcast them.
+    """
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= threshold
-    return (_sent(prints, 0, "a").join(_sent(prints, threshold, "b"), "anchor")
+    return (_sent(prints, 0, "a").join(_sent(prints, threshold, "b").hint("merge"), "anchor")
             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
 
 

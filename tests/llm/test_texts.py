@@ -137,6 +137,11 @@ def test_every_close_pair_of_fingerprints_meets_at_an_anchor(spark):
     assert got == want and len(want) > 300
 
 
+def test_visits_to_anchors_are_never_broadcast(spark):
+    plan = simhash.links(spark.createDataFrame([(1,), (3,)], "print long"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_and_what_stays(docs):
     text = " ".join(random.Random(2).choices("one two three four five six seven".split(), k=400))
     rows = [(20, text), (21, text), (21, text), (19, text + " one"), (None, text), (30, "something else entirely"), (None, "no number"), (31, None), (32, "")]
