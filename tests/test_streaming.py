@@ -1,5 +1,9 @@
 """Streaming ingest: equals the batch result, survives restarts, keeps the ledger exact."""
 
+import datetime
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +57,21 @@ def test_stream_equals_batch(spark, landing, tmp_path):
     assert rejects.count() == rejects.select("topic", "partition", "offset").distinct().count() > 0
 
 
+def test_a_kept_batch_is_without_the_text_of_accepted_messages(spark, tmp_path):
+    # Made-up messages with a long extra field, which the decoder ignores; every tenth is cut off and so rejected.
+    texts = [json.dumps({**dict.fromkeys(schemas.WIRE_NAMES, 1), "timeStamp": i, "extra": random.Random(i).randbytes(2000).hex()}) for i in range(100)]
+    texts = [t[:50] if i % 10 == 0 else t for i, t in enumerate(texts)]
+    now = datetime.datetime(2026, 1, 1)
+    rows = [{"value": t.encode(), "topic": schemas.MAIN_TOPIC, "partition": 0, "offset": i, "timestamp": now, "timestampType": 0} for i, t in enumerate(texts)]
+    held = lambda: sum(x.memSize() + x.diskSize() for x in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, sizes = held(), []
+    job = ingest.IngestJob(spark, str(tmp_path / "out"), str(tmp_path / "ckpt"), hook=lambda step, batch: sizes.append(held() - before))
+    job.write_batch(spark.createDataFrame(rows, schemas.ENVELOPE), 0)
+    assert 0 < max(sizes) < sum(map(len, texts)) / 5
+    assert ingest.read_activities(spark, job.root).count() == 90
+    assert {(r.offset, r.value) for r in ingest.read_rejects(spark, job.root).collect()} == {(i, texts[i]) for i in range(0, 100, 10)}
+
+
 class StopAt:
     def __init__(self, step, batch):
         self.step, self.batch, self.fired = step, batch, False
