@@ -100,15 +100,19 @@ def activity_stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "topic", "key", "value")
 
 
-def activity_file_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def activity_file_export(spark: SparkSession, folder: str, target: str | None = None, returned: bool = True) -> DataFrame | None:
     """Append priced activities as JSON lines to an export folder; return this run's lines.
 
     The lines of the run are materialised once (with their seq) and the text
     files are written from that copy, so the returned rows are the written ones.
     ``target`` is the export folder that runs add to; without one, the run has its own.
+    Callers that read the folder itself pass False as ``returned``: the lines then go straight to the text files.
     """
     messages = activity_messages(promo.promo_assignment(_actions(spark, folder), _catalog(spark, folder)))
     root = work_dir(spark, "export")
+    if not returned:
+        files.append_text(messages.select("value"), target or f"{root}/lines")
+        return None
     staged = f"{root}/_run"
     messages.select("seq", F.col("value").alias("line")).write.parquet(staged)
     written = spark.read.parquet(staged)
@@ -124,7 +128,7 @@ def export_folder_reload(spark: SparkSession, folder: str, target: str | None =
     """
     root = target or work_dir(spark, "reload")
     for _ in range(2):
-        activity_file_export(spark, folder, f"{root}/lines")
+        activity_file_export(spark, folder, f"{root}/lines", returned=False)
     return load_lines(read_export_files(spark, f"{root}/lines"), root)
 
 

@@ -93,7 +93,7 @@ class VersionedTable:
         path = self.current()
         self._read = [path]
         if path is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so that a merge into it moves no rows
         return self.spark.read.schema(schema).parquet(path)
 
 

@@ -4,7 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from clickledger import fs, schemas
 from clickledger.plans import ingest, promotions, streams
+from clickledger.session import checkpoint_dir
 from compare import duck
 
 WIRE = ["timeStamp", "productId", "userId", "referrer", "retailPrice", "productDiscountPct",
@@ -35,6 +37,17 @@ def test_exported_lines_keep_null_referrers(spark, sf001):
     assert len(nulls) == store_nulls and all("referrer" in o for o in nulls)
 
 
+def test_a_reload_writes_its_lines_once_per_export(spark, tmp_path):
+    spark.createDataFrame([(i, 1000 + i, i % 3, 7, "site", i % 2 == 0, 1) for i in range(20)], schemas.TABLES["shopper_actions"]).write.parquet(
+        str(tmp_path / "shopper_actions.parquet"))
+    spark.range(3).select(F.col("id").alias("product_id"), (F.col("id") * 11).alias("price_seed")).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    copies = lambda: {d for d in fs.list_dirs(spark, checkpoint_dir(spark)) if d.startswith("export-")}
+    before = copies()
+    assert promotions.export_folder_reload(spark, str(tmp_path), str(tmp_path / "out")).count() == 20
+    assert copies() == before
+    assert spark.read.text(str(tmp_path / "out" / "lines")).count() == 2 * 20
+
+
 def test_latest_subscription_skips_existing_rows(spark, sf0001):
     assert streams.stream_subscribe(spark, sf0001, start="latest").count() == 0
 
