@@ -218,6 +218,7 @@ def fit(docs: DataFrame) -> Model:
     sides = ["followed", "ones", "twos", "more", "preceded"]
 
     def links(batches):
+        give_back()
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
             both, n = opened(path)["key"].view(np.uint64) * np.uint64(GATHER), opened(path)["n"]
             for word, values in ((both >> np.uint64(32), (n, n == 1, n == 2, n > 2, n * 0)), (both & np.uint64(0xFFFFFFFF), (n * 0,) * 4 + (n > 0,))):
@@ -242,5 +243,6 @@ def score(text: Column, model: Model) -> Column:
     """``n_tokens, n_known, base_score, score`` of each text, as one struct; a null text is empty."""
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def measure(texts: pd.Series) -> pd.DataFrame:
+        give_back()
         return pd.concat([model.measure(part) for part in pieces(texts.tolist())] or [model.measure([b""])[:0]], ignore_index=True)
     return measure(text.cast("binary"))
