export_folder_reload: sort line texts only for keys whose lines differ

Symptom: Loading an export folder spilled to disk, because each task sorted whole lines with their file paths.
Evidence: With 9 million actions (local run, Spark's event log) the sorts before and after the shuffle spilled 2025 MB, and one task held up to 755 MB.
Fix: Each key's least and greatest activity are compared first, without texts. Only keys where they differ are ordered by path and text, with the same row kept as before.
Effect: at 1 GB of input CPU 1184 -> 1019 s, shuffle 4.08 -> 3.08 GB, spill 1.26 -> 0.00 GB, read 8.67 -> 9.65 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1242 -> 436 MB; at 6 GB of input CPU 5592 -> 5304 s, shuffle 25.46 -> 18.41 GB, spill 7.59 -> 0.00 GB, read 52.06 -> 57.93 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 1037 -> 976 s, shuffle 3.84 -> 2.97 GB, spill 1.22 -> 0.00 GB, read 8.56 -> 9.38 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 1242 -> 436 MB.

@@ -9,6 +9,7 @@ from clickledger import schemas
 from clickledger.functions import decode as dec
 from clickledger.operators import messages as msg
 from clickledger.operators import upsert
+from clickledger.session import stored
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -33,12 +34,21 @@ def resolve_lines(lines: DataFrame, decoded: DataFrame | None = None) -> DataFra
 
     Identical lines collapse.  Where lines of one key differ, the line from the
     latest export file (by path) wins, then the greatest line text, so reruns
-    keep the same row.  ``decoded`` may pass lines already decoded.
+    keep the same row.  ``decoded`` may pass lines already decoded; they are read twice.
+
+    Paths and texts are far wider than the activities in them, and only decide between
+    different activities of one key.  So only the lines of such keys are sorted with them.
     """
     decoded = decode_lines(lines) if decoded is None else decoded
     rows = dec.to_store_columns(msg.drop_invalid(decoded), keep=["file_path", "line"])
-    return upsert.resolve_latest(rows, schemas.ACTIVITY_KEY, ["file_path", "line"],
-                                 columns=schemas.STORE_COLUMNS)
+    key = schemas.ACTIVITY_KEY
+    activity = F.struct(*[c for c in schemas.STORE_COLUMNS if c not in key])
+    seen = stored(rows.groupBy(*key).agg(F.min(activity).alias("least"), F.max(activity).alias("greatest")), "seen-activities")
+    agreed = F.col("least").eqNullSafe(F.col("greatest"))
+    contested = stored(seen.where(~agreed).select(*key), "contested-keys")
+    chosen = upsert.resolve_latest(rows.join(contested, key, "left_semi"), key, ["file_path", "line"],
+                                   columns=schemas.STORE_COLUMNS)
+    return seen.where(agreed).select(*key, "least.*").select(*schemas.STORE_COLUMNS).unionByName(chosen)
 
 
 def read_export_files(spark, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Keyed resolution of activities: newest offset wins, independent of batch cuts."""
 
+import json
+
 from clickledger import schemas
 from clickledger.operators import upsert
+from clickledger.operators.lines import resolve_lines
 
 SCHEMA = ("offset long, partition int, time_stamp long, product_id long, user_id long, referrer string, "
           "retail_price long, product_discount_pct long, cart_discount_pct long, action_code long, margin_pct long")
@@ -36,3 +39,22 @@ def test_merge_into_store(spark):
     assert got == {(1000, 200, 2), (1002, 50, 8), (1003, 1, 3)}
     again = upsert.merge_into_store(merged, new)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_lines_of_one_key_keep_the_latest_file_then_the_greatest_text(spark):
+    # Made-up export lines: repeats, a null referrer, keys whose lines differ within and across files, a broken line.
+    def line(product, user, referrer="site"):
+        return json.dumps({"timeStamp": 5, "productId": product, "userId": user, "referrer": referrer, "retailPrice": 1,
+                           "productDiscountPct": 0, "cartDiscountPct": 0, "actionCode": 1, "marginPct": 10})
+    rows = [("a", line(1, 7, None)), ("b", line(1, 7, None)), ("a", line(1, 7, None)),
+            ("a", line(2, 9)), ("b", line(2, 8)), ("b", line(2, 7)),
+            ("a", line(3, 1)), ("b", line(3, 1, None)), ("a", line(4, 1)), ("a", "{broken")]
+    lines = spark.createDataFrame(rows, schemas.ACTIVITY_LINES)
+    got = resolve_lines(lines)
+    assert sorted((r.product_id, r.user_id, r.referrer) for r in got.collect()) == [
+        (1, 7, None), (2, 8, "site"), (3, 1, None), (4, 1, "site")]
+    assert got.columns == schemas.STORE_COLUMNS
+    assert resolve_lines(lines.limit(0)).count() == 0
+    # Paths and texts are sorted for keys with differing lines only.
+    ordered = got._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1]
+    assert "LeftSemi" in ordered
