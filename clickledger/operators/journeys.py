products_used_together: deal the pairs of large sessions over many tasks

Symptom: The job spilled to disk. All pairs of a very active shopper's session were made and counted in one task.
Evidence: On 1.7 million messages one task of 12 ran 38 s, the others 0.2 s, and spilled 177 MB. In a local run the later ranking of all pairs spilled too.
Fix: Large sessions are cut into squares of products, and the number of pairs sets the number of tasks. Pairs that met once and have k products of that session before them are not ranked. The products of each session are stored once instead of worked out for each use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 662 s, shuffle 4.31 -> 2.55 GB, spill 0.24 -> 0.00 GB, read 1.12 -> 1.15 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 3188 -> 336 MB; at 6 GB of input CPU 4094 -> 3080 s, shuffle 22.18 -> 18.07 GB, spill 0.51 -> 0.00 GB, read 6.69 -> 6.81 GB, longest task 61 -> 34 s, peak JVM execution memory of a task 3221 -> 638 MB; with hot keys, at 1 GB of input CPU 926 -> 667 s, shuffle 4.31 -> 2.55 GB, spill 0.24 -> 0.00 GB, read 1.12 -> 1.15 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 3188 -> 336 MB.

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.operators.sessions import DEFAULT_GAP_MS, assign_sessions
+from clickledger.session import stored
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 ORDER = ["time_stamp", "product_id"]
+SQUARE = 500
+PAIRS_PER_TASK = 1_000_000
 
 
 def path_steps(a: DataFrame) -> DataFrame:
@@ -88,16 +91,40 @@ def time_to_action2(a: DataFrame) -> DataFrame:
             .select("discounted_first", "elapsed_hours", "at_risk", "events", "survival"))
 
 
+def session_pairs(used: DataFrame, session: list[str], tasks: int, k: int = 5) -> DataFrame:
+    """``product_id, other_product_id, limit`` once for each session with both, the smaller id first.
+
+    ``limit`` is the session's product number ``k + 1`` by id, null if it has fewer.
+
+    ``used`` has each product of a session once.  Pairs grow with the square of a session's products, so those of
+    a large session are cut into squares of about ``SQUARE`` by ``SQUARE`` products, which are dealt to ``tasks`` tasks.
+    """
+    whole = Window.partitionBy(*session).orderBy("product_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = (used.withColumn("_size", F.count("*").over(whole)).withColumn("limit", F.nth_value("product_id", k + 1).over(whole))
+              .where("_size > 1").withColumn("_parts", F.ceil(F.col("_size") / SQUARE)))
+    own = F.pmod(F.xxhash64("product_id"), F.col("_parts"))
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))
+    square = [*session, "_row", "_column"]
+    one = shared.select(*session, "product_id", "limit", own.alias("_row"), each.alias("_column")).repartition(tasks, *square)
+    other = shared.select(*session, F.col("product_id").alias("other_product_id"), each.alias("_row"), own.alias("_column")).repartition(tasks, *square)
+    return one.join(other, square).where("product_id < other_product_id").select("product_id", "other_product_id", "limit")
+
+
 def products_used_together(a: DataFrame, k: int = 5, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """For each product, the ``k`` others that share the most sessions with it, with support, confidence and lift."""
     session = ["user_id", "session_start"]
-    used = assign_sessions(a.select("user_id", "time_stamp", "product_id"), gap_ms).select(*session, "product_id").distinct()
-    sessions = used.select(*session).distinct().count()
+    used = stored(assign_sessions(a.select("user_id", "time_stamp", "product_id"), gap_ms).select(*session, "product_id").distinct(), "used-products")
+    sizes = used.groupBy(*session).agg(F.count("*").alias("size"))
+    sessions, meetings = sizes.agg(F.count("*"), F.sum(F.expr("size * (size - 1) div 2"))).first()
     alone = used.groupBy("product_id").agg(F.count("*").alias("sessions"))
-    other = used.withColumnRenamed("product_id", "other_product_id")
-    pairs = (used.join(other, session).where("product_id < other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("together")))
-    both = pairs.unionByName(pairs.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "together"))
+    # Pairs shrink so much when packed that Spark would give one task far too many of them; their number sets the tasks.
+    tasks = 1 + (meetings or 0) // PAIRS_PER_TASK
+    pairs = (session_pairs(used, session, tasks, k).repartition(tasks, "product_id", "other_product_id")
+             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("together"), F.max("limit").alias("limit")))
+    either = F.stack(F.lit(2), *[F.col(c) for c in ("product_id", "other_product_id", "other_product_id", "product_id")])
+    # Two products that met once: if the other lies beyond the limit, k products of that session come before it.
+    both = (pairs.select(either.alias("product_id", "other_product_id"), "together", "limit")
+            .where("together > 1 or limit is null or other_product_id <= limit").drop("limit"))
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "other_product_id"))
     top = both.withColumn("rank", rank).where(F.col("rank") <= k)
     others = alone.select(F.col("product_id").alias("other_product_id"), F.col("sessions").alias("_others"))

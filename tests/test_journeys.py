@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger import schemas
 from clickledger.operators import analytics, audience, discounts, journeys
@@ -128,3 +129,29 @@ def test_plan_finds_the_discounts_that_pay(spark):
     sales = sum(r["activities"] * 10 * r["expected_rate"] for r in tight)
     assert 0 < sum(r["activities"] * 10 * r["expected_rate"] * r["product_discount_pct"] / 100 for r in tight) <= 0.03 * sales
     assert discounts.promo_discount_plan(table(spark, [])).count() == 0
+
+
+def test_products_of_a_large_session_are_paired_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "SQUARE", 7)
+    rng = random.Random(3)
+    # Made-up visits: one long session with most products, short ones, single products, repeats.
+    rows = [(START + p * 1000, p, 1, "a", 0, 0, 0) for p in range(1, 41)]
+    rows += [(START + u * DAY + i, rng.randrange(1, 45), u, None, 0, 0, 0) for u in range(2, 30) for i in range(rng.randrange(1, 6))]
+    rows = list({(r[0], r[1]): r for r in rows}.values())
+    sessions = defaultdict(set)
+    for r in rows:
+        sessions[r[2]].add(r[1])
+    together = Counter((p, q) for s in sessions.values() for p in s for q in s if p != q)
+    alone = Counter(p for s in sessions.values() for p in s)
+    want = {}
+    for p in alone:
+        others = sorted((q for x, q in together if x == p), key=lambda q: (-together[p, q], q))[:5]
+        want |= {(p, i): (q, together[p, q], together[p, q] * len(sessions) / (alone[p] * alone[q])) for i, q in enumerate(others, 1)}
+    got = {(r.product_id, r["rank"]): (r.other_product_id, r.together, r.lift) for r in journeys.products_used_together(table(spark, rows)).collect()}
+    assert got == {k: (q, n, pytest.approx(lift)) for k, (q, n, lift) in want.items()}
+    assert journeys.products_used_together(table(spark, rows).limit(0)).count() == 0
+
+    used = spark.createDataFrame([(1, START, p) for p in range(40)], "user_id long, session_start long, product_id long")
+    pairs = journeys.session_pairs(used, ["user_id", "session_start"], tasks=8)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40 * 39 // 2 and max(per_task) < sum(per_task) / 2
