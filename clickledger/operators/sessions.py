user_sessions: events are moved once to find their sessions

Symptom: The job shuffled far more than it read.
Evidence: On 1.7 million messages (0.05 GB) it wrote 287 MB of shuffle. Joining runs back to their events moved all events again, repeated deliveries were removed twice, and each session was grouped twice and joined.
Fix: Only an hour's first run can go on from an earlier hour, so the join now brings back just the hours that do and leaves the events in place. Activities and products of a session are counted in one pass.
Effect: at 1 GB of input CPU 752 -> 536 s, shuffle 2.89 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.70 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 2734 -> 2127 s, shuffle 14.75 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.19 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 670 -> 548 s, shuffle 2.89 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.70 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -7,14 +7,13 @@ Grouping all events of a user into one task would let a very active user
 overload it.  The work is split by time instead:
 
 1. events are cut into (user, time bucket) groups and sessionised locally,
-   giving *pieces*: runs inside one bucket;
-2. pieces of a user are merged in time order: a piece opens a new session when
-   it starts at least ``gap_ms`` after the previous piece ends.
-
-A user's pieces number at most (buckets touched + sessions), which grows with
-the time span covered, not with the number of events, so step 2 stays small
-however hot a user is.  Distinct items per session are counted from
-(session, item) pairs, a two-level aggregation.
+   giving runs inside one bucket;
+2. the buckets of a user are linked in time order: a bucket's first run goes on
+   from the bucket before when it starts less than ``gap_ms`` after its last event.
+
+A user's buckets grow in number with the time span covered, not with the number
+of events, so step 2 stays small however hot a user is.  Activities and distinct
+items per session are counted from (session, item) groups, a two-level aggregation.
 """
 
 from __future__ import annotations
@@ -31,27 +30,29 @@ def assign_sessions(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str =
     """Every event with ``session_start``, the first time of its session (user, session_start
     identify the session).  Other columns of ``events`` are kept."""
     ts = F.col(time_ms)
-    ev = events.withColumn("_b", F.floor(ts / F.lit(bucket_ms)))
+    ev = events.where(F.col(user).isNotNull() & ts.isNotNull()).withColumn("_b", F.floor(ts / F.lit(bucket_ms)))
 
-    # 1. Local runs inside (user, bucket).
+    # 1. Local runs inside (user, bucket), each named by its first time.
     local_w = Window.partitionBy(user, "_b").orderBy(time_ms)
     prev = F.lag(time_ms).over(local_w)
-    opens = F.when(prev.isNull() | (ts - prev >= gap_ms), 1).otherwise(0)
     run_w = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (ev.withColumn("_open", opens)
-             .withColumn("_piece", F.sum("_open").over(run_w)))
-    pieces = local.groupBy(user, "_b", "_piece").agg(F.min(time_ms).alias("_from"), F.max(time_ms).alias("_to"))
+    local = (ev.withColumn("_open", F.when(prev.isNull() | (ts - prev >= gap_ms), ts))
+             .withColumn("_run", F.max("_open").over(run_w)))
+    buckets = local.groupBy(user, "_b").agg(F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_run").alias("_last_run"))
 
-    # 2. Merge the pieces of each user; pieces are disjoint in time, so the
-    #    previous piece in start order ends last.
-    user_w = Window.partitionBy(user).orderBy("_from")
-    prev_to = F.lag("_to").over(user_w)
-    new_session = prev_to.isNull() | (F.col("_from") - prev_to >= gap_ms)
-    started = F.max(F.when(new_session, F.col("_from"))).over(
-        user_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    piece_session = pieces.withColumn("session_start", started).select(user, "_b", "_piece", "session_start")
+    # 2. Only a bucket's first run can go on from an earlier bucket.  Its session then starts
+    #    with the latest run before it that did not itself go on.
+    user_w = Window.partitionBy(user).orderBy("_b")
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(user_w) < gap_ms, F.lit(False))
+    started = F.when(~F.col("_goes_on") | (F.col("_last_run") > F.col("_first")), F.col("_last_run"))
+    earlier = F.max("_started").over(user_w.rowsBetween(Window.unboundedPreceding, -1))
+    continued = (buckets.withColumn("_goes_on", goes_on).withColumn("_started", started).withColumn("_earlier", earlier)
+                 .where("_goes_on").select(user, "_b", "_first", "_earlier"))
 
-    return local.join(piece_session, [user, "_b", "_piece"]).drop("_b", "_piece", "_open")
+    # The events are still dealt by (user, bucket), so this join moves the continued buckets only.
+    start = F.when(F.col("_run") == F.col("_first"), F.col("_earlier")).otherwise(F.col("_run"))
+    return (local.join(continued, [user, "_b"], "left").withColumn("session_start", start)
+            .drop("_b", "_open", "_run", "_first", "_earlier"))
 
 
 def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "user_id",
@@ -59,12 +60,9 @@ def sessionize(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, user: str = "use
                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per session: user, session_start, session_end, activities, products."""
     tagged = assign_sessions(events.select(user, time_ms, item), gap_ms, user, time_ms, bucket_ms)
-    summary = tagged.groupBy(user, "session_start").agg(
-        F.max(time_ms).alias("session_end"), F.count("*").alias("activities"))
-    items = (tagged.select(user, "session_start", item).distinct()
-             .groupBy(user, "session_start").agg(F.count("*").alias("products")))
-    return (summary.join(items, [user, "session_start"])
-            .select(user, "session_start", "session_end", "activities", "products"))
+    items = tagged.groupBy(user, "session_start", item).agg(F.max(time_ms).alias("_end"), F.count("*").alias("_n"))
+    return items.groupBy(user, "session_start").agg(
+        F.max("_end").alias("session_end"), F.sum("_n").alias("activities"), F.count("*").alias("products"))
 
 
 def session_conversion(a: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import schemas
-from clickledger.operators import analytics, audience, discounts, journeys
+from clickledger.operators import analytics, audience, discounts, journeys, sessions
 
 DAY = 86_400_000
 START = 1_772_409_600_000
@@ -155,3 +155,35 @@ def test_products_of_a_large_session_are_paired_in_several_tasks(spark, monkeypa
     pairs = journeys.session_pairs(used, ["user_id", "session_start"], tasks=8)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 40 * 39 // 2 and max(per_task) < sum(per_task) / 2
+
+
+def test_sessions_over_several_hours(spark):
+    rng = random.Random(8)
+    # Made-up events: quiet and busy shoppers, equal rows, events without a shopper or a time, which are left out.
+    rows = [(u, START + rng.randrange(12 * u * 3_600_000), rng.choice([None, 1, 2, 3])) for u in range(1, 9) for _ in range(60)]
+    events = spark.createDataFrame([*rows, *rows[:9], (None, START, 1), (3, None, 1)], "user_id long, time_stamp long, product_id long")
+    own = defaultdict(list)
+    for u, t, p in [*rows, *rows[:9]]:
+        own[u].append((t, p))
+    want = []
+    for u, seen in own.items():
+        runs = []
+        for t, p in sorted(seen, key=lambda x: x[0]):
+            if not runs or t - runs[-1][-1][0] >= sessions.DEFAULT_GAP_MS:
+                runs.append([])
+            runs[-1].append((t, p))
+        want += [(u, r[0][0], r[-1][0], len(r), len({p for _, p in r})) for r in runs]
+    for bucket in (600_000, sessions.DEFAULT_BUCKET_MS, DAY):
+        assert sorted(tuple(r) for r in sessions.sessionize(events, bucket_ms=bucket).collect()) == sorted(want)
+
+
+def test_events_are_dealt_once_to_find_their_sessions(spark):
+    events = spark.range(100).selectExpr("id % 7 AS user_id", "id * 1000 AS time_stamp", "id AS product_id", "'text' || id AS referrer")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sessions.assign_sessions(events)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # The events, their buckets' times, the buckets of each shopper, and the buckets that go on from the one before.
+    assert plan.count("Exchange hashpartitioning") == 4
